@@ -29,25 +29,26 @@ CALENDAR_COLUMNS = (
 )
 
 
-def calendar_attributes(d) -> list[Column]:
-    """The calendar columns of date `d` (except `cdate` itself).
+def calendar_attributes(d) -> dict[str, Column]:
+    """The calendar columns of date `d` by name (except `cdate` itself).
 
     Day of week counts from Sunday = 0; month and day names are full English
     names; the week is the ISO week, stored beside the calendar year.
     """
     d = col_of(d)
     dow = F.dayofweek(d) - 1
-    return [
-        F.dayofmonth(d).alias("cday_num"),
-        F.year(d).alias("cyear"),
-        F.month(d).alias("cmonth"),
-        F.date_format(d, "MMMM").alias("cmonth_name"),
-        dow.alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_of_week_name"),
-        F.quarter(d).alias("cquarter"),
-        F.weekofyear(d).alias("week_of_year"),
-        F.when(d.isNull(), F.lit(None)).otherwise(dow.isin(0, 6)).alias("is_weekend"),
-    ]
+    cols = {
+        "cday_num": F.dayofmonth(d),
+        "cyear": F.year(d),
+        "cmonth": F.month(d),
+        "cmonth_name": F.date_format(d, "MMMM"),
+        "day_of_week": dow,
+        "day_of_week_name": F.date_format(d, "EEEE"),
+        "cquarter": F.quarter(d),
+        "week_of_year": F.weekofyear(d),
+        "is_weekend": dow.isin(0, 6),
+    }
+    return {name: c.alias(name) for name, c in cols.items()}
 
 
 def calendar_dimension(spark: SparkSession, start, stop) -> DataFrame:
@@ -62,7 +63,7 @@ def calendar_dimension(spark: SparkSession, start, stop) -> DataFrame:
     base = spark.range(days).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("cdate")
     )
-    return base.select("cdate", *calendar_attributes("cdate"))
+    return base.select("cdate", *calendar_attributes("cdate").values())
 
 
 def calendar_over(spark: SparkSession, days: DataFrame, column: str = "forecast_date") -> DataFrame:

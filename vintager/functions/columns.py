@@ -23,4 +23,9 @@ _EDGE_SPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 def normalized_name(c) -> Column:
     """A location name trimmed of surrounding white space and lower-cased (Unicode rules)."""
-    return F.lower(F.regexp_replace(col_of(c), _EDGE_SPACE, ""))
+    return F.lower(trimmed(c))
+
+
+def trimmed(c) -> Column:
+    """A text trimmed of surrounding white space (space, tab, newline, vertical tab, form feed, return)."""
+    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
