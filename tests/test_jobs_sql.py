@@ -11,32 +11,25 @@ from vintager.plans.reference_sql import REFERENCE_SQL
 
 ORDERED = {"mart_report"}
 
-# Jobs whose result may legitimately differ from the SQL on the odd tables, where
-# differing rows share one key and stamp: any one of them may be kept.
-TIE_SENSITIVE = {
+# Jobs that read the code lookup; the odd lookup lists one code with two
+# descriptions, which they must reject.
+READS_LOOKUP = {
+    "code_lookup",
+    "seed_load",
+    "forecast_gaps",
+    "expected_city_gaps",
     "forecast_mart",
-    "forecast_staging",
-    "latest_per_key",
+    "unaccepted_codes",
     "mart_report",
-    "as_of_snapshot",
-    "mart_upsert",
-    "not_null_failures",
     "date_window",
-    "unaccepted_codes",
     "quality_summary",
     "mart_calendar_join",
     "monthly_city_summary",
     "condition_counts",
-    "forecast_revisions",
-    "revision_error_by_lead",
-    "lead_bias_fit",
-    "version_rank",
+    "daily_refresh",
+    "backfill_range",
 }
 
-# Jobs that read the code lookup; the odd lookup lists one code with two
-# descriptions, which they must reject.
-READS_LOOKUP = {"code_lookup", "seed_load", "forecast_gaps", "expected_city_gaps", "forecast_mart", "unaccepted_codes"}
-
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
@@ -45,13 +38,13 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert n >= 0
 
 
-@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - TIE_SENSITIVE - READS_LOOKUP))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - READS_LOOKUP))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_matches(df, odd, REFERENCE_SQL[name], ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("name", sorted(READS_LOOKUP))
+@pytest.mark.parametrize("name", sorted(READS_LOOKUP & set(REFERENCE_SQL)))
 def test_conflicting_lookup_is_rejected(spark, odd, name):
     with pytest.raises(CodeLookupError):
         getattr(jobs, name)(spark, odd).collect()

@@ -58,12 +58,19 @@ def version_counts(history: DataFrame) -> DataFrame:
 
 
 def versions(history: DataFrame) -> DataFrame:
-    """One row per distinct (city, time, date_updated) with non-NULL city and forecast day."""
+    """One row per distinct (city, time, date_updated) with non-NULL city and forecast day.
+
+    Differing rows sharing one version (a location listed twice in a run)
+    count once: the one with the largest maximum temperature, which keeps the
+    reduction a hash aggregate and its choice fixed.
+    """
     keyed = history.where(F.col("city").isNotNull()).select(
         "city", "time", "date_updated", "temperature_2m_max", forecast_date().alias("forecast_date")
     )
     keyed = keyed.where(F.col("forecast_date").isNotNull())
-    return keyed.dropDuplicates(["city", "time", "date_updated"])
+    return keyed.groupBy("city", "time", "date_updated", "forecast_date").agg(
+        F.max("temperature_2m_max").alias("temperature_2m_max")
+    )
 
 
 def forecast_revisions(history: DataFrame) -> DataFrame:
@@ -243,9 +250,10 @@ FROM pull_history GROUP BY 1, 2
 """
 
 VERSIONS_SQL = """
-SELECT DISTINCT ON (city, "time", date_updated) city, "time", date_updated, temperature_2m_max,
+SELECT city, "time", date_updated, max(temperature_2m_max) AS temperature_2m_max,
   TRY_CAST("time" AS DATE) AS forecast_date
 FROM pull_history WHERE city IS NOT NULL AND TRY_CAST("time" AS DATE) IS NOT NULL
+GROUP BY city, "time", date_updated
 """
 
 FORECAST_REVISIONS_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintager.functions import clock, measures
-from vintager.operators.versions import newest_per_key
+from vintager.operators.versions import NEWEST_FIRST_SQL, newest_per_key
 
 STAGING_KEY = ("city", "forecast_date")
 
@@ -125,10 +125,10 @@ UNIT_CONVERSIONS_SQL = f"SELECT date_updated, \"time\", city,\n  {MEASURES_SQL}\
 
 ZONE_CONVERSIONS_SQL = f"SELECT \"time\", city,\n  {ZONES_SQL}\nFROM pull_history"
 
-CURRENT_RAW_SQL = """
+CURRENT_RAW_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, TRY_CAST("time" AS DATE) AS forecast_date,
-         row_number() OVER (PARTITION BY city, TRY_CAST("time" AS DATE) ORDER BY date_updated DESC) AS rn
+         row_number() OVER (PARTITION BY city, TRY_CAST("time" AS DATE) ORDER BY {NEWEST_FIRST_SQL}) AS rn
   FROM pull_history) WHERE rn = 1
 """
 

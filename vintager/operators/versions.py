@@ -20,21 +20,32 @@ from vintager import schemas
 RAW_KEY = ("city", "time")
 STAMP = "date_updated"
 
+# Rows of one key tied on the stamp (a location listed twice in one run) are
+# ordered by their measures, each descending with NULL last, so that the kept
+# row is always the same one. Any tied row would be a correct answer; a fixed
+# choice makes reruns and the streaming form agree exactly.
+TIE_BREAK = schemas.MEASURES
+
+
+def newest_first(stamp: str = STAMP, tie_break: Sequence[str] = TIE_BREAK) -> list[Column]:
+    """Ordering of the versions of one key: newest stamp first, ties by `tie_break`."""
+    return [F.col(stamp).desc()] + [F.col(c).desc_nulls_last() for c in tie_break]
+
 
 def newest_per_key(
     df: DataFrame,
     keys: Sequence[str | Column],
     stamp: str = STAMP,
-    tie_break: Sequence[str] = (),
+    tie_break: Sequence[str] = TIE_BREAK,
     rank_column: str | None = None,
 ) -> DataFrame:
     """Keep the row with the latest `stamp` for each key; NULL keys form their own group.
 
-    Rows tied on the stamp are ordered by `tie_break` (descending) when given,
-    otherwise any one of them is kept whole. With `rank_column` the rank (always
-    1) is kept as that column.
+    Rows tied on the stamp are ordered by `tie_break` (each descending, NULL
+    last), so the same whole row is always kept. With `rank_column` the rank
+    (always 1) is kept as that column.
     """
-    order = [F.col(stamp).desc()] + [F.col(c).desc() for c in tie_break]
+    order = newest_first(stamp, tie_break)
     w = Window.partitionBy(*keys).orderBy(*order)
     name = rank_column or "__version_rank"
     kept = df.withColumn(name, F.row_number().over(w)).where(F.col(name) == 1)
@@ -48,7 +59,7 @@ def latest_per_key(history: DataFrame) -> DataFrame:
 
 def version_rank(history: DataFrame) -> DataFrame:
     """Every raw row numbered within its (city, time) key, 1 for the newest pull."""
-    w = Window.partitionBy(*RAW_KEY).orderBy(F.col(STAMP).desc())
+    w = Window.partitionBy(*RAW_KEY).orderBy(*newest_first())
     return history.select(*schemas.HISTORY_COLUMNS, F.row_number().over(w).alias("version_num"))
 
 
@@ -72,7 +83,7 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     incoming = latest_per_key(batch).withColumn("__side", F.lit(1))
     existing = current.select(*schemas.HISTORY_COLUMNS).withColumn("__side", F.lit(0))
     both = existing.unionByName(incoming)
-    w = Window.partitionBy(*RAW_KEY).orderBy(F.col(STAMP).desc(), F.col("__side").asc())
+    w = Window.partitionBy(*RAW_KEY).orderBy(*newest_first(), F.col("__side").asc())
     return (
         both.withColumn("__rank", F.row_number().over(w))
         .where("__rank = 1")
@@ -117,13 +128,15 @@ def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
     )
 
 
-LATEST_PER_KEY_SQL = """
+NEWEST_FIRST_SQL = "date_updated DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in TIE_BREAK)
+
+LATEST_PER_KEY_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY city, "time" ORDER BY date_updated DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY city, "time" ORDER BY {NEWEST_FIRST_SQL}) AS rn
   FROM pull_history) WHERE rn = 1
 """
 
-VERSION_RANK_SQL = """
-SELECT *, CAST(row_number() OVER (PARTITION BY city, "time" ORDER BY date_updated DESC) AS INT) AS version_num
+VERSION_RANK_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY city, "time" ORDER BY {NEWEST_FIRST_SQL}) AS INT) AS version_num
 FROM pull_history
 """

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintager.operators import history as hist
 from vintager.operators import ingest, mart, quality, reports, runlog, staging, versions
-from vintager.plans import params
+from vintager.plans import params, refresh
+from vintager.sinks.warehouse import Warehouse
 from vintager.sources import tables
 
 
@@ -259,3 +260,54 @@ def run_health(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_city_counts(spark: SparkSession, root: str) -> DataFrame:
     return runlog.failed_city_counts(tables.run_log(spark, root))
+
+
+# Writing jobs. Each works in a fresh warehouse folder of the session's
+# workspace, first loaded from the stored tables, and returns what it reads
+# back from there.
+
+
+def _loaded_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    wh = Warehouse.fresh(spark, purpose)
+    wh.append_history(_history(spark, root))
+    wh.load_codes(tables.weather_codes(spark, root))
+    return wh
+
+
+def history_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the batches of every landed run to the history."""
+    wh = Warehouse.fresh(spark, "history-append")
+    wh.append_history(_history(spark, root))
+    wh.append_history(ingest.extract_batch(tables.fetch_outcomes(spark, root)))
+    return wh.raw_history()
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for the newest automatic run, as of its pull day."""
+    outcomes = tables.fetch_outcomes(spark, root)
+    run_id = params.latest_run(outcomes, ingest.AUTO)
+    wh = _loaded_warehouse(spark, root, "daily-refresh")
+    as_of = params.newest_pull_day(ingest.extract_batch(outcomes, [run_id]).unionByName(_history(spark, root)))
+    return refresh.daily_refresh(wh, outcomes, run_id, as_of)
+
+
+def backfill_range(spark: SparkSession, root: str) -> DataFrame:
+    """A manual backfill of the oldest run's requested range with that run's outcomes."""
+    outcomes = tables.fetch_outcomes(spark, root)
+    run_id, start, end = params.oldest_valid_run(ingest.run_summary(outcomes))
+    wh = _loaded_warehouse(spark, root, "backfill")
+    return refresh.backfill_range(wh, outcomes, run_id, start, end)
+
+
+def locations_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the locations dimension (loaded once before) with the stored locations."""
+    wh = Warehouse.fresh(spark, "locations-reload")
+    source = tables.locations(spark, root)
+    wh.replace_locations(source.limit(1))
+    return wh.replace_locations(source)
+
+
+def run_log_record(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per landed run, appended to a run log."""
+    wh = Warehouse.fresh(spark, "run-log")
+    return refresh.record_runs(wh, tables.fetch_outcomes(spark, root))

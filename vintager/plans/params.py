@@ -53,16 +53,15 @@ def latest_run(outcomes: DataFrame, mode: str) -> int | None:
     return None if row is None else int(row["run_id"])
 
 
-def latest_valid_manual_run(outcomes: DataFrame, summary: DataFrame) -> tuple[int, dt.date, dt.date] | None:
-    """The newest Manual run whose requested range holds two real dates in order, with that range."""
+def oldest_valid_run(summary: DataFrame) -> tuple[int, dt.date, dt.date] | None:
+    """The oldest run whose requested range holds two real dates in order, with that range."""
     row = (
         summary.where(
-            (F.col("run_mode") == "Manual")
-            & F.col("min_date_ran").isNotNull()
+            F.col("min_date_ran").isNotNull()
             & F.col("max_date_ran").isNotNull()
             & (F.col("min_date_ran") <= F.col("max_date_ran"))
         )
-        .orderBy(F.col("date_updated").desc(), F.col("run_id").desc())
+        .orderBy(F.col("date_updated").asc(), F.col("run_id").asc())
         .select(
             "run_id",
             F.col("min_date_ran").cast("date").cast("string").alias("s"),

@@ -24,7 +24,7 @@ EXPECTED_CITY_GAPS = quality.EXPECTED_CITY_GAPS_SQL.format(mart=MART, as_of=AS_O
 
 AS_OF_SNAPSHOT = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY city, "time" ORDER BY date_updated DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY city, "time" ORDER BY {versions.NEWEST_FIRST_SQL}) AS rn
   FROM pull_history WHERE date_updated <= {params.LOOKBACK_SQL}) WHERE rn = 1
 """
 
@@ -55,7 +55,52 @@ SELECT DISTINCT city, lat, lon, {AS_OF_DAY} AS start_date, CAST({AS_OF_DAY} + 7
   'Auto' AS run_mode FROM locations
 """
 
+
+
+def over_history(sql: str, history_sql: str) -> str:
+    """`sql` with the raw history replaced by the rows of `history_sql`."""
+    return sql.replace("FROM pull_history", f"FROM ({history_sql}) AS pull_history")
+
+
+def batch_of(run_sql: str) -> str:
+    """Reference SQL of the load batch of the run chosen by `run_sql`."""
+    return ingest.EXTRACT_BATCH_SQL.replace(
+        "SELECT DISTINCT * FROM fetch_outcomes", f"SELECT DISTINCT * FROM fetch_outcomes WHERE run_id = {run_sql}"
+    )
+
+
+NEWEST_AUTO_RUN = (
+    "(SELECT run_id FROM fetch_outcomes WHERE run_mode = 'Auto' GROUP BY run_id "
+    "ORDER BY max(fetched_at) DESC, run_id DESC LIMIT 1)"
+)
+OLDEST_VALID_RUN = (
+    f"(SELECT run_id FROM ({ingest.RUN_SUMMARY_SQL}) WHERE min_date_ran IS NOT NULL AND max_date_ran IS NOT NULL "
+    "AND min_date_ran <= max_date_ran ORDER BY date_updated, run_id LIMIT 1)"
+)
+
+HISTORY_APPEND = f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({ingest.EXTRACT_BATCH_SQL})"
+DAILY_REFRESH = over_history(
+    MART, f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({batch_of(NEWEST_AUTO_RUN)})"
+)
+BACKFILL_RANGE = over_history(
+    MART, f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({batch_of(OLDEST_VALID_RUN)})"
+)
+
+RUN_LOG_RECORD = f"""
+SELECT 'weather_forecast' AS pipeline_name, s.date_updated AT TIME ZONE 'UTC' AS date_updated_utc,
+  CAST(NULL AS TIMESTAMP) AS date_updated_pt, s.run_mode,
+  CAST(round((epoch_us(t.last_) - epoch_us(t.first_)) / 1e6, 2) AS FLOAT) AS run_duration,
+  s.min_date_ran, s.max_date_ran, s.row_count, s.run_status, s.run_message
+FROM ({ingest.RUN_SUMMARY_SQL}) s
+JOIN (SELECT run_id, min(fetched_at) AS first_, max(fetched_at) AS last_ FROM fetch_outcomes GROUP BY run_id) t USING (run_id)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "history_append": HISTORY_APPEND,
+    "daily_refresh": DAILY_REFRESH,
+    "backfill_range": BACKFILL_RANGE,
+    "locations_reload": "SELECT * FROM locations",
+    "run_log_record": RUN_LOG_RECORD,
     "forecast_mart": MART,
     "forecast_staging": STAGING,
     "latest_per_key": versions.LATEST_PER_KEY_SQL,
