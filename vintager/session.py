@@ -54,3 +54,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, for stages that run Python there.
+
+    An installed package is already there. A package imported from a source
+    checkout is zipped once per application on the driver and added with
+    `addPyFile`; Spark serves the file to every executor.
+    """
+    import os
+    import zipfile
+
+    import vintager
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(vintager.__file__))
+    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+        _SHIPPED.add(app)
+        return
+    local_zip = os.path.join(tempfile.mkdtemp(prefix="vintager-pkg-"), "vintager.zip")
+    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(local_zip)
+    _SHIPPED.add(app)
