@@ -119,8 +119,13 @@ def run_stamps(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("run_id").agg(F.max("fetched_at").alias("date_updated"))
 
 
-def extract_batch(outcomes: DataFrame, run_ids=None) -> DataFrame:
-    """Each run's load batch in the raw history layout, measures narrowed to 32-bit floats."""
+def extract_batch_by_run(outcomes: DataFrame, run_ids=None) -> DataFrame:
+    """Each run's load batch in the raw history layout, with its `run_id`.
+
+    Exact repeated outcome rows count once. The stamp of a run is one
+    aggregate per run joined back; runs are few next to their rows, so the
+    join is planned from measured sizes (broadcast when small).
+    """
     distinct = distinct_outcomes(_selected(outcomes, run_ids))
     days = flatten_payloads(distinct)
     stamped = days.join(run_stamps(distinct), "run_id")
@@ -129,7 +134,13 @@ def extract_batch(outcomes: DataFrame, run_ids=None) -> DataFrame:
         "time",
         "city",
         *[F.col(m).cast(schemas.HISTORY[m].dataType) for m in schemas.MEASURES],
-    ).to(schemas.HISTORY)
+        "run_id",
+    )
+
+
+def extract_batch(outcomes: DataFrame, run_ids=None) -> DataFrame:
+    """Each run's load batch in the raw history layout, measures narrowed to 32-bit floats."""
+    return extract_batch_by_run(outcomes, run_ids).select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY)
 
 
 def _failed_cities(city: Column) -> Column:

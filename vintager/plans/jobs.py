@@ -17,6 +17,9 @@ from vintager.operators import ingest, mart, quality, reports, runlog, staging,
 from vintager.plans import params, refresh
 from vintager.sinks.warehouse import Warehouse
 from vintager.sources import tables
+from vintager.streaming import latest as latest_stream
+from vintager.streaming import outcomes as outcome_stream
+from vintager.streaming import volume as volume_stream
 
 
 def _history(spark, root):
@@ -311,3 +314,23 @@ def run_log_record(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per landed run, appended to a run log."""
     wh = Warehouse.fresh(spark, "run-log")
     return refresh.record_runs(wh, tables.fetch_outcomes(spark, root))
+
+
+# Streams, each run over the stored table from a fresh checkpoint until
+# everything available is processed.
+
+
+def streaming_latest(spark: SparkSession, root: str) -> DataFrame:
+    return latest_stream.streaming_latest(spark, root)
+
+
+def streaming_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return outcome_stream.streaming_history_ingest(spark, root)
+
+
+def streaming_run_status(spark: SparkSession, root: str) -> DataFrame:
+    return outcome_stream.streaming_run_status(spark, root)
+
+
+def streaming_load_volume(spark: SparkSession, root: str) -> DataFrame:
+    return volume_stream.streaming_load_volume(spark, root)

@@ -96,6 +96,10 @@ JOIN (SELECT run_id, min(fetched_at) AS first_, max(fetched_at) AS last_ FROM fe
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "streaming_latest": versions.LATEST_PER_KEY_SQL,
+    "streaming_history_ingest": ingest.EXTRACT_BATCH_SQL,
+    "streaming_run_status": ingest.RUN_SUMMARY_SQL,
+    "streaming_load_volume": hist.LOAD_VOLUME_SQL,
     "history_append": HISTORY_APPEND,
     "daily_refresh": DAILY_REFRESH,
     "backfill_range": BACKFILL_RANGE,
