@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vintager.functions import clock
 from vintager.functions.columns import normalized_name
-from vintager.operators import mart as mart_ops
 
 GAP_DAYS = 7
 SEVERITY = "warn"
@@ -106,8 +105,13 @@ def unaccepted_codes(mart: DataFrame, codes: DataFrame) -> DataFrame:
     used = mart.where(F.col("weather_code").isNotNull()).groupBy("weather_code").agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    known = mart_ops.sized_lookup(codes).select(F.col("code"))
-    return used.join(known, used["weather_code"] == known["code"], "left_anti")
+    return _not_listed(used, codes)
+
+
+def _not_listed(per_code: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows of a per-code table whose code the lookup does not list (the mart validated the lookup)."""
+    known = codes.where(F.col("code").isNotNull()).select("code").distinct()
+    return per_code.join(known, per_code["weather_code"] == known["code"], "left_anti")
 
 
 CHECK_NAMES = (
@@ -133,30 +137,30 @@ def verdicts(counts: DataFrame) -> DataFrame:
 def quality_summary(mart: DataFrame, codes: DataFrame, as_of, keys: DataFrame | None = None) -> DataFrame:
     """Verdict of every check of a build over the mart.
 
-    The four column checks are one aggregate over the mart; the gap and
-    accepted-values checks add one count each. `keys` may stand in for the mart
-    in the gap check (anything with the mart's keys).
+    One aggregate per weather code over the mart carries the four column
+    checks and the accepted-values check: the column counts are its sums and
+    the unaccepted codes its rows not in the lookup. Both read the same
+    aggregate, so the mart is computed once. The gap check adds one count;
+    `keys` may stand in for the mart there (anything with the mart's keys).
     """
-    col_counts = mart.agg(
+    per_code = mart.groupBy("weather_code").agg(
+        F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("forecast_date").isNull()).alias("forecast_date_not_null"),
         F.count_if(F.col("city").isNull()).alias("city_not_null"),
         F.count_if(F.col("temperature_2m_mean_c").isNull()).alias("temperature_2m_mean_c_not_null"),
         F.count_if(F.col("weather_code_def").isNull()).alias("weather_code_def_not_null"),
     )
-    cols = col_counts.select(
+    sums = per_code.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in CHECK_NAMES[:4]])
+    cols = sums.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures"))
-                    for n in CHECK_NAMES[:4]
-                ]
-            )
+            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures")) for n in CHECK_NAMES[:4]])
         ).alias("c")
     ).select("c.*")
     gaps = forecast_gaps(keys if keys is not None else mart, as_of).agg(
         F.lit("forecast_gaps").alias("check_name"), F.count(F.lit(1)).alias("failures")
     )
-    codes_bad = unaccepted_codes(mart, codes).agg(
+    listed = per_code.where(F.col("weather_code").isNotNull())
+    codes_bad = _not_listed(listed, codes).agg(
         F.lit("unaccepted_codes").alias("check_name"), F.count(F.lit(1)).alias("failures")
     )
     return verdicts(cols.unionByName(gaps).unionByName(codes_bad))

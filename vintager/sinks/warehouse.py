@@ -39,6 +39,16 @@ def _with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructT
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
 
 
+def _balanced(df: DataFrame, partition_column: str) -> DataFrame:
+    """Cluster rows by their output partition before a partitioned write.
+
+    The rebalance hint hash-partitions by the column, and adaptive execution
+    then coalesces small partitions and splits oversized ones, so each output
+    folder gets a few well-sized files rather than one file per task.
+    """
+    return df.hint("rebalance", partition_column)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -85,9 +95,8 @@ class Warehouse:
         rows = batch.select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY)
         if rows.isEmpty():
             return False
-        rows.withColumn("pull_date", clock.utc_date("date_updated")).write.mode("append").partitionBy(
-            "pull_date"
-        ).parquet(self.path(*HISTORY))
+        dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
+        _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(self.path(*HISTORY))
         return True
 
     # Dimensions
@@ -117,7 +126,8 @@ class Warehouse:
         """Fully replace the mart, partitioned by forecast month."""
         month = F.date_format(F.col("forecast_date"), "yyyy-MM")
         rows = mart.select(*mart_ops.MART_COLUMNS)
-        rows.withColumn("forecast_month", month).write.mode("overwrite").partitionBy("forecast_month").parquet(
+        monthly = rows.withColumn("forecast_month", month)
+        _balanced(monthly, "forecast_month").write.mode("overwrite").partitionBy("forecast_month").parquet(
             self.path(*MART)
         )
         return self.mart(rows.schema)

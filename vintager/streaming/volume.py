@@ -2,22 +2,24 @@
 
 Counting repeated rows needs to know every row already seen for that day, so
 each micro batch lands a compact fact per row (pull day, stamp, city and a
-128-bit fingerprint of the whole row) under (day, batch id), then recomputes
-the volume of only the days it touched from their facts and replaces those
-days' rows of the volume table. Late rows of an old day simply touch that day
+128-bit fingerprint of the whole row) under its batch id, sorted by day so
+that a later read of a few days skips the rest by Parquet statistics, then
+recomputes the volume of only the days it touched from their facts and
+writes those rows under its batch id. The volume of a day is its row from the
+newest batch that touched it. Late rows of an old day simply touch that day
 again; nothing is dropped. Two rows count as one distinct row when their
 fingerprints agree, which for differing rows is a 2^-128 event per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintager import schemas
 from vintager.functions import clock
-from vintager.streaming.common import overwrite_partitions, run_to_completion, stream_folders, stream_source
+from vintager.streaming.common import run_to_completion, stream_folders, stream_source
 
 FACTS_SCHEMA = T.StructType(
     [
@@ -63,30 +65,38 @@ def volume_from_facts(facts: DataFrame) -> DataFrame:
 def _processor(output: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        facts = row_facts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        overwrite_partitions(facts, f"{output}/facts", "pull_day", "batch_id")
+        facts = row_facts(batch).persist()
+        facts.sortWithinPartitions("pull_day").write.mode("overwrite").parquet(f"{output}/facts/batch_id={batch_id}")
         days = [r["pull_day"] for r in facts.select("pull_day").distinct().collect()]
         facts.unpersist()
         if not days:
             return
         seen = spark.read.schema(FACTS_SCHEMA).parquet(f"{output}/facts").where(F.col("pull_day").isin(days))
-        overwrite_partitions(volume_from_facts(seen), f"{output}/volume", "pull_day")
+        volume_from_facts(seen).hint("rebalance").write.mode("overwrite").parquet(
+            f"{output}/volume/batch_id={batch_id}"
+        )
 
     return process
 
 
 def volume_table(spark: SparkSession, output: str) -> DataFrame:
+    """Per day, the volume written by the newest batch that touched it (one small row per day and batch)."""
     schema = T.StructType(
         [
+            T.StructField("pull_day", T.DateType()),
             T.StructField("rows", T.LongType()),
             T.StructField("batches", T.LongType()),
             T.StructField("cities", T.LongType()),
             T.StructField("repeated_rows", T.LongType()),
-            T.StructField("pull_day", T.DateType()),
+            T.StructField("batch_id", T.LongType()),
         ]
     )
-    return spark.read.schema(schema).parquet(f"{output}/volume").select(
-        "pull_day", "rows", "batches", "cities", "repeated_rows"
+    versions = spark.read.schema(schema).parquet(f"{output}/volume")
+    newest = Window.partitionBy("pull_day").orderBy(F.col("batch_id").desc())
+    return (
+        versions.withColumn("__rank", F.row_number().over(newest))
+        .where("__rank = 1")
+        .select("pull_day", "rows", "batches", "cities", "repeated_rows")
     )
 
 
