@@ -159,3 +159,22 @@ def test_mart_plan_has_one_shuffle_and_a_broadcast(spark, sf001):
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
     assert spark_rows(mart.forecast_mart(h, codes).limit(1))
+
+
+def test_calendar_golden_days(spark):
+    from vintager.functions.calendar import calendar_dimension
+
+    cal = calendar_dimension(spark, "2024-01-01", "2027-01-01")
+    assert cal.count() == 1096
+    assert cal.where("is_weekend").count() == 312
+    got = {
+        str(r.cdate): (r.day_of_week, r.day_of_week_name, r.week_of_year, r.cyear, r.is_weekend)
+        for r in cal.where(F.col("cdate").isin("2024-02-29", "2024-12-29", "2024-12-30", "2026-12-31")).collect()
+    }
+    assert got == {
+        "2024-02-29": (4, "Thursday", 9, 2024, False),
+        "2024-12-29": (0, "Sunday", 52, 2024, True),
+        "2024-12-30": (1, "Monday", 1, 2024, False),
+        "2026-12-31": (4, "Thursday", 53, 2026, False),
+    }
+    assert calendar_dimension(spark, "2024-01-02", "2024-01-01").count() == 0

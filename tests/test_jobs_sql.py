@@ -9,7 +9,7 @@ from vintager.operators.mart import CodeLookupError
 from vintager.plans import jobs
 from vintager.plans.reference_sql import REFERENCE_SQL
 
-ORDERED = {"mart_report"}
+ORDERED = {"mart_report", "calendar_last_days"}
 
 # Jobs that read the code lookup; the odd lookup lists one code with two
 # descriptions, which they must reject.

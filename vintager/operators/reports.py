@@ -24,6 +24,11 @@ def staging_preview(stg: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return stg.limit(rows)
 
 
+def last_days(calendar: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` latest days of a calendar, newest first (a top-k)."""
+    return calendar.orderBy(F.col("cdate").desc()).limit(n)
+
+
 def mart_calendar_join(mart: DataFrame) -> DataFrame:
     """Mart rows with the calendar attributes of their forecast day (NULL day, NULL attributes)."""
     attrs = calendar_attributes("forecast_date")
@@ -82,4 +87,16 @@ SELECT city, CAST(year(forecast_date) AS INT) AS cyear, CAST(month(forecast_date
 FROM ({mart}) WHERE city IS NOT NULL AND forecast_date IS NOT NULL GROUP BY ALL
 """
 
+CALENDAR_DIMENSION_SQL = """
+SELECT CAST(d AS DATE) AS cdate, CAST(day(d) AS INT) AS cday_num, CAST(year(d) AS INT) AS cyear,
+  CAST(month(d) AS INT) AS cmonth, monthname(d) AS cmonth_name, CAST(dayofweek(d) AS INT) AS day_of_week,
+  dayname(d) AS day_of_week_name, CAST(quarter(d) AS INT) AS cquarter, CAST(weekofyear(d) AS INT) AS week_of_year,
+  dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(range(CAST(min(TRY_CAST("time" AS DATE)) AS TIMESTAMP),
+                          CAST(max(TRY_CAST("time" AS DATE)) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS d
+      FROM pull_history)
+"""
+
+CALENDAR_LAST_DAYS_SQL = f"SELECT * FROM ({CALENDAR_DIMENSION_SQL}) ORDER BY cdate DESC LIMIT 10"
+
 CONDITION_COUNTS_SQL = "SELECT city, weather_code_def, count(*) AS days FROM ({mart}) GROUP BY ALL"

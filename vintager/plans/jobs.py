@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintager.functions import calendar
 from vintager.operators import history as hist
 from vintager.operators import ingest, mart, quality, reports, runlog, staging, versions
 from vintager.plans import params, refresh
@@ -170,6 +171,16 @@ def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return hist.approx_measure_quantiles(staging.forecast_staging(_history(spark, root)))
 
 
+def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension over every forecast day of the history, first to last."""
+    return calendar.calendar_over(spark, staging.with_forecast_date(_history(spark, root)))
+
+
+def calendar_last_days(spark: SparkSession, root: str) -> DataFrame:
+    """The last ten days of that calendar, newest first."""
+    return reports.last_days(calendar_dimension(spark, root))
+
+
 # History analytics
 
 

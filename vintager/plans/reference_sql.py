@@ -96,6 +96,8 @@ JOIN (SELECT run_id, min(fetched_at) AS first_, max(fetched_at) AS last_ FROM fe
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "calendar_dimension": reports.CALENDAR_DIMENSION_SQL,
+    "calendar_last_days": reports.CALENDAR_LAST_DAYS_SQL,
     "streaming_latest": versions.LATEST_PER_KEY_SQL,
     "streaming_history_ingest": ingest.EXTRACT_BATCH_SQL,
     "streaming_run_status": ingest.RUN_SUMMARY_SQL,
