@@ -214,3 +214,29 @@ def test_bad_documents_are_classified_not_fatal(spark):
     assert summary.run_status == "Warning" and summary.row_count == 2
     assert summary.run_message.startswith(ingest.PARTIAL_PREFIX)
     assert ingest.extract_batch(df).count() == 2
+
+
+def test_current_rows_merge_in_place_and_ignore_redelivery(spark, odd):
+    h = tables.history(spark, odd)
+    cutoff = F.lit("2026-01-01 00:00:00Z").cast("timestamp")
+    wh = Warehouse.fresh(spark, "test-current")
+    wh.replace_current(versions.latest_per_key(h.where(F.col("date_updated") < cutoff)))
+    batch = h.where(F.col("date_updated") >= cutoff)
+    once = wh.upsert_current(batch)
+    want = versions.latest_per_key(h)
+    assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
+    twice = wh.upsert_current(batch)
+    assert twice.exceptAll(want).count() == 0 and want.exceptAll(twice).count() == 0
+
+
+def test_compaction_switches_versions_and_appends_follow(spark, odd):
+    wh = Warehouse.fresh(spark, "test-compact")
+    h = tables.history(spark, odd)
+    wh.append_history(h)
+    old_location = wh.history_location()
+    compacted = wh.compact_history()
+    assert wh.history_location() != old_location
+    assert compacted.count() == h.distinct().count()
+    assert spark.read.parquet(old_location).count() == h.count()
+    wh.append_history(h.limit(5))
+    assert wh.raw_history().count() == h.distinct().count() + 5

@@ -11,6 +11,7 @@ Reference SQL for the same jobs, over views of the same names, is in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintager.functions import calendar
 from vintager.operators import history as hist
@@ -72,7 +73,11 @@ def code_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_load(spark: SparkSession, root: str) -> DataFrame:
-    return mart.seed_load(tables.weather_codes(spark, root))
+    """Load the code seed into the lookup table (replacing any earlier load) and read it back."""
+    wh = Warehouse.fresh(spark, "seed")
+    codes = tables.weather_codes(spark, root)
+    wh.load_codes(codes)
+    return wh.load_codes(codes)
 
 
 def mart_report(spark: SparkSession, root: str) -> DataFrame:
@@ -89,8 +94,12 @@ def as_of_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Build the current-row table from pulls before the cutoff, then merge the rest in place."""
     h = _history(spark, root)
-    return versions.upsert_at_cutoff(h, params.lookback_instant(h))
+    cutoff = F.lit(params.lookback_instant(h)).cast("timestamp")
+    wh = Warehouse.fresh(spark, "current-rows")
+    wh.replace_current(versions.latest_per_key(h.where(F.col("date_updated") < cutoff)))
+    return wh.upsert_current(h.where(F.col("date_updated") >= cutoff))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +194,10 @@ def calendar_last_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    return hist.history_compaction(_history(spark, root))
+    """Load the history into a warehouse and compact it there; returns the compacted version."""
+    wh = Warehouse.fresh(spark, "compaction")
+    wh.append_history(_history(spark, root))
+    return wh.compact_history()
 
 
 def version_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +244,10 @@ def refresh_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.payload_validation(tables.fetch_outcomes(spark, root))
+    """Classify every landed outcome, quarantining the ones that cannot be loaded."""
+    outcomes = tables.fetch_outcomes(spark, root)
+    Warehouse.fresh(spark, "quarantine").quarantine(outcomes)
+    return ingest.payload_validation(outcomes)
 
 
 def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:

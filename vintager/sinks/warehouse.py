@@ -5,7 +5,11 @@ Layers are folders named `raw`, `seeds`, `marts`, `test_failures` and `main`
 based, so no metastore is needed, and every read uses the declared schema.
 
 - The raw history is append-only and partitioned by UTC pull date; appends
-  match columns by name and never deduplicate.
+  match columns by name and never deduplicate. Compaction writes a new
+  version of it and only then points readers at that version, so a stopped
+  compaction loses nothing.
+- The current-row table (newest raw row per key) is partitioned by forecast
+  month and merged in place: a batch rewrites only the months it touches.
 - Dimensions (locations, the code seed) are replaced wholesale.
 - The mart is fully replaced on each build, partitioned by forecast month.
 - Check failures are stored one table per check, replaced each build.
@@ -16,18 +20,22 @@ lost executor costs a retried task, not a half-written append.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintager import schemas
 from vintager.functions import clock
 from vintager.operators import mart as mart_ops
-from vintager.session import fresh_folder, path_exists
+from vintager.operators import ingest, versions
+from vintager.session import fresh_folder, path_exists, read_text, write_text
 
 LAYERS = ("raw", "staging", "marts", "seeds", "test_failures", "main")
 
 HISTORY = ("raw", "pull_history")
+HISTORY_POINTER = ("raw", "_pull_history_location")
+CURRENT = ("marts", "current_rows")
+QUARANTINE = ("raw", "quarantine")
 LOCATIONS = ("raw", "locations")
 CODES = ("seeds", "weather_codes")
 MART = ("marts", "weather_forecast")
@@ -49,6 +57,11 @@ def _balanced(df: DataFrame, partition_column: str) -> DataFrame:
     return df.hint("rebalance", partition_column)
 
 
+def _forecast_month() -> Column:
+    """`yyyy-MM` of the forecast day text, the partition of the current-row table."""
+    return F.date_format(F.col("time").try_cast("date"), "yyyy-MM")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,6 +80,11 @@ class Warehouse:
     def _exists(self, where: tuple[str, str]) -> bool:
         return path_exists(self.spark, self.path(*where))
 
+    def history_location(self) -> str:
+        """The folder holding the current version of the raw history."""
+        pointed = read_text(self.spark, self.path(*HISTORY_POINTER))
+        return pointed.strip() if pointed else self.path(*HISTORY)
+
     def _read(self, where, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(*where))
 
@@ -74,17 +92,17 @@ class Warehouse:
 
     def ensure_history(self) -> None:
         """Create the raw layer and the typed, partitioned history table if absent."""
-        if not self._exists(HISTORY):
+        if not path_exists(self.spark, self.history_location()):
             empty = self.spark.createDataFrame([], schemas.HISTORY).withColumn(
                 "pull_date", clock.utc_date("date_updated")
             )
-            empty.write.mode("overwrite").partitionBy("pull_date").parquet(self.path(*HISTORY))
+            empty.write.mode("overwrite").partitionBy("pull_date").parquet(self.history_location())
 
     def history(self) -> DataFrame:
         """The raw history; a filter on `pull_date` prunes partitions."""
         self.ensure_history()
         schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
-        return self._read(HISTORY, schema)
+        return self.spark.read.schema(schema).parquet(self.history_location())
 
     def raw_history(self) -> DataFrame:
         return self.history().select(*schemas.HISTORY_COLUMNS)
@@ -96,9 +114,79 @@ class Warehouse:
         if rows.isEmpty():
             return False
         dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
-        _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(self.path(*HISTORY))
+        _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(self.history_location())
         return True
 
+    def compact_history(self) -> DataFrame:
+        """Rewrite the history without exact repeated rows, as a new version, then switch to it.
+
+        Readers keep the old version until the new one is completely written
+        and holds every distinct row; the old folder is left in place.
+        """
+        old = self.raw_history()
+        target = fresh_folder(self.spark, f"{self.path(*HISTORY)}-compacted")
+        compacted = old.distinct().withColumn("pull_date", clock.utc_date("date_updated"))
+        _balanced(compacted, "pull_date").write.mode("overwrite").partitionBy("pull_date").parquet(target)
+        schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
+        written = self.spark.read.schema(schema).parquet(target).select(*schemas.HISTORY_COLUMNS)
+        if written.count() != old.distinct().count():
+            raise RuntimeError(f"compacted history at {target} is incomplete; readers keep the old version")
+        write_text(self.spark, self.path(*HISTORY_POINTER), target)
+        return self.raw_history()
+
+    # Current rows, merged in place
+
+    def _current_schema(self) -> T.StructType:
+        return _with_field(schemas.HISTORY, "forecast_month", T.StringType())
+
+    def current_rows(self) -> DataFrame:
+        return self.spark.read.schema(self._current_schema()).parquet(self.path(*CURRENT)).select(
+            *schemas.HISTORY_COLUMNS
+        )
+
+    def replace_current(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole current-row table (one row per (city, time))."""
+        monthly = rows.select(*schemas.HISTORY_COLUMNS).withColumn("forecast_month", _forecast_month())
+        _balanced(monthly, "forecast_month").write.mode("overwrite").partitionBy("forecast_month").parquet(
+            self.path(*CURRENT)
+        )
+        return self.current_rows()
+
+    def upsert_current(self, batch: DataFrame) -> DataFrame:
+        """Merge a batch of raw rows into the current-row table, rewriting only the months it touches.
+
+        Merging the same batch again changes nothing.
+        """
+        months = [r["m"] for r in batch.select(_forecast_month().alias("m")).distinct().collect()]
+        if not months:
+            return self.current_rows()
+        if self._exists(CURRENT):
+            stored = self.spark.read.schema(self._current_schema()).parquet(self.path(*CURRENT))
+            month = F.col("forecast_month")
+            picked = month.isin([m for m in months if m is not None])
+            if None in months:
+                picked = picked | month.isNull()
+            existing = stored.where(picked).select(*schemas.HISTORY_COLUMNS)
+        else:
+            existing = self.spark.createDataFrame([], schemas.HISTORY)
+        merged = versions.merge_current(existing, batch).withColumn("forecast_month", _forecast_month())
+        (
+            _balanced(merged, "forecast_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("forecast_month")
+            .parquet(self.path(*CURRENT))
+        )
+        return self.current_rows()
+
+    # Quarantine
+
+    def quarantine(self, outcomes: DataFrame) -> DataFrame:
+        """Append the outcome rows whose document cannot be loaded, with their reason and payload."""
+        bad = ingest.quarantine(outcomes)
+        bad.write.mode("append").parquet(self.path(*QUARANTINE))
+        return self.spark.read.schema(bad.schema).parquet(self.path(*QUARANTINE))
+
     # Dimensions
 
     def replace_locations(self, rows: DataFrame) -> DataFrame:
