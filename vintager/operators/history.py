@@ -16,8 +16,9 @@ from vintager.functions import clock
 # Relative standard deviation asked of the distinct-count sketches; results stay
 # well inside a 5% error at this setting.
 SKETCH_RSD = 0.01
-# Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY, a
+# tenth of the 1% allowed, with a sketch small enough for one per location.
+QUANTILE_ACCURACY = 1_000
 
 
 def forecast_date() -> Column:
@@ -215,8 +216,10 @@ def refresh_replay(history: DataFrame) -> DataFrame:
 
     A key is inserted by the first batch that holds it and replaced by every
     later one, so the replay needs only each key's first stamp (a window over
-    the distinct key-stamp pairs), not a loop over batches. The running count of current keys is a window over the per-batch
-    totals, one row per batch.
+    the distinct key-stamp pairs), not a loop over batches. The running count
+    of current keys is a prefix sum over batches, taken in two levels so that
+    no single task sees every batch: totals per UTC pull day are summed up
+    over the days, and each day adds its own running sum within the day.
     """
     key_stamp = history.select("city", "time", "date_updated").distinct()
     first = F.min("date_updated").over(Window.partitionBy("city", "time"))
@@ -226,14 +229,23 @@ def refresh_replay(history: DataFrame) -> DataFrame:
         F.count_if(~F.col("__new")).alias("keys_replaced"),
     )
     per_batch_rows = distinct_rows(history).groupBy("date_updated").agg(F.count(F.lit(1)).alias("rows"))
-    out = per_batch_rows.join(per_batch_keys, "date_updated")
-    running = Window.orderBy("date_updated").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return out.select(
+    out = per_batch_rows.join(per_batch_keys, "date_updated").withColumn("__day", clock.utc_date("date_updated"))
+    per_day = out.groupBy("__day").agg(F.sum("keys_inserted").alias("__day_inserted"))
+    days_before = per_day.select(
+        "__day",
+        (
+            F.sum("__day_inserted").over(Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1))
+        ).alias("__before"),
+    )
+    within_day = Window.partitionBy("__day").orderBy("date_updated").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return out.join(days_before, "__day").select(
         "date_updated",
         "rows",
         "keys_inserted",
         "keys_replaced",
-        F.sum("keys_inserted").over(running).alias("current_keys"),
+        (F.coalesce(F.col("__before"), F.lit(0)) + F.sum("keys_inserted").over(within_day)).alias("current_keys"),
     )
 
 

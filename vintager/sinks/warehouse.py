@@ -110,12 +110,17 @@ class Warehouse:
     def append_history(self, batch: DataFrame) -> bool:
         """Append a batch by column name, never deduplicating; nothing is written for an empty batch."""
         self.ensure_history()
-        rows = batch.select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY)
-        if rows.isEmpty():
-            return False
-        dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
-        _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(self.history_location())
-        return True
+        rows = batch.select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY).persist()
+        try:
+            if rows.isEmpty():
+                return False
+            dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
+            _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(
+                self.history_location()
+            )
+            return True
+        finally:
+            rows.unpersist()
 
     def compact_history(self) -> DataFrame:
         """Rewrite the history without exact repeated rows, as a new version, then switch to it.
