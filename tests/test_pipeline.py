@@ -240,3 +240,24 @@ def test_compaction_switches_versions_and_appends_follow(spark, odd):
     assert spark.read.parquet(old_location).count() == h.count()
     wh.append_history(h.limit(5))
     assert wh.raw_history().count() == h.distinct().count() + 5
+
+
+def test_csv_seed_with_quoted_commas(spark, tmp_path):
+    from vintager.sources.seeds import read_seed_csv
+
+    seed = tmp_path / "weather_codes.csv"
+    # Made-up seed rows for the test.
+    seed.write_text('Code,Description\n0,Clear sky\n1,"Mainly clear, partly cloudy, and overcast"\n1,"Mainly clear, partly cloudy, and overcast"\n')
+    codes = read_seed_csv(spark, str(seed))
+    assert mart.seed_load(codes).orderBy("code").collect() == [
+        (0, "Clear sky"),
+        (1, "Mainly clear, partly cloudy, and overcast"),
+    ]
+
+
+def test_refresh_publishes_the_views(spark, sf0001):
+    outcomes = tables.fetch_outcomes(spark, sf0001)
+    wh = _warehouse(spark, sf0001)
+    refresh.daily_refresh(wh, outcomes, _loaded_run(outcomes), dt.date(2026, 8, 31))
+    assert spark.table("forecast_staging").count() == wh.mart().count()
+    assert spark.table("run_history_log_view").count() == 1

@@ -37,6 +37,7 @@ def build(wh: Warehouse, as_of) -> BuildResult:
     the checked columns, so the newest-version window runs once per build.
     """
     codes = wh.codes()
+    wh.publish_staging()
     mart = wh.replace_mart(mart_ops.forecast_mart(wh.raw_history(), codes))
     not_null = wh.store_failures("not_null_failures", quality.not_null_failures(mart))
     for name in ("forecast_date_not_null", "city_not_null", "temperature_2m_mean_c_not_null"):
@@ -92,6 +93,7 @@ def _run(
         if summary.isEmpty():
             log = runlog.log_rows(_empty_run(wh, mode, requested), pipeline_name, ended, duration)
         wh.append_run_log(log)
+        wh.publish_run_log_view()
     if failure is not None:
         raise failure
     return wh.mart()

@@ -236,6 +236,22 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.path("test_failures", check))
         return self.spark.read.schema(rows.schema).parquet(self.path("test_failures", check))
 
+    # Views
+
+    def publish_staging(self, name: str = "forecast_staging") -> DataFrame:
+        """Publish the staging model over the current history as a session view."""
+        stg = mart_ops.staging.forecast_staging(self.raw_history())
+        stg.createOrReplaceTempView(name)
+        return stg
+
+    def publish_run_log_view(self, name: str = "run_history_log_view") -> DataFrame:
+        """Publish the run log with UTC and Pacific wall clocks as a session view."""
+        from vintager.operators.runlog import run_log_view
+
+        view = run_log_view(self.run_log())
+        view.createOrReplaceTempView(name)
+        return view
+
     # Run log
 
     def append_run_log(self, rows: DataFrame) -> None:
