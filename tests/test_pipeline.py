@@ -261,3 +261,17 @@ def test_refresh_publishes_the_views(spark, sf0001):
     refresh.daily_refresh(wh, outcomes, _loaded_run(outcomes), dt.date(2026, 8, 31))
     assert spark.table("forecast_staging").count() == wh.mart().count()
     assert spark.table("run_history_log_view").count() == 1
+
+
+def test_incremental_refresh_equals_a_full_one(spark, sf0001):
+    outcomes = tables.fetch_outcomes(spark, sf0001)
+    runs = [r.run_id for r in ingest.run_summary(outcomes).where("row_count > 0").orderBy("date_updated").collect()]
+    full, inc = _warehouse(spark, sf0001), _warehouse(spark, sf0001)
+    for run_id in runs:
+        a = refresh.daily_refresh(full, outcomes, run_id, dt.date(2026, 8, 31))
+        b = refresh.daily_refresh(inc, outcomes, run_id, dt.date(2026, 8, 31), incremental=True)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    sa = {tuple(r) for r in spark.read.parquet(full.path("test_failures", "quality_summary")).collect()}
+    sb = {tuple(r) for r in spark.read.parquet(inc.path("test_failures", "quality_summary")).collect()}
+    assert sa == sb

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager.functions import clock
-from vintager.operators import ingest, mart as mart_ops, quality, runlog
+from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
 from vintager.sinks.warehouse import Warehouse
 
 PIPELINE_NAME = "weather_forecast"
@@ -39,6 +39,35 @@ def build(wh: Warehouse, as_of) -> BuildResult:
     codes = wh.codes()
     wh.publish_staging()
     mart = wh.replace_mart(mart_ops.forecast_mart(wh.raw_history(), codes))
+    return BuildResult(mart=mart, summary=run_checks(wh, mart, codes, as_of))
+
+
+def build_incremental(wh: Warehouse, batch: DataFrame, as_of) -> BuildResult:
+    """Bring the mart up to date with one appended batch, touching only the months it covers.
+
+    The batch is merged into the current-row table (newest raw row per
+    (city, time), partitioned by forecast month), and only the touched
+    months of the mart are rebuilt from those current rows; every other month
+    is left as it is. The result equals a full rebuild. The first build of a
+    warehouse has no current-row table yet and is a full one.
+    """
+    codes = wh.codes()
+    wh.publish_staging()
+    if not wh.has_current():
+        wh.replace_current(versions.latest_per_key(wh.raw_history()))
+        return build(wh, as_of)
+    months = wh.months_of(batch)
+    wh.upsert_current(batch)
+    current = staging.current_raw(wh.current_rows_in(months))
+    rows = mart_ops.describe_codes(
+        staging.staging_columns(current), mart_ops.sized_lookup(codes)
+    ).select(*mart_ops.MART_COLUMNS)
+    mart = wh.replace_mart_months(rows)
+    return BuildResult(mart=mart, summary=run_checks(wh, mart, codes, as_of))
+
+
+def run_checks(wh: Warehouse, mart: DataFrame, codes: DataFrame, as_of) -> DataFrame:
+    """Run every check against the stored mart, store each one's failures, and store the verdicts."""
     not_null = wh.store_failures("not_null_failures", quality.not_null_failures(mart))
     for name in ("forecast_date_not_null", "city_not_null", "temperature_2m_mean_c_not_null"):
         wh.store_failures(name, not_null.where(F.col("check_name") == name))
@@ -56,7 +85,7 @@ def build(wh: Warehouse, as_of) -> BuildResult:
     summary = quality.verdicts(
         every.join(counts, "check_name", "left").select("check_name", F.coalesce("failures", F.lit(0)).alias("failures"))
     )
-    return BuildResult(mart=mart, summary=wh.store_failures("quality_summary", summary))
+    return wh.store_failures("quality_summary", summary)
 
 
 def _run(
@@ -67,6 +96,7 @@ def _run(
     pipeline_name: str,
     mode: str,
     requested: tuple[dt.date, dt.date] | None,
+    incremental: bool = False,
 ) -> DataFrame:
     started = time.monotonic()
     run = outcomes.where(F.col("run_id") == F.lit(int(run_id)))
@@ -78,8 +108,13 @@ def _run(
     summary = summary.withColumn("run_mode", F.lit(mode))
     failure: Exception | None = None
     try:
-        wh.append_history(ingest.extract_batch(run))
-        build(wh, as_of)
+        batch = ingest.extract_batch(run)
+        if wh.append_history(batch) and incremental:
+            build_incremental(wh, wh.raw_history().where(F.col("date_updated").isin(_stamps(run))), as_of)
+        elif incremental and wh.has_current():
+            run_checks(wh, wh.mart(), wh.codes(), as_of)
+        else:
+            build(wh, as_of)
     except Exception as e:
         failure = e
     finally:
@@ -115,11 +150,25 @@ def _empty_run(wh: Warehouse, mode: str, requested) -> DataFrame:
     )
 
 
+def _stamps(run: DataFrame) -> list:
+    """The batch stamp of a run (one value), for selecting its appended rows."""
+    return [r["date_updated"] for r in ingest.run_stamps(run).collect()]
+
+
 def daily_refresh(
-    wh: Warehouse, outcomes: DataFrame, run_id: int, as_of, pipeline_name: str = PIPELINE_NAME
+    wh: Warehouse,
+    outcomes: DataFrame,
+    run_id: int,
+    as_of,
+    pipeline_name: str = PIPELINE_NAME,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Load an automatic run, rebuild, check and log; returns the new mart."""
-    return _run(wh, outcomes, run_id, as_of, pipeline_name, ingest.AUTO, None)
+    """Load an automatic run, rebuild, check and log; returns the new mart.
+
+    With `incremental`, only the forecast months the run touches are rebuilt
+    (see `build_incremental`); the mart is the same either way.
+    """
+    return _run(wh, outcomes, run_id, as_of, pipeline_name, ingest.AUTO, None, incremental)
 
 
 def backfill_range(

@@ -62,6 +62,11 @@ def _forecast_month() -> Column:
     return F.date_format(F.col("time").try_cast("date"), "yyyy-MM")
 
 
+def _in_months(month: Column, months: list) -> Column:
+    picked = month.isin([m for m in months if m is not None])
+    return picked | month.isNull() if None in months else picked
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -144,6 +149,18 @@ class Warehouse:
     def _current_schema(self) -> T.StructType:
         return _with_field(schemas.HISTORY, "forecast_month", T.StringType())
 
+    def has_current(self) -> bool:
+        return self._exists(CURRENT)
+
+    def months_of(self, batch: DataFrame) -> list:
+        """The forecast months (`yyyy-MM`, or None) a batch of raw rows touches."""
+        return [r["m"] for r in batch.select(_forecast_month().alias("m")).distinct().collect()]
+
+    def current_rows_in(self, months: list) -> DataFrame:
+        """Current rows of the given forecast months only (partition pruned)."""
+        stored = self.spark.read.schema(self._current_schema()).parquet(self.path(*CURRENT))
+        return stored.where(_in_months(F.col("forecast_month"), months)).select(*schemas.HISTORY_COLUMNS)
+
     def current_rows(self) -> DataFrame:
         return self.spark.read.schema(self._current_schema()).parquet(self.path(*CURRENT)).select(
             *schemas.HISTORY_COLUMNS
@@ -162,16 +179,11 @@ class Warehouse:
 
         Merging the same batch again changes nothing.
         """
-        months = [r["m"] for r in batch.select(_forecast_month().alias("m")).distinct().collect()]
+        months = self.months_of(batch)
         if not months:
             return self.current_rows()
         if self._exists(CURRENT):
-            stored = self.spark.read.schema(self._current_schema()).parquet(self.path(*CURRENT))
-            month = F.col("forecast_month")
-            picked = month.isin([m for m in months if m is not None])
-            if None in months:
-                picked = picked | month.isNull()
-            existing = stored.where(picked).select(*schemas.HISTORY_COLUMNS)
+            existing = self.current_rows_in(months)
         else:
             existing = self.spark.createDataFrame([], schemas.HISTORY)
         merged = versions.merge_current(existing, batch).withColumn("forecast_month", _forecast_month())
@@ -225,6 +237,19 @@ class Warehouse:
         )
         return self.mart(rows.schema)
 
+    def replace_mart_months(self, rows: DataFrame) -> DataFrame:
+        """Replace only the forecast months of the mart that `rows` covers."""
+        month = F.date_format(F.col("forecast_date"), "yyyy-MM")
+        rows = rows.select(*mart_ops.MART_COLUMNS)
+        (
+            _balanced(rows.withColumn("forecast_month", month), "forecast_month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("forecast_month")
+            .parquet(self.path(*MART))
+        )
+        return self.mart(rows.schema)
+
     def mart(self, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
