@@ -6,7 +6,7 @@ in an append-only history, and the jobs here derive the current version of each
 the data, ingest new fetches in batch or as a stream, and audit every run.
 
 Every operator is a plain function of DataFrames (or Columns) that builds a
-lazy Spark plan; nothing is collected to the driver except one-row scalars.
+lazy Spark plan; nothing is collected to the Spark driver except one-row scalars.
 """
 
 __version__ = "0.1.0"

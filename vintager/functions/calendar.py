@@ -55,7 +55,7 @@ def calendar_dimension(spark: SparkSession, start, stop) -> DataFrame:
     """One row per day from `start` up to, but excluding, `stop`; no rows if stop <= start.
 
     The days come from `spark.range`, so the dimension is generated in parallel
-    rather than on the driver.
+    rather than on the Spark driver.
     """
     start = dt.date.fromisoformat(str(start))
     stop = dt.date.fromisoformat(str(stop))

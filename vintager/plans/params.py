@@ -1,6 +1,6 @@
 """Run parameters derived from the data itself: 'as of the newest pull', and chosen runs.
 
-Each is one small aggregate returned to the driver as a scalar; no rows are
+Each is one small aggregate returned to the Spark driver as a scalar; no rows are
 collected. Instants travel as epoch microseconds so that neither the session
 zone nor the Python process zone can shift them.
 """

@@ -67,7 +67,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, for stages that run Python there.
 
     An installed package is already there. A package imported from a source
-    checkout is zipped once per application on the driver and added with
+    checkout is zipped once per application on the Spark driver and added with
     `addPyFile`; Spark serves the file to every executor.
     """
     import os
