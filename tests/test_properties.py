@@ -86,3 +86,23 @@ def test_lead_bias_fit_matches_a_direct_least_squares(spark, sf001):
         assert fit[lead].n == n
         assert math.isclose(fit[lead].slope, slope, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(fit[lead].intercept, my - slope * mx, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_hot_key_version_numbers_match_a_whole_key_window(spark, sf001):
+    from pyspark.sql import Window
+
+    from vintager.operators import versions
+
+    h = tables.history(spark, sf001)
+    # Made up for the test: a third of the rows moved onto one key.
+    hot = h.withColumn(
+        "city", F.when(F.xxhash64("date_updated", "city", "time") % 3 == 0, F.lit("Hot Key")).otherwise(F.col("city"))
+    ).withColumn("time", F.when(F.col("city") == "Hot Key", F.lit("2026-01-01")).otherwise(F.col("time")))
+    got = versions.version_rank(hot)
+    w = Window.partitionBy("city", "time").orderBy(*versions.newest_first())
+    want = hot.withColumn("version_num", F.row_number().over(w))
+    # Rows equal in every column may swap numbers; compare (row, number) multisets per key.
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    revisions = hist.forecast_revisions(hot).where(F.col("city") == "Hot Key")
+    n = revisions.count()
+    assert n > 100 and revisions.where(F.col("previous_max").isNull()).count() == 1

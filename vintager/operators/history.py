@@ -75,35 +75,65 @@ def versions(history: DataFrame) -> DataFrame:
 
 
 def forecast_revisions(history: DataFrame) -> DataFrame:
-    """Maximum temperature per version, and its change from the next older version of the key."""
-    v = versions(history)
-    w = Window.partitionBy("city", "forecast_date").orderBy("date_updated")
+    """Maximum temperature per version, and its change from the next older version of the key.
+
+    The previous version is found within (key, UTC pull day) first; the first
+    version of a day takes the last version of the key's previous day with
+    versions, from a table with one row per (key, day). No task has to hold
+    every version of a key pulled very often.
+    """
+    v = versions(history).withColumn("__day", clock.utc_date("date_updated"))
     x = F.col("temperature_2m_max").cast("double")
-    prev = F.lag(x).over(w)
-    return v.select(
-        "city",
-        "forecast_date",
+    key = ["city", "forecast_date"]
+    in_day = Window.partitionBy(*key, "__day").orderBy("date_updated")
+    v = v.select(
+        *key,
+        "__day",
         "date_updated",
         x.alias("temperature_2m_max"),
+        F.lag(x).over(in_day).alias("__prev_in_day"),
+        F.lag("date_updated").over(in_day).alias("__prev_stamp"),
+    )
+    last_of_day = versions(history).groupBy(*key, clock.utc_date("date_updated").alias("__day")).agg(
+        F.max_by(F.col("temperature_2m_max").cast("double"), F.col("date_updated")).alias("__last")
+    )
+    days = Window.partitionBy(*key).orderBy("__day")
+    carried = last_of_day.select(
+        *[F.col(k).alias(f"__{k}") for k in key], F.col("__day").alias("__d"), F.lag("__last").over(days).alias("__carried")
+    )
+    cond = [v[k] == carried[f"__{k}"] for k in key] + [v["__day"] == carried["__d"]]
+    joined = v.join(carried, cond)
+    prev = F.when(F.col("__prev_stamp").isNull(), F.col("__carried")).otherwise(F.col("__prev_in_day"))
+    return joined.select(
+        *key,
+        "date_updated",
+        "temperature_2m_max",
         prev.alias("previous_max"),
-        (x - prev).alias("change"),
+        (F.col("temperature_2m_max") - prev).alias("change"),
     )
 
 
 def revision_pairs(history: DataFrame) -> DataFrame:
-    """(lead_days, x, y): each earlier version's maximum and the final version's, both non-NULL."""
+    """(lead_days, x, y): each earlier version's maximum and the final version's, both non-NULL.
+
+    The final version of each key is an aggregate (newest stamp and its
+    value), joined back to the key's versions; a key pulled very often is a
+    skewed join key that adaptive execution splits, rather than a window
+    sorted in one task.
+    """
     v = versions(history)
-    newest_first = Window.partitionBy("city", "forecast_date").orderBy(F.col("date_updated").desc())
-    x = F.col("temperature_2m_max").cast("double")
-    v = v.select(
-        F.datediff("forecast_date", clock.utc_date("date_updated")).alias("lead_days"),
-        x.alias("x"),
-        F.first(x).over(newest_first).alias("y"),
-        F.row_number().over(newest_first).alias("rank"),
+    key = ["city", "forecast_date"]
+    finals = v.groupBy(*key).agg(
+        F.max("date_updated").alias("__final_stamp"),
+        F.max_by(F.col("temperature_2m_max").cast("double"), F.col("date_updated")).alias("y"),
     )
-    return v.where((F.col("rank") > 1) & F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        "lead_days", "x", "y"
+    pairs = v.join(finals, key).where(F.col("date_updated") < F.col("__final_stamp"))
+    pairs = pairs.select(
+        F.datediff("forecast_date", clock.utc_date("date_updated")).alias("lead_days"),
+        F.col("temperature_2m_max").cast("double").alias("x"),
+        "y",
     )
+    return pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def revision_error_by_lead(history: DataFrame) -> DataFrame:
@@ -215,15 +245,19 @@ def refresh_replay(history: DataFrame) -> DataFrame:
     """Replay the history batch by batch in stamp order: what each refresh inserted and replaced.
 
     A key is inserted by the first batch that holds it and replaced by every
-    later one, so the replay needs only each key's first stamp (a window over
-    the distinct key-stamp pairs), not a loop over batches. The running count
+    later one, so the replay needs only each key's first stamp (an aggregate
+    joined back to the distinct key-stamp pairs; a very hot key is a skewed
+    join key that adaptive execution splits), not a loop over batches. The running count
     of current keys is a prefix sum over batches, taken in two levels so that
     no single task sees every batch: totals per UTC pull day are summed up
     over the days, and each day adds its own running sum within the day.
     """
     key_stamp = history.select("city", "time", "date_updated").distinct()
-    first = F.min("date_updated").over(Window.partitionBy("city", "time"))
-    keyed = key_stamp.select("date_updated", (F.col("date_updated") == first).alias("__new"))
+    first = history.groupBy("city", "time").agg(F.min("date_updated").alias("__first"))
+    cond = key_stamp["city"].eqNullSafe(first["city"]) & key_stamp["time"].eqNullSafe(first["time"])
+    keyed = key_stamp.join(first, cond).select(
+        key_stamp["date_updated"], (key_stamp["date_updated"] == first["__first"]).alias("__new")
+    )
     per_batch_keys = keyed.groupBy("date_updated").agg(
         F.count_if("__new").alias("keys_inserted"),
         F.count_if(~F.col("__new")).alias("keys_replaced"),

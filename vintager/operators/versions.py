@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintager import schemas
+from vintager.functions import clock
 
 RAW_KEY = ("city", "time")
 STAMP = "date_updated"
@@ -58,9 +59,32 @@ def latest_per_key(history: DataFrame) -> DataFrame:
 
 
 def version_rank(history: DataFrame) -> DataFrame:
-    """Every raw row numbered within its (city, time) key, 1 for the newest pull."""
-    w = Window.partitionBy(*RAW_KEY).orderBy(*newest_first())
-    return history.select(*schemas.HISTORY_COLUMNS, F.row_number().over(w).alias("version_num"))
+    """Every raw row numbered within its (city, time) key, 1 for the newest pull.
+
+    A key pulled very often must not be numbered in one task, so the numbering
+    is split by UTC pull day: rows are numbered within (key, day), and each
+    (key, day) adds the number of rows its key has on newer days, a running
+    sum over the key's days (one row per day, whatever the key's size).
+    Newer days hold newer stamps, so this is the same order as numbering the
+    whole key at once.
+    """
+    day = clock.utc_date(STAMP)
+    h = history.select(*schemas.HISTORY_COLUMNS).withColumn("__day", day)
+    per_day = h.groupBy(*RAW_KEY, "__day").agg(F.count(F.lit(1)).alias("__n"))
+    newer_days = Window.partitionBy(*RAW_KEY).orderBy(F.col("__day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = per_day.select(
+        *[F.col(k).alias(f"__{k}") for k in RAW_KEY],
+        F.col("__day").alias("__d"),
+        F.coalesce(F.sum("__n").over(newer_days), F.lit(0)).alias("__before"),
+    )
+    within = Window.partitionBy(*RAW_KEY, "__day").orderBy(*newest_first())
+    numbered = h.withColumn("__within", F.row_number().over(within))
+    cond = [numbered[k].eqNullSafe(offsets[f"__{k}"]) for k in RAW_KEY] + [numbered["__day"] == offsets["__d"]]
+    return numbered.join(offsets, cond).select(
+        *schemas.HISTORY_COLUMNS, (F.col("__before") + F.col("__within")).cast("int").alias("version_num")
+    )
 
 
 def as_of_snapshot(history: DataFrame, as_of) -> DataFrame:
