@@ -20,7 +20,7 @@ lost executor costs a retried task, not a half-written append.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The history as last read. Reading it lists every pull-date folder, so
+        # one DataFrame is kept until the next write changes the folders.
+        self._history: DataFrame | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
@@ -105,9 +108,11 @@ class Warehouse:
 
     def history(self) -> DataFrame:
         """The raw history; a filter on `pull_date` prunes partitions."""
-        self.ensure_history()
-        schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
-        return self.spark.read.schema(schema).parquet(self.history_location())
+        if self._history is None:
+            self.ensure_history()
+            schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
+            self._history = self.spark.read.schema(schema).parquet(self.history_location())
+        return self._history
 
     def raw_history(self) -> DataFrame:
         return self.history().select(*schemas.HISTORY_COLUMNS)
@@ -123,6 +128,7 @@ class Warehouse:
             _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(
                 self.history_location()
             )
+            self._history = None
             return True
         finally:
             rows.unpersist()
@@ -135,13 +141,16 @@ class Warehouse:
         """
         old = self.raw_history()
         target = fresh_folder(self.spark, f"{self.path(*HISTORY)}-compacted")
+        seen = Observation("compaction")
         compacted = old.distinct().withColumn("pull_date", clock.utc_date("date_updated"))
-        _balanced(compacted, "pull_date").write.mode("overwrite").partitionBy("pull_date").parquet(target)
+        counted = compacted.observe(seen, F.count(F.lit(1)).alias("rows"))
+        _balanced(counted, "pull_date").write.mode("overwrite").partitionBy("pull_date").parquet(target)
         schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
         written = self.spark.read.schema(schema).parquet(target).select(*schemas.HISTORY_COLUMNS)
-        if written.count() != old.distinct().count():
+        if written.count() != seen.get["rows"]:
             raise RuntimeError(f"compacted history at {target} is incomplete; readers keep the old version")
         write_text(self.spark, self.path(*HISTORY_POINTER), target)
+        self._history = None
         return self.raw_history()
 
     # Current rows, merged in place
