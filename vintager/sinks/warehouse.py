@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from vintager import schemas
 from vintager.functions import clock
 from vintager.operators import mart as mart_ops
-from vintager.operators import ingest, versions
+from vintager.operators import ingest, staging, versions
 from vintager.session import fresh_folder, path_exists, read_text, write_text
 
 LAYERS = ("raw", "staging", "marts", "seeds", "test_failures", "main")
@@ -274,7 +274,7 @@ class Warehouse:
 
     def publish_staging(self, name: str = "forecast_staging") -> DataFrame:
         """Publish the staging model over the current history as a session view."""
-        stg = mart_ops.staging.forecast_staging(self.raw_history())
+        stg = staging.forecast_staging(self.raw_history())
         stg.createOrReplaceTempView(name)
         return stg
 
