@@ -35,3 +35,15 @@ def test_history_aggregates_combine_before_the_shuffle(spark, sf001):
 def test_two_column_report_reads_two_columns(spark, sf001):
     plan = _plan(hist.backfilled_days(tables.history(spark, sf001)))
     assert "ReadSchema: struct<date_updated:timestamp,time:string,city:string>" in plan
+
+
+def test_time_travel_prunes_pull_date_folders(spark, sf0001):
+    from vintager.sinks.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "test-prune")
+    wh.append_history(tables.history(spark, sf0001))
+    plan = _plan(versions.as_of_snapshot(wh.history(), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)))
+    assert "PartitionFilters: [isnotnull(pull_date" in plan and "(pull_date" in plan
+    full = versions.as_of_snapshot(tables.history(spark, sf0001), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
+    pruned = versions.as_of_snapshot(wh.raw_history(), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
+    assert full.exceptAll(pruned).count() == 0 and pruned.exceptAll(full).count() == 0

@@ -1,0 +1 @@
+"""Column functions: unit conversions, time zones, calendar attributes, name normalisation."""

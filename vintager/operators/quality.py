@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vintager.functions import clock
 from vintager.functions.columns import normalized_name
+from vintager.operators.versions import pulled_until
 
 GAP_DAYS = 7
 SEVERITY = "warn"
@@ -230,7 +231,7 @@ def locations_validation(locations: DataFrame) -> DataFrame:
 def freshness_check(history: DataFrame, as_of) -> DataFrame:
     """Per city: newest pull at or before `as_of`, its age in hours, and the furthest forecast day."""
     ts = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
-    seen = history.where((F.col("date_updated") <= ts) & F.col("city").isNotNull())
+    seen = pulled_until(history, as_of).where(F.col("city").isNotNull())
     per_city = seen.groupBy("city").agg(
         F.max("date_updated").alias("last_pull"),
         F.max(F.col("time").try_cast("date")).alias("last_forecast_date"),

@@ -87,13 +87,32 @@ def version_rank(history: DataFrame) -> DataFrame:
     )
 
 
-def as_of_snapshot(history: DataFrame, as_of) -> DataFrame:
-    """Current row per (city, time) as known at instant `as_of`: only pulls at or before it count.
+def pulled_until(history: DataFrame, instant, inclusive: bool = True) -> DataFrame:
+    """History rows pulled at or before (or strictly before) `instant`.
 
-    The stamp filter sits on a bare column below the window, so it reaches the
-    Parquet scan as a pushed filter (and prunes pull-date partitions).
+    The filter is on the bare stamp, so it reaches the Parquet scan. On a
+    warehouse history partitioned by UTC pull date, the matching bound on
+    `pull_date` is added as well, so whole folders are skipped.
     """
-    return latest_per_key(history.where(F.col(STAMP) <= F.lit(as_of).cast("timestamp")))
+    ts = F.lit(instant).cast("timestamp")
+    kept = history.where(F.col(STAMP) <= ts if inclusive else F.col(STAMP) < ts)
+    if "pull_date" in history.columns:
+        kept = kept.where(F.col("pull_date") <= clock.utc_date(ts))
+    return kept
+
+
+def pulled_since(history: DataFrame, instant) -> DataFrame:
+    """History rows pulled at or after `instant` (with the pull-date bound when partitioned)."""
+    ts = F.lit(instant).cast("timestamp")
+    kept = history.where(F.col(STAMP) >= ts)
+    if "pull_date" in history.columns:
+        kept = kept.where(F.col("pull_date") >= clock.utc_date(ts))
+    return kept
+
+
+def as_of_snapshot(history: DataFrame, as_of) -> DataFrame:
+    """Current row per (city, time) as known at instant `as_of`: only pulls at or before it count."""
+    return latest_per_key(pulled_until(history, as_of))
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -117,10 +136,8 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 def upsert_at_cutoff(history: DataFrame, cutoff) -> DataFrame:
     """Current-row table built incrementally: rows before `cutoff` as the existing table, the rest merged in."""
-    stamp_cutoff = F.lit(cutoff).cast("timestamp")
-    existing = latest_per_key(history.where(F.col(STAMP) < stamp_cutoff))
-    batch = history.where(F.col(STAMP) >= stamp_cutoff)
-    return merge_current(existing, batch)
+    existing = latest_per_key(pulled_until(history, cutoff, inclusive=False))
+    return merge_current(existing, pulled_since(history, cutoff))
 
 
 def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
@@ -131,7 +148,7 @@ def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
     """
     def stamps(t, name):
         return (
-            history.where(F.col(STAMP) <= F.lit(t).cast("timestamp"))
+            pulled_until(history, t)
             .groupBy(*RAW_KEY)
             .agg(F.max(STAMP).alias(name))
         )

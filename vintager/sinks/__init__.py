@@ -1,0 +1 @@
+"""Sinks: the layered Parquet warehouse the pipeline writes to."""
