@@ -60,21 +60,29 @@ def _path(name: str) -> str:
 
 
 def classified(outcomes: DataFrame) -> DataFrame:
-    """Add `outcome` and `day_count` (length of `time` for ok rows), and the parsed `__doc`."""
-    doc = F.try_parse_json(F.col("payload"))
-    df = outcomes.withColumn("__doc", doc)
-    daily = F.try_variant_get(F.col("__doc"), "$.daily", "variant")
-    lengths = {n: F.size(F.try_variant_get(F.col("__doc"), _path(n), "array<variant>")) for n in schemas.DAILY_ARRAYS}
+    """Add `outcome`, `day_count` (length of `time` for ok rows) and `__days`, the typed daily arrays.
+
+    Each array is read from the parsed document once, typed; an element of
+    the wrong type becomes NULL without changing the array's length, so the
+    same arrays serve the length check and the flattening.
+    """
+    df = outcomes.withColumn("__doc", F.try_parse_json(F.col("payload")))
+    doc = F.col("__doc")
+    df = df.withColumn(
+        "__days",
+        F.struct(*[F.try_variant_get(doc, _path(n), f"array<{t}>").alias(n) for n, t in ARRAY_TYPES.items()]),
+    )
+    daily = F.try_variant_get(doc, "$.daily", "variant")
+    lengths = {n: F.size(F.col(f"__days.{n}")) for n in schemas.DAILY_ARRAYS}
     # size() of a NULL array is -1 in legacy mode and NULL otherwise; treat both as missing.
-    missing = [((lengths[n].isNull()) | (lengths[n] < 0)) for n in schemas.DAILY_ARRAYS]
     ragged = F.lit(False)
-    for m in missing:
-        ragged = ragged | m
+    for n in schemas.DAILY_ARRAYS:
+        ragged = ragged | lengths[n].isNull() | (lengths[n] < 0)
     for n in schemas.DAILY_ARRAYS[1:]:
         ragged = ragged | (lengths[n] != lengths["time"])
     outcome = (
         F.when(F.col("payload").isNull(), F.lit(FAILED))
-        .when(F.col("__doc").isNull() | ~F.col("payload").rlike(_OBJECT_START), F.lit(UNPARSEABLE))
+        .when(doc.isNull() | ~F.col("payload").rlike(_OBJECT_START), F.lit(UNPARSEABLE))
         .when(daily.isNull() | F.is_variant_null(daily), F.lit(NO_DAILY))
         .when(ragged, F.lit(RAGGED))
         .otherwise(F.lit(OK))
@@ -91,15 +99,13 @@ def payload_validation(outcomes: DataFrame) -> DataFrame:
 
 def quarantine(outcomes: DataFrame) -> DataFrame:
     """The outcome rows that cannot be loaded, whole, with their reason."""
-    return classified(outcomes).where(F.col("outcome") != OK).drop("__doc", "day_count")
+    return classified(outcomes).where(F.col("outcome") != OK).drop("__doc", "__days", "day_count")
 
 
 def flatten_payloads(outcomes: DataFrame) -> DataFrame:
     """One row per day of each ok document, tagged with its run, location and fetch time."""
     ok = classified(outcomes).where(F.col("outcome") == OK)
-    arrays = [
-        F.try_variant_get(F.col("__doc"), _path(n), f"array<{t}>").alias(n) for n, t in ARRAY_TYPES.items()
-    ]
+    arrays = [F.col(f"__days.{n}").alias(n) for n in ARRAY_TYPES]
     return ok.select("run_id", "city", "fetched_at", F.inline(F.arrays_zip(*arrays)))
 
 
