@@ -67,8 +67,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, for stages that run Python there.
 
     An installed package is already there. A package imported from a source
-    checkout is zipped once per application on the Spark driver and added with
-    `addPyFile`; Spark serves the file to every executor.
+    checkout is zipped once per application, copied into the shared workspace
+    and added with `addPyFile` from there, so every executor can fetch it.
     """
     import os
     import zipfile
@@ -89,7 +89,10 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(local_zip)
+    shared = f"{fresh_folder(spark, 'package')}/vintager.zip"
+    hpath, fs = _fs(spark, shared)
+    fs.copyFromLocalFile(False, True, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(local_zip), hpath)
+    spark.sparkContext.addPyFile(shared)
     _SHIPPED.add(app)
 
 
