@@ -178,3 +178,12 @@ def test_calendar_golden_days(spark):
         "2026-12-31": (4, "Thursday", 53, 2026, False),
     }
     assert calendar_dimension(spark, "2024-01-02", "2024-01-01").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Europe/London", "Australia/Sydney"])
+def test_zone_shift_equals_convert_timezone_for_every_hour(spark, zone):
+    hours = spark.range(0, 3 * 366 * 24).select(
+        F.timestamp_add("HOUR", F.col("id"), F.expr("TIMESTAMP_NTZ'2024-01-01 00:17:00'")).alias("u")
+    )
+    reference = F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("u"))
+    assert hours.where(clock.utc_to_zone("u", zone) != reference).count() == 0
