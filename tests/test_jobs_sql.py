@@ -27,6 +27,7 @@ READS_LOOKUP = {
     "monthly_city_summary",
     "condition_counts",
     "daily_refresh",
+    "incremental_refresh",
     "backfill_range",
 }
 

@@ -320,6 +320,22 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.daily_refresh(wh, outcomes, run_id, as_of)
 
 
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for the newest automatic run with rows, rebuilding only the forecast months it touches.
+
+    The warehouse is first built in full (current-row table and mart) from
+    the stored history, as after earlier runs; the run is then loaded
+    incrementally. The mart equals the one of `daily_refresh`.
+    """
+    outcomes = tables.fetch_outcomes(spark, root)
+    run_id = params.latest_loaded_run(ingest.run_summary(outcomes), ingest.AUTO)
+    wh = _loaded_warehouse(spark, root, "incremental-refresh")
+    as_of = params.newest_pull_day(ingest.extract_batch(outcomes, [run_id]).unionByName(_history(spark, root)))
+    wh.replace_current(versions.latest_per_key(wh.raw_history()))
+    refresh.build(wh, as_of)
+    return refresh.daily_refresh(wh, outcomes, run_id, as_of, incremental=True)
+
+
 def backfill_range(spark: SparkSession, root: str) -> DataFrame:
     """A manual backfill of the oldest run's requested range with that run's outcomes."""
     outcomes = tables.fetch_outcomes(spark, root)

@@ -53,6 +53,17 @@ def latest_run(outcomes: DataFrame, mode: str) -> int | None:
     return None if row is None else int(row["run_id"])
 
 
+def latest_loaded_run(summary: DataFrame, mode: str) -> int | None:
+    """The newest run of `mode` that extracted rows."""
+    row = (
+        summary.where((F.col("run_mode") == mode) & (F.col("row_count") > 0))
+        .orderBy(F.col("date_updated").desc(), F.col("run_id").desc())
+        .select("run_id")
+        .first()
+    )
+    return None if row is None else int(row["run_id"])
+
+
 def oldest_valid_run(summary: DataFrame) -> tuple[int, dt.date, dt.date] | None:
     """The oldest run whose requested range holds two real dates in order, with that range."""
     row = (

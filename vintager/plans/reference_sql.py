@@ -78,10 +78,18 @@ OLDEST_VALID_RUN = (
     "AND min_date_ran <= max_date_ran ORDER BY date_updated, run_id LIMIT 1)"
 )
 
+NEWEST_LOADED_AUTO_RUN = (
+    f"(SELECT run_id FROM ({ingest.RUN_SUMMARY_SQL}) WHERE run_mode = 'Auto' AND row_count > 0 "
+    "ORDER BY date_updated DESC, run_id DESC LIMIT 1)"
+)
+
 HISTORY_APPEND = f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({ingest.EXTRACT_BATCH_SQL})"
 DAILY_REFRESH = over_history(
     MART, f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({batch_of(NEWEST_AUTO_RUN)})"
 )
+INCREMENTAL_REFRESH = over_history(
+    MART, f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({batch_of(NEWEST_LOADED_AUTO_RUN)})"
+)
 BACKFILL_RANGE = over_history(
     MART, f"SELECT * FROM pull_history UNION ALL SELECT * FROM ({batch_of(OLDEST_VALID_RUN)})"
 )
@@ -104,6 +112,7 @@ REFERENCE_SQL: dict[str, str] = {
     "streaming_load_volume": hist.LOAD_VOLUME_SQL,
     "history_append": HISTORY_APPEND,
     "daily_refresh": DAILY_REFRESH,
+    "incremental_refresh": INCREMENTAL_REFRESH,
     "backfill_range": BACKFILL_RANGE,
     "locations_reload": "SELECT * FROM locations",
     "run_log_record": RUN_LOG_RECORD,
