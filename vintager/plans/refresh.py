@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintager import schemas
 from vintager.functions import clock
 from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
 from vintager.sinks.warehouse import Warehouse
@@ -110,7 +111,7 @@ def _run(
     try:
         batch = ingest.extract_batch(run)
         if wh.append_history(batch) and incremental:
-            build_incremental(wh, wh.raw_history().where(F.col("date_updated").isin(_stamps(run))), as_of)
+            build_incremental(wh, _appended(wh, _stamps(run)), as_of)
         elif incremental and wh.has_current():
             run_checks(wh, wh.mart(), wh.codes(), as_of)
         else:
@@ -150,6 +151,16 @@ def _empty_run(wh: Warehouse, mode: str, requested) -> DataFrame:
     )
 
 
+def _appended(wh: Warehouse, stamps: list) -> DataFrame:
+    """The history rows carrying the given batch stamps, read from their pull-date folders only."""
+    h = wh.history()
+    rows = None
+    for stamp in stamps:
+        one = versions.pulled_until(versions.pulled_since(h, stamp), stamp)
+        rows = one if rows is None else rows.unionByName(one)
+    return rows.select(*schemas.HISTORY_COLUMNS) if rows is not None else wh.raw_history().where("false")
+
+
 def _stamps(run: DataFrame) -> list:
     """The batch stamp of a run (one value), for selecting its appended rows."""
     return [r["date_updated"] for r in ingest.run_stamps(run).collect()]
