@@ -73,9 +73,23 @@ STATUS_COLUMNS = (
 )
 
 
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("date_updated", T.TimestampType()),
+        T.StructField("run_mode", T.StringType()),
+        T.StructField("min_date_ran", T.TimestampNTZType()),
+        T.StructField("max_date_ran", T.TimestampNTZType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("run_status", T.StringType()),
+        T.StructField("run_message", T.StringType()),
+        T.StructField("run_id", T.LongType()),
+    ]
+)
+
+
 def status_table(spark: SparkSession, output: str) -> DataFrame:
     """The status of every run seen so far."""
-    return spark.read.parquet(f"{output}/status").select(*STATUS_COLUMNS)
+    return spark.read.schema(STATUS_SCHEMA).parquet(f"{output}/status").select(*STATUS_COLUMNS)
 
 
 def ingest_outcomes(
