@@ -95,3 +95,36 @@ TABLES = {
     "fetch_outcomes": FETCH_OUTCOMES,
     "run_log": RUN_LOG,
 }
+
+_DEC = T.DecimalType(10, 2)
+_NTZ = T.TimestampNTZType()
+
+# The forecast mart: one row per (city, forecast_date), both unit systems and
+# both wall clocks, and the description of the weather code.
+MART = T.StructType(
+    [
+        T.StructField("date_updated_utc", _NTZ),
+        T.StructField("date_updated_pt", _NTZ),
+        T.StructField("forecast_date", T.DateType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("weather_code", T.IntegerType()),
+        T.StructField("weather_code_def", T.StringType()),
+        T.StructField("uv_index_max", _DEC),
+        T.StructField("temperature_2m_max_c", _DEC),
+        T.StructField("temperature_2m_max_f", _DEC),
+        T.StructField("temperature_2m_min_c", _DEC),
+        T.StructField("temperature_2m_min_f", _DEC),
+        T.StructField("temperature_2m_mean_c", _DEC),
+        T.StructField("temperature_2m_mean_f", _DEC),
+        T.StructField("sunrise_utc", _NTZ),
+        T.StructField("sunrise_pt", _NTZ),
+        T.StructField("sunset_utc", _NTZ),
+        T.StructField("sunset_pt", _NTZ),
+        T.StructField("daylight_duration_sec", _DEC),
+        T.StructField("daylight_duration_hr", _DEC),
+        T.StructField("wind_gusts_10m_max_kph", _DEC),
+        T.StructField("wind_gusts_10m_max_mph", _DEC),
+        T.StructField("rain_sum_mm", _DEC),
+        T.StructField("rain_sum_in", _DEC),
+    ]
+)

@@ -239,17 +239,17 @@ class Warehouse:
     def replace_mart(self, mart: DataFrame) -> DataFrame:
         """Fully replace the mart, partitioned by forecast month."""
         month = F.date_format(F.col("forecast_date"), "yyyy-MM")
-        rows = mart.select(*mart_ops.MART_COLUMNS)
+        rows = mart.select(*mart_ops.MART_COLUMNS).to(schemas.MART)
         monthly = rows.withColumn("forecast_month", month)
         _balanced(monthly, "forecast_month").write.mode("overwrite").partitionBy("forecast_month").parquet(
             self.path(*MART)
         )
-        return self.mart(rows.schema)
+        return self.mart()
 
     def replace_mart_months(self, rows: DataFrame) -> DataFrame:
         """Replace only the forecast months of the mart that `rows` covers."""
         month = F.date_format(F.col("forecast_date"), "yyyy-MM")
-        rows = rows.select(*mart_ops.MART_COLUMNS)
+        rows = rows.select(*mart_ops.MART_COLUMNS).to(schemas.MART)
         (
             _balanced(rows.withColumn("forecast_month", month), "forecast_month")
             .write.mode("overwrite")
@@ -257,13 +257,12 @@ class Warehouse:
             .partitionBy("forecast_month")
             .parquet(self.path(*MART))
         )
-        return self.mart(rows.schema)
+        return self.mart()
 
-    def mart(self, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(_with_field(schema, "forecast_month", T.StringType()))
-        return reader.parquet(self.path(*MART)).select(*mart_ops.MART_COLUMNS)
+    def mart(self) -> DataFrame:
+        """The stored mart; a filter on `forecast_month` prunes month folders."""
+        schema = _with_field(schemas.MART, "forecast_month", T.StringType())
+        return self.spark.read.schema(schema).parquet(self.path(*MART)).select(*mart_ops.MART_COLUMNS)
 
     def store_failures(self, check: str, rows: DataFrame) -> DataFrame:
         """Replace the failure table of one check and return what it holds."""
