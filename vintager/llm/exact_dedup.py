@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,37 +68,52 @@ def _merge(batches):
             o, a = np.frombuffer(o, np.uint8), np.frombuffer(a, np.uint8)
             if segment != at:
                 if at is not None:
-                    yield {"segment": [at], "again": [again.tobytes()]}
+                    yield {"segment": [at], "once": [once.tobytes()], "again": [again.tobytes()]}
                 at, once, again = segment, o, a
             else:
                 once, again = once | o, again | a | (once & o)
     if at is not None:
-        yield {"segment": [at], "again": [again.tobytes()]}
+        yield {"segment": [at], "once": [once.tobytes()], "again": [again.tobytes()]}
 
 
-def _repeats(filter_bits, bits: int, batches):
-    """Pass two: tell for each row whether all of its bits were set more than once."""
-    again = np.unpackbits(np.frombuffer(filter_bits.value, np.uint8)).view(bool)
-    for batch in batches:
-        yield batch | {"maybe": again[_probes(batch["hash"], bits)].all(axis=0).tolist()}
+def filter_size(rows: int) -> int:
+    """Bits of a filter for this many hashes: a power of two."""
+    return max(SEGMENT, 1 << (BITS_PER_ROW * rows - 1).bit_length())
 
 
-def _flag(digests: DataFrame, bits: int) -> DataFrame:
-    """Add `maybe`: false where a digest surely occurs once in `digests`."""
-    marks = map_rows(digests.select("hash"), "segment int, once binary, again binary", functools.partial(_mark, bits))
+def bloom_filter(hashes: DataFrame, bits: int, level: str = "once") -> Broadcast:
+    """A filter over the column `hash`: of hashes that occur ("once"), or that occur more than once ("again")."""
+    marks = map_rows(hashes.select("hash"), "segment int, once binary, again binary", functools.partial(_mark, bits))
     merged = map_rows(
-        marks.repartition("segment").sortWithinPartitions("segment"), "segment int, again binary", _merge
-    ).collect()  # one filter, of a fixed size
+        marks.repartition("segment").sortWithinPartitions("segment"), "segment int, once binary, again binary", _merge
+    )
     whole = bytearray(bits // 8)
-    for row in merged:
+    for row in merged.select("segment", level).collect():  # one filter, of a fixed size
         start = row["segment"] * SEGMENT // 8
-        whole[start : start + len(row["again"])] = row["again"]
-    shared = digests.sparkSession.sparkContext.broadcast(bytes(whole))
+        whole[start : start + SEGMENT // 8] = row[level]
+    return hashes.sparkSession.sparkContext.broadcast(bytes(whole))
+
+
+def may_hold(whole: bytes, hashes: list[int]) -> np.ndarray:
+    """Whether all bits of each hash are set: surely false for a hash that the filter was not built for."""
+    probes = _probes(hashes, 8 * len(whole))
+    cells = np.frombuffer(whole, np.uint8)[probes >> 3]
+    return ((cells >> (7 - (probes & 7)).astype(np.uint8)) & 1).all(axis=0)
+
+
+def _repeats(again, batches):
+    for batch in batches:
+        yield batch | {"maybe": may_hold(again.value, batch["hash"]).tolist()}
+
+
+def _flag(digests: DataFrame, bits: int) -> DataFrame:
+    """Add `maybe`: false where a digest surely occurs once in `digests`."""
+    again = bloom_filter(digests, bits, "again")
     id_type = digests.schema["id"].dataType.simpleString()
     return map_rows(
         digests.select("id", "n_chars", "digest", "hash"),
         f"id {id_type}, n_chars long, digest string, hash long, maybe boolean",
-        functools.partial(_repeats, shared, bits),
+        functools.partial(_repeats, again),
     )
 
 
@@ -117,7 +133,7 @@ def equal_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).withColumn("hash", F.xxhash64("digest"))
     rows = documents.select(id_col).count()
     slices = max(1, -(-rows // slice_rows))
-    bits = max(SEGMENT, 1 << (BITS_PER_ROW * -(-rows // slices) - 1).bit_length())
+    bits = filter_size(-(-rows // slices))
     digests = stored(digests.withColumn("slice", F.pmod(F.xxhash64("hash"), F.lit(slices)).cast("int")), "digests", "slice")
     flagged = functools.reduce(
         DataFrame.union, [_flag(digests.where(F.col("slice") == i), bits) for i in range(slices)]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager.llm.common import components, map_rows, stored
+from vintager.llm.exact_dedup import bloom_filter, filter_size, may_hold
 
 WORDS = 5
 PERCENT = 85  # least similarity of linked documents
@@ -31,6 +32,7 @@ BANDS, ROWS = 20, 5  # a pair at 85 percent misses all bands less than once in 1
 BINS = BITS = 1024
 FAMILY = 0.4  # least estimated similarity to the bucket's smallest member
 BLOCK_SHINGLES = 2_000_000  # shingles that one block of a family holds, about
+MOST_FILTER_BITS = 1 << 26
 ROW_COST = 400  # shingles that a document counts for besides its own, for its sketch
 
 _rng = np.random.default_rng(2024)
@@ -115,6 +117,13 @@ def _alike(batches):
             yield {side: [x for x, k in zip(batch[side], keep) if k] for side in "ab"}
 
 
+def _members(found, batches):
+    """Drop texts that surely belong to no family."""
+    for batch in batches:
+        keep = may_hold(found.value, batch["hash"])
+        yield {c: [x for x, k in zip(batch[c], keep) if k] for c in ("id", "text")}
+
+
 def _sets(batches):
     for batch in batches:
         found = [shingles(text) for text in batch.pop("text")]
@@ -209,7 +218,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     members = members.join(blocks, "family").select(
         "set_key", "family", "blocks", "first_id", F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block")
     )
-    texts = members.join(rows, F.col("first_id") == F.col("id")).select("set_key", "family", "block", "blocks", "text")
+    # A Bloom filter of the members keeps other texts from being shuffled. Beyond its largest size more of them slip through.
+    bits = min(MOST_FILTER_BITS, filter_size(members.count()))
+    found = bloom_filter(members.select(F.xxhash64("first_id").alias("hash")), bits)
+    texts = rows.where("id is not null").withColumn("hash", F.xxhash64("id"))
+    texts = map_rows(texts, f"id {id_type}, text string", functools.partial(_members, found))
+    texts = members.join(texts, F.col("first_id") == F.col("id")).select("set_key", "family", "block", "blocks", "text")
     texts = map_rows(texts, "set_key binary, family binary, block int, blocks int, found binary, sketch binary", _sets)
     texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     texts = texts.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
