@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from vintager.session import fresh_folder, ship_package
 
 
+PYTHON_BYTES = 4_000_000  # of rows that are Python values at a time
+
+
 def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write an intermediate table to the shared workspace and read it back.
 
@@ -24,16 +27,24 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]]) -> DataFrame:
+def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], untouched: tuple[str, ...] = ()) -> DataFrame:
     """Run Python over each partition of `df`, one Arrow batch of columns at a time.
 
     `rows` gets an iterator of {column: values} and yields {column: values}
-    laid out as `schema`. Nothing but the batch at hand is in memory.
+    laid out as `schema`. Only a few megabytes of rows become Python values at
+    a time. Columns named in `untouched` stay Arrow arrays, to be passed on whole.
     """
     ship_package(df.sparkSession)
 
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+        for batch in batches:
+            step = max(1, batch.num_rows * PYTHON_BYTES // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                yield {c: part[c] if c in untouched else part[c].to_pylist() for c in part.schema.names}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in rows(batch.to_pydict() for batch in batches):
+        for out in rows(values(batches)):
             yield pa.RecordBatch.from_pydict(out, schema=layout)
 
     layout = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))

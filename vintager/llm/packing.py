@@ -132,7 +132,7 @@ def pack(
     tasks = max(1, rest.count() // PIECES_PER_TASK)
     order = [F.xxhash64("id", "piece"), "id", "piece", "ids_crc32"]  # chance order: every size keeps arriving
     rest = rest.repartition(tasks, F.xxhash64("id", "piece")).sortWithinPartitions(*order)
-    packed = map_rows(rest, columns + ", sequence_id long, offset long", functools.partial(_pack, length, OPEN))
+    packed = map_rows(rest, columns + ", sequence_id long, offset long", functools.partial(_pack, length, OPEN), ("input_ids",))
     return whole.union(packed).withColumnRenamed("id", id_col)
 
 
