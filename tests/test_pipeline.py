@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from vintager import schemas
 from vintager.operators import history as hist
-from vintager.operators import ingest, mart, versions
+from vintager.operators import ingest, mart, quality, versions
 from vintager.plans import params, refresh
+from vintager.session import write_text
 from vintager.sinks.warehouse import Warehouse
 from vintager.sources import fetch, tables
 
@@ -275,3 +276,72 @@ def test_incremental_refresh_equals_a_full_one(spark, sf0001):
     sa = {tuple(r) for r in spark.read.parquet(full.path("test_failures", "quality_summary")).collect()}
     sb = {tuple(r) for r in spark.read.parquet(inc.path("test_failures", "quality_summary")).collect()}
     assert sa == sb
+
+
+def test_incremental_refresh_catches_up_with_other_changes(spark, sf0001, monkeypatch):
+    outcomes = tables.fetch_outcomes(spark, sf0001)
+    runs = [r.run_id for r in ingest.run_summary(outcomes).where("row_count > 0").orderBy("date_updated").collect()]
+    day, wh = dt.date(2026, 8, 31), Warehouse.fresh(spark, "test")
+    wh.load_codes(tables.weather_codes(spark, sf0001))
+
+    def load(run_id):
+        got = refresh.daily_refresh(wh, outcomes, run_id, day, incremental=True)
+        want = mart.forecast_mart(wh.raw_history(), wh.codes())
+        assert _rows(got) == _rows(want.select(*got.columns))
+
+    load(runs[0])
+    refresh.backfill_range(wh, outcomes, runs[-1], "2026-08-01", "2026-08-31")
+    load(runs[0])
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "upsert_current", lambda batch: 1 / 0)  # stops between the append and the merge
+        with pytest.raises(ZeroDivisionError):
+            refresh.daily_refresh(wh, outcomes, runs[1], day, incremental=True)
+    load(runs[0])
+    wh.load_codes(wh.codes().withColumn("description", F.upper("description")).checkpoint())
+    load(runs[0])
+
+
+def test_overwrites_are_full_under_dynamic_partition_overwrite(spark, sf0001):
+    wh = _warehouse(spark, sf0001)
+    wh.replace_mart(mart.forecast_mart(wh.raw_history(), wh.codes()))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        august = wh.raw_history().where("time like '2026-08%'")
+        rebuilt = wh.replace_mart(mart.forecast_mart(august, wh.codes()))
+        assert {r[0] for r in rebuilt.select(F.date_format("forecast_date", "yyyy-MM")).distinct().collect()} == {"2026-08"}
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_an_empty_history_pointer_is_an_error(spark):
+    wh = Warehouse.fresh(spark, "test")
+    write_text(spark, wh.path("raw", "_pull_history_location"), "first")
+    write_text(spark, wh.path("raw", "_pull_history_location"), "second")
+    assert wh.history_location() == "second"
+    write_text(spark, wh.path("raw", "_pull_history_location"), "")
+    with pytest.raises(RuntimeError):
+        wh.history_location()
+
+
+@pytest.mark.parametrize("text", ["20260101", "2026-W05-1", "2026-1-1", "2026-02-30"])
+def test_a_range_needs_whole_dates(text):
+    with pytest.raises(ingest.RangeError):
+        ingest.requested_range(ingest.MANUAL, start=text, end="2026-12-31")
+
+
+def test_text_behind_a_document_makes_it_unparseable(spark):
+    # Documents made up for the test, most of them broken on purpose.
+    good = json.dumps({"daily": {name: [] for name in schemas.DAILY_ARRAYS}})
+    texts = [good, f" {good}\n", good + " garbage", good + good, good + ",", good + "]", good + ', "x": 1', good + "}"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, payload string")
+    found = [r["outcome"] for r in ingest.classified(rows).orderBy("n").collect()]
+    assert found == [ingest.OK] * 2 + [ingest.UNPARSEABLE] * 6
+
+
+def test_a_rule_with_a_missing_measure_does_not_fire(spark):
+    rows = [("a", None, 10.0, 12.0), ("b", 5.0, None, 2.0), ("c", 5.0, 10.0, 12.0)]
+    data = spark.createDataFrame(rows, "city string, temperature_2m_min float, temperature_2m_max float, temperature_2m_mean float")
+    for field in schemas.HISTORY.fields:
+        if field.name not in data.columns:
+            data = data.withColumn(field.name, F.lit(None).cast(field.dataType))
+    assert [tuple(r) for r in quality.measure_consistency_check(data).select("city", "rule").collect()] == [("c", "mean_outside_range")]

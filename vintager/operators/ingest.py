@@ -14,6 +14,7 @@ and quarantined; one bad document never fails the run.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +73,10 @@ def classified(outcomes: DataFrame) -> DataFrame:
         "__days",
         F.struct(*[F.try_variant_get(doc, _path(n), f"array<{t}>").alias(n) for n, t in ARRAY_TYPES.items()]),
     )
+    # The parser stops after the first value. Text behind a document shows once it stands in an array and in an object.
+    alone = F.lit(True)
+    for before, after in (("[", "]"), ('{"d":', "}")):
+        alone = alone & F.try_parse_json(F.concat(F.lit(before), F.col("payload"), F.lit(after))).isNotNull()
     daily = F.try_variant_get(doc, "$.daily", "variant")
     lengths = {n: F.size(F.col(f"__days.{n}")) for n in schemas.DAILY_ARRAYS}
     # size() of a NULL array is -1 in legacy mode and NULL otherwise; treat both as missing.
@@ -82,7 +87,7 @@ def classified(outcomes: DataFrame) -> DataFrame:
         ragged = ragged | (lengths[n] != lengths["time"])
     outcome = (
         F.when(F.col("payload").isNull(), F.lit(FAILED))
-        .when(doc.isNull() | ~F.col("payload").rlike(_OBJECT_START), F.lit(UNPARSEABLE))
+        .when(doc.isNull() | ~alone | ~F.col("payload").rlike(_OBJECT_START), F.lit(UNPARSEABLE))
         .when(daily.isNull() | F.is_variant_null(daily), F.lit(NO_DAILY))
         .when(ragged, F.lit(RAGGED))
         .otherwise(F.lit(OK))
@@ -231,7 +236,7 @@ def requested_range(mode: str, as_of=None, start=None, end=None) -> tuple[dt.dat
         if isinstance(v, dt.date):
             return v
         try:
-            return dt.date.fromisoformat(str(v).strip())
+            return dt.datetime.strptime(re.fullmatch(r"\s*(\d{4}-\d{2}-\d{2})\s*", str(v), re.ASCII)[1], "%Y-%m-%d").date()
         except (TypeError, ValueError) as e:
             raise RangeError(f"{what} {v!r} is not a yyyy-MM-dd date") from e
 

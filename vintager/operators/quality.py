@@ -174,7 +174,7 @@ def measure_consistency_check(history: DataFrame) -> DataFrame:
     broken = _rules(
         [
             ("min_above_max", tmin > tmax),
-            ("mean_outside_range", (tmean < tmin) | (tmean > tmax)),
+            ("mean_outside_range", tmin.isNotNull() & tmax.isNotNull() & ((tmean < tmin) | (tmean > tmax))),
             ("negative_rain", F.col("rain_sum") < 0),
             ("negative_gusts", F.col("wind_gusts_10m_max") < 0),
             ("negative_uv", F.col("uv_index_max") < 0),
@@ -290,7 +290,8 @@ MEASURE_CONSISTENCY_SQL = """
 SELECT date_updated, "time", city, rule FROM (
   SELECT *, unnest([
     CASE WHEN temperature_2m_min > temperature_2m_max THEN 'min_above_max' END,
-    CASE WHEN temperature_2m_mean < temperature_2m_min OR temperature_2m_mean > temperature_2m_max THEN 'mean_outside_range' END,
+    CASE WHEN (temperature_2m_mean < temperature_2m_min OR temperature_2m_mean > temperature_2m_max)
+      AND temperature_2m_min IS NOT NULL AND temperature_2m_max IS NOT NULL THEN 'mean_outside_range' END,
     CASE WHEN rain_sum < 0 THEN 'negative_rain' END,
     CASE WHEN wind_gusts_10m_max < 0 THEN 'negative_gusts' END,
     CASE WHEN uv_index_max < 0 THEN 'negative_uv' END,

@@ -312,9 +312,9 @@ def history_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The daily run for the newest automatic run, as of its pull day."""
+    """The daily run for the newest automatic run with rows, as of its pull day."""
     outcomes = tables.fetch_outcomes(spark, root)
-    run_id = params.latest_run(outcomes, ingest.AUTO)
+    run_id = params.latest_loaded_run(ingest.run_summary(outcomes), ingest.AUTO)
     wh = _loaded_warehouse(spark, root, "daily-refresh")
     as_of = params.newest_pull_day(ingest.extract_batch(outcomes, [run_id]).unionByName(_history(spark, root)))
     return refresh.daily_refresh(wh, outcomes, run_id, as_of)
@@ -331,8 +331,7 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     run_id = params.latest_loaded_run(ingest.run_summary(outcomes), ingest.AUTO)
     wh = _loaded_warehouse(spark, root, "incremental-refresh")
     as_of = params.newest_pull_day(ingest.extract_batch(outcomes, [run_id]).unionByName(_history(spark, root)))
-    wh.replace_current(versions.latest_per_key(wh.raw_history()))
-    refresh.build(wh, as_of)
+    refresh.build_complete(wh, as_of)
     return refresh.daily_refresh(wh, outcomes, run_id, as_of, incremental=True)
 
 

@@ -18,7 +18,7 @@ from vintager.functions import clock
 LOOKBACK = dt.timedelta(days=30)
 
 
-def _instant(micros: int | None) -> dt.datetime | None:
+def instant(micros: int | None) -> dt.datetime | None:
     if micros is None:
         return None
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
@@ -27,7 +27,7 @@ def _instant(micros: int | None) -> dt.datetime | None:
 def newest_pull(history: DataFrame) -> dt.datetime | None:
     """The latest pull instant of the history (UTC-aware), or None when it is empty."""
     row = history.agg(F.max(F.unix_micros("date_updated")).alias("m")).first()
-    return _instant(row["m"])
+    return instant(row["m"])
 
 
 def newest_pull_day(history: DataFrame) -> dt.date | None:
@@ -41,18 +41,6 @@ def lookback_instant(history: DataFrame, lookback: dt.timedelta = LOOKBACK) -> d
     return None if newest is None else newest - lookback
 
 
-def latest_run(outcomes: DataFrame, mode: str) -> int | None:
-    """The run of `mode` whose last fetch is the newest."""
-    row = (
-        outcomes.where(F.col("run_mode") == mode)
-        .groupBy("run_id")
-        .agg(F.max("fetched_at").alias("t"))
-        .orderBy(F.col("t").desc(), F.col("run_id").desc())
-        .first()
-    )
-    return None if row is None else int(row["run_id"])
-
-
 def latest_loaded_run(summary: DataFrame, mode: str) -> int | None:
     """The newest run of `mode` that extracted rows."""
     row = (

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from vintager import schemas
 from vintager.functions import clock
 from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
-from vintager.sinks.warehouse import Warehouse
+from vintager.plans import params
+from vintager.sinks.warehouse import COMPLETE, Warehouse
 
 PIPELINE_NAME = "weather_forecast"
 
@@ -43,20 +44,25 @@ def build(wh: Warehouse, as_of) -> BuildResult:
     return BuildResult(mart=mart, summary=run_checks(wh, mart, codes, as_of))
 
 
+def build_complete(wh: Warehouse, as_of) -> BuildResult:
+    """Rebuild the current-row table and the mart from the whole history."""
+    wh.replace_current(versions.latest_per_key(wh.raw_history()))
+    result = build(wh, as_of)
+    wh.mark_current(COMPLETE)
+    return result
+
+
 def build_incremental(wh: Warehouse, batch: DataFrame, as_of) -> BuildResult:
     """Bring the mart up to date with one appended batch, touching only the months it covers.
 
     The batch is merged into the current-row table (newest raw row per
     (city, time), partitioned by forecast month), and only the touched
     months of the mart are rebuilt from those current rows; every other month
-    is left as it is. The result equals a full rebuild. The first build of a
-    warehouse has no current-row table yet and is a full one.
+    is left as it is. The result equals a full rebuild, provided that the
+    tables were complete before the batch was appended.
     """
     codes = wh.codes()
     wh.publish_staging()
-    if not wh.has_current():
-        wh.replace_current(versions.latest_per_key(wh.raw_history()))
-        return build(wh, as_of)
     months = wh.months_of(batch)
     wh.upsert_current(batch)
     current = staging.current_raw(wh.current_rows_in(months))
@@ -64,6 +70,7 @@ def build_incremental(wh: Warehouse, batch: DataFrame, as_of) -> BuildResult:
         staging.staging_columns(current), mart_ops.sized_lookup(codes)
     ).select(*mart_ops.MART_COLUMNS)
     mart = wh.replace_mart_months(rows)
+    wh.mark_current(COMPLETE)
     return BuildResult(mart=mart, summary=run_checks(wh, mart, codes, as_of))
 
 
@@ -110,9 +117,13 @@ def _run(
     failure: Exception | None = None
     try:
         batch = ingest.extract_batch(run)
-        if wh.append_history(batch) and incremental:
+        complete = incremental and wh.current_is_complete()  # before this run appends
+        appended = wh.append_history(batch)
+        if incremental and not complete:
+            build_complete(wh, as_of)
+        elif incremental and appended:
             build_incremental(wh, _appended(wh, _stamps(run)), as_of)
-        elif incremental and wh.has_current():
+        elif incremental:
             run_checks(wh, wh.mart(), wh.codes(), as_of)
         else:
             build(wh, as_of)
@@ -163,7 +174,8 @@ def _appended(wh: Warehouse, stamps: list) -> DataFrame:
 
 def _stamps(run: DataFrame) -> list:
     """The batch stamp of a run (one value), for selecting its appended rows."""
-    return [r["date_updated"] for r in ingest.run_stamps(run).collect()]
+    micros = ingest.run_stamps(run).select(F.unix_micros("date_updated").alias("m")).collect()
+    return [params.instant(r["m"]) for r in micros]
 
 
 def daily_refresh(

@@ -103,13 +103,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one call, replacing it (used for table pointers)."""
-    hpath, fs = _fs(spark, path)
-    out = fs.create(hpath, True)
+    """Replace a small text file (used for table pointers); readers see the old text or the new, never a part."""
+    fresh, fs = _fs(spark, f"{path}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(fresh, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(fresh), fs.makeQualified(_fs(spark, path)[0]), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

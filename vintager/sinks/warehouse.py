@@ -35,6 +35,8 @@ LAYERS = ("raw", "staging", "marts", "seeds", "test_failures", "main")
 HISTORY = ("raw", "pull_history")
 HISTORY_POINTER = ("raw", "_pull_history_location")
 CURRENT = ("marts", "current_rows")
+CURRENT_STATE = ("marts", "_current_rows_state")
+COMPLETE, BEHIND = "complete", "behind"
 QUARANTINE = ("raw", "quarantine")
 LOCATIONS = ("raw", "locations")
 CODES = ("seeds", "weather_codes")
@@ -91,7 +93,11 @@ class Warehouse:
     def history_location(self) -> str:
         """The folder holding the current version of the raw history."""
         pointed = read_text(self.spark, self.path(*HISTORY_POINTER))
-        return pointed.strip() if pointed else self.path(*HISTORY)
+        if pointed is None:
+            return self.path(*HISTORY)
+        if not pointed.strip():
+            raise RuntimeError(f"{self.path(*HISTORY_POINTER)} names no folder; write the history's current folder into it")
+        return pointed.strip()
 
     def _read(self, where, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(*where))
@@ -124,6 +130,7 @@ class Warehouse:
         try:
             if rows.isEmpty():
                 return False
+            self.mark_current(BEHIND)
             dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
             _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(
                 self.history_location()
@@ -161,6 +168,15 @@ class Warehouse:
     def has_current(self) -> bool:
         return self._exists(CURRENT)
 
+    def current_is_complete(self) -> bool:
+        """Whether the current-row table and the mart hold everything appended and the lookup as it is now."""
+        return self.has_current() and read_text(self.spark, self.path(*CURRENT_STATE)) == COMPLETE
+
+    def mark_current(self, state: str) -> None:
+        """Record `BEHIND` before a change that the current rows or the mart must follow, `COMPLETE` once they have."""
+        if self.has_current():
+            write_text(self.spark, self.path(*CURRENT_STATE), state)
+
     def months_of(self, batch: DataFrame) -> list:
         """The forecast months (`yyyy-MM`, or None) a batch of raw rows touches."""
         return [r["m"] for r in batch.select(_forecast_month().alias("m")).distinct().collect()]
@@ -178,7 +194,9 @@ class Warehouse:
     def replace_current(self, rows: DataFrame) -> DataFrame:
         """Replace the whole current-row table (one row per (city, time))."""
         monthly = rows.select(*schemas.HISTORY_COLUMNS).withColumn("forecast_month", _forecast_month())
-        _balanced(monthly, "forecast_month").write.mode("overwrite").partitionBy("forecast_month").parquet(
+        _balanced(monthly, "forecast_month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("forecast_month").parquet(
             self.path(*CURRENT)
         )
         return self.current_rows()
@@ -228,6 +246,7 @@ class Warehouse:
     def load_codes(self, codes: DataFrame) -> DataFrame:
         """Validate the code seed and replace the lookup table; a bad seed writes nothing."""
         clean = mart_ops.seed_load(codes)
+        self.mark_current(BEHIND)
         clean.write.mode("overwrite").parquet(self.path(*CODES))
         return self.codes()
 
@@ -241,7 +260,9 @@ class Warehouse:
         month = F.date_format(F.col("forecast_date"), "yyyy-MM")
         rows = mart.select(*mart_ops.MART_COLUMNS).to(schemas.MART)
         monthly = rows.withColumn("forecast_month", month)
-        _balanced(monthly, "forecast_month").write.mode("overwrite").partitionBy("forecast_month").parquet(
+        _balanced(monthly, "forecast_month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("forecast_month").parquet(
             self.path(*MART)
         )
         return self.mart()
