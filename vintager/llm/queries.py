@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unigram_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as vocabulary pieces, and whether decoding them gives the text back."""
+    """Every document as vocabulary pieces."""
     vocabulary = unigram.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return unigram.encode(read(spark, sf_dir, "documents"), vocabulary)
 
