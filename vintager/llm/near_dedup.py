@@ -205,7 +205,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = stored(nodes, "nodes")
     buckets = nodes.select("set_key", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("set_key").alias("b"), F.max("set_key").alias("last")).where("b <> last")
-    stars = buckets.join(shared.select("bucket", "b"), "bucket").where("set_key <> b")
+    shared = stored(shared.select("bucket", "b"), "buckets")  # joined as a table, so that Spark can split a large bucket
+    stars = buckets.join(shared, "bucket").where("set_key <> b")
     stars = stars.select(F.col("set_key").alias("a"), "b").distinct()
     for side in "ab":
         of = nodes.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
@@ -215,7 +216,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # Blocks: members of a family meet in one task, or in one for each pair of blocks.
     members = stored(families.select(F.col("node").alias("set_key"), F.col("root").alias("family")).join(nodes, "set_key").select("set_key", "family", "first_id", "n_shingles"), "members")
     blocks = members.groupBy("family").agg(F.ceil(F.sum(F.col("n_shingles") + ROW_COST) / block_shingles).cast("int").alias("blocks"))
-    members = members.join(blocks, "family").select(
+    members = members.join(stored(blocks, "blocks"), "family").select(
         "set_key", "family", "blocks", "first_id", F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block")
     )
     # A Bloom filter of the members keeps other texts from being shuffled. Beyond its largest size more of them slip through.
@@ -233,7 +234,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     groups = sets.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     groups = stored(groups, "groups")
     firsts = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = stored(groups.join(firsts, "root").select("set_key", "component_id"), "groups")
+    groups = stored(groups.join(stored(firsts, "firsts"), "root").select("set_key", "component_id"), "groups")
     out = described.select("id", "n_shingles", "set_key").join(groups, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return out.select(
