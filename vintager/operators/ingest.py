@@ -107,6 +107,15 @@ def quarantine(outcomes: DataFrame) -> DataFrame:
     return classified(outcomes).where(F.col("outcome") != OK).drop("__doc", "__days", "day_count")
 
 
+def quarantine_report(quarantined: DataFrame) -> DataFrame:
+    """Each quarantined outcome once, with its reason and how many of its run share that reason."""
+    bad = quarantined.distinct().withColumnRenamed("outcome", "reason")
+    counts = bad.groupBy("run_id", "reason").agg(F.count(F.lit(1)).alias("reason_count"))
+    return bad.join(counts, ["run_id", "reason"]).select(
+        "run_id", "reason", "reason_count", "city", "fetched_at", "attempts", "http_status", "error", "payload"
+    )
+
+
 def flatten_payloads(outcomes: DataFrame) -> DataFrame:
     """One row per day of each ok document, tagged with its run, location and fetch time."""
     ok = classified(outcomes).where(F.col("outcome") == OK)
@@ -298,6 +307,12 @@ SELECT run_id, city, fetched_at, outcome,
 FROM ({classified_sql('fetch_outcomes')})
 """
 
+QUARANTINE_REPORT_SQL = f"""
+SELECT run_id, outcome AS reason, count(*) OVER (PARTITION BY run_id, outcome) AS reason_count,
+  city, fetched_at, attempts, http_status, error, payload
+FROM ({classified_sql('(SELECT DISTINCT * FROM fetch_outcomes)')}) WHERE outcome <> 'ok'
+"""
+
 FLATTEN_PAYLOADS_SQL = f"""
 SELECT run_id, city, fetched_at,
   json_extract_string(payload, '$.daily.time[' || i || ']') AS "time",

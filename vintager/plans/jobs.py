@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of stored tables: each takes (spark, root) and returns a DataFrame.
 
 `root` holds the Parquet tables pull_history, locations, weather_codes,
-fetch_outcomes and run_log. Jobs whose operator takes a parameter use one
+fetch_outcomes, run_log and service_replies. Jobs whose operator takes a parameter use one
 derived from the data: "as of" means the newest pull in the history (its UTC
 date for day-based checks), and the time-travel jobs look 30 days back from it.
 Reference SQL for the same jobs, over views of the same names, is in
@@ -10,6 +10,8 @@ Reference SQL for the same jobs, over views of the same names, is in
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from vintager.operators import history as hist
 from vintager.operators import ingest, mart, quality, reports, runlog, staging, versions
 from vintager.plans import params, refresh
 from vintager.sinks.warehouse import Warehouse
-from vintager.sources import tables
+from vintager.sources import fetch, tables
 from vintager.streaming import latest as latest_stream
 from vintager.streaming import outcomes as outcome_stream
 from vintager.streaming import volume as volume_stream
@@ -250,6 +252,13 @@ def payload_validation(spark: SparkSession, root: str) -> DataFrame:
     return ingest.payload_validation(outcomes)
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine the landed outcomes that cannot be loaded, and report them by run and reason."""
+    wh = Warehouse.fresh(spark, "quarantine")
+    wh.quarantine(tables.fetch_outcomes(spark, root))
+    return ingest.quarantine_report(wh.quarantined())
+
+
 def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.flatten_payloads(tables.fetch_outcomes(spark, root))
 
@@ -343,6 +352,24 @@ def backfill_range(spark: SparkSession, root: str) -> DataFrame:
     return refresh.backfill_range(wh, outcomes, run_id, start, end)
 
 
+def locations_to_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One whole run for the newest range that the recorded replies answer; returns the new mart."""
+    replies = tables.service_replies(spark, root)
+    start, end = params.answered_range(replies, newest=True)
+    wh = _loaded_warehouse(spark, root, "locations-to-mart")
+    recorded = functools.partial(fetch.recorded_outcomes, replies=replies)
+    return refresh.fetch_and_refresh(wh, tables.locations(spark, root), start, end, recorded, run_id=1)
+
+
+def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the gaps of the oldest range that the recorded replies answer; returns what was filled per city."""
+    replies = tables.service_replies(spark, root)
+    start, end = params.answered_range(replies, newest=False)
+    wh = _loaded_warehouse(spark, root, "gap-backfill")
+    recorded = functools.partial(fetch.recorded_outcomes, replies=replies)
+    return refresh.backfill_gaps(wh, tables.locations(spark, root), start, end, recorded, run_id=1)
+
+
 def locations_reload(spark: SparkSession, root: str) -> DataFrame:
     """Replace the locations dimension (loaded once before) with the stored locations."""
     wh = Warehouse.fresh(spark, "locations-reload")

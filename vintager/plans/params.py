@@ -73,6 +73,15 @@ def oldest_valid_run(summary: DataFrame) -> tuple[int, dt.date, dt.date] | None:
     return int(row["run_id"]), dt.date.fromisoformat(row["s"]), dt.date.fromisoformat(row["e"])
 
 
+def answered_range(replies: DataFrame, newest: bool) -> tuple[dt.date, dt.date]:
+    """The newest or the oldest range (start not after end) that recorded replies answer."""
+    pick = F.max if newest else F.min
+    row = replies.where("start_date <= end_date").agg(pick(F.struct("start_date", "end_date")).alias("r")).first()
+    if row["r"] is None:
+        raise ValueError("no recorded reply has a valid range")
+    return row["r"]["start_date"], row["r"]["end_date"]
+
+
 # The same parameters as DuckDB expressions over the tables, for reference SQL.
 NEWEST_PULL_DAY_SQL = "(SELECT CAST(max(date_updated) AT TIME ZONE 'UTC' AS DATE) FROM pull_history)"
 NEWEST_PULL_SQL = "(SELECT max(date_updated) FROM pull_history)"

@@ -148,6 +148,7 @@ REFERENCE_SQL: dict[str, str] = {
     "history_gaps": hist.HISTORY_GAPS_SQL,
     "refresh_replay": hist.REFRESH_REPLAY_SQL,
     "payload_validation": ingest.PAYLOAD_VALIDATION_SQL,
+    "quarantine_report": ingest.QUARANTINE_REPORT_SQL,
     "flatten_payloads": ingest.FLATTEN_PAYLOADS_SQL.replace("{source}", "fetch_outcomes"),
     "extract_batch": ingest.EXTRACT_BATCH_SQL,
     "failed_locations": ingest.FAILED_LOCATIONS_SQL,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ from vintager import schemas
 from vintager.functions import clock
 from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
 from vintager.plans import params
-from vintager.sinks.warehouse import COMPLETE, Warehouse
+from vintager.sinks.warehouse import COMPLETE, OUTCOMES, Warehouse
+from vintager.sources.fetch import land_outcomes
 
 PIPELINE_NAME = "weather_forecast"
 
@@ -206,6 +208,67 @@ def backfill_range(
     return _run(wh, outcomes, run_id, as_of if as_of is not None else last, pipeline_name, ingest.MANUAL, (first, last))
 
 
+def fetch_and_refresh(
+    wh: Warehouse,
+    locations: DataFrame,
+    start,
+    end,
+    fetch: Callable[[DataFrame, int], DataFrame],
+    run_id: int,
+    mode: str = ingest.AUTO,
+    pipeline_name: str = PIPELINE_NAME,
+) -> DataFrame:
+    """One whole run, from locations to the new mart.
+
+    Requests the range for every location, lands the outcomes once,
+    quarantines what cannot be loaded, and then loads, rebuilds, checks and logs
+    as the other runs do. `fetch` takes (requests, run_id) and returns outcomes, as
+    `sources.fetch.fetch_forecasts` does. `run_id` must be new to the warehouse.
+    """
+    first, last = ingest.requested_range(ingest.MANUAL, start=start, end=end)
+    requests = ingest.request_plan(locations, ingest.MANUAL, start=first, end=last).withColumn("run_mode", F.lit(mode))
+    landed = land_outcomes(fetch(requests, run_id), wh.path(*OUTCOMES)).where(F.col("run_id") == int(run_id))
+    wh.quarantine(landed)
+    return _run(wh, landed, run_id, first, pipeline_name, mode, (first, last))
+
+
+def backfill_gaps(
+    wh: Warehouse, locations: DataFrame, start, end, fetch: Callable[[DataFrame, int], DataFrame], run_id: int
+) -> DataFrame:
+    """Fetch the range again for every location that lacks one of its days, and load what comes.
+
+    Returns a row per such city: missing_days before, filled_days, open_days
+    that stay missing, and whether a document came. Without gaps nothing runs.
+    """
+    first, last = ingest.requested_range(ingest.MANUAL, start=start, end=end)
+    key = ["city", "forecast_date"]
+
+    def loaded() -> DataFrame:
+        days = staging.with_forecast_date(wh.raw_history()).where(F.col("forecast_date").between(first, last))
+        return days.select(*key).distinct()
+
+    named = locations.where(F.col("city").isNotNull())
+    expected = named.select("city").distinct().withColumn("forecast_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    missing = wh.store_failures("missing_days", expected.join(loaded(), key, "left_anti"))
+    if not missing.isEmpty():
+        fetch_and_refresh(wh, named.join(missing, "city", "left_semi"), first, last, fetch, run_id, ingest.MANUAL)
+        outcomes = wh.spark.read.schema(schemas.FETCH_OUTCOMES).parquet(wh.path(*OUTCOMES))
+    else:
+        outcomes = wh.spark.createDataFrame([], schemas.FETCH_OUTCOMES)
+    good = ingest.payload_validation(outcomes.where(F.col("run_id") == int(run_id))).where(F.col("outcome") == ingest.OK)
+    filled = missing.join(loaded().withColumn("filled", F.lit(True)), key, "left").groupBy("city").agg(
+        F.count(F.lit(1)).alias("missing_days"), F.count("filled").alias("filled_days")
+    )
+    came = good.select("city").distinct().withColumn("came", F.lit(True))
+    return filled.join(came, "city", "left").select(
+        "city",
+        "missing_days",
+        "filled_days",
+        (F.col("missing_days") - F.col("filled_days")).alias("open_days"),
+        F.coalesce("came", F.lit(False)).alias("fetched"),
+    )
+
+
 def record_runs(wh: Warehouse, outcomes: DataFrame, pipeline_name: str = PIPELINE_NAME) -> DataFrame:
     """Append one audit row per fetch run of `outcomes` to the run log.
 

@@ -88,12 +88,25 @@ RUN_LOG = T.StructType(
     ]
 )
 
+SERVICE_REPLIES = T.StructType(
+    [
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("start_date", T.DateType()),
+        T.StructField("end_date", T.DateType()),
+        T.StructField("ended_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 TABLES = {
     "pull_history": HISTORY,
     "locations": LOCATIONS,
     "weather_codes": WEATHER_CODES,
     "fetch_outcomes": FETCH_OUTCOMES,
     "run_log": RUN_LOG,
+    "service_replies": SERVICE_REPLIES,
 }
 
 _DEC = T.DecimalType(10, 2)

@@ -37,6 +37,7 @@ HISTORY_POINTER = ("raw", "_pull_history_location")
 CURRENT = ("marts", "current_rows")
 CURRENT_STATE = ("marts", "_current_rows_state")
 COMPLETE, BEHIND = "complete", "behind"
+OUTCOMES = ("raw", "fetch_outcomes")
 QUARANTINE = ("raw", "quarantine")
 LOCATIONS = ("raw", "locations")
 CODES = ("seeds", "weather_codes")
@@ -229,7 +230,11 @@ class Warehouse:
         """Append the outcome rows whose document cannot be loaded, with their reason and payload."""
         bad = ingest.quarantine(outcomes)
         bad.write.mode("append").parquet(self.path(*QUARANTINE))
-        return self.spark.read.schema(bad.schema).parquet(self.path(*QUARANTINE))
+        return self.quarantined()
+
+    def quarantined(self) -> DataFrame:
+        """Everything quarantined so far, by any session."""
+        return self._read(QUARANTINE, _with_field(schemas.FETCH_OUTCOMES, "outcome", T.StringType()))
 
     # Dimensions
 

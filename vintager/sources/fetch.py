@@ -25,7 +25,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintager import schemas
@@ -131,5 +131,34 @@ def land_outcomes(outcomes: DataFrame, path: str) -> DataFrame:
     return outcomes.sparkSession.read.schema(schemas.FETCH_OUTCOMES).parquet(path)
 
 
-def landed_run(spark: SparkSession, path: str, run_id: int) -> DataFrame:
-    return spark.read.schema(schemas.FETCH_OUTCOMES).parquet(path).where(F.col("run_id") == int(run_id))
+def recorded_outcomes(requests: DataFrame, run_id: int, replies: DataFrame, attempts: int = ATTEMPTS) -> DataFrame:
+    """The outcomes of `requests` when recorded `replies` stand for the service.
+
+    The replies to a request are those for its coordinates and range, in the
+    order they ended, exact repeats counted once. They are taken until one has
+    a status below 400, `attempts` at most.
+    """
+    request = ["lat", "lon", "start_date", "end_date"]
+    in_order = Window.partitionBy(*request).orderBy("ended_at", "http_status", "body")
+    tried = replies.distinct().withColumn("attempts", F.row_number().over(in_order)).where(F.col("attempts") <= attempts)
+    good = F.col("http_status") < 400
+    first_good_or_last = F.when(good, F.col("attempts")).otherwise(2 * attempts - F.col("attempts"))
+    taken = tried.groupBy(*request).agg(
+        F.min_by(F.struct("attempts", "http_status", "ended_at", "body"), first_good_or_last).alias("reply")
+    )
+    status = F.col("reply.http_status")
+    error = F.when(status.isNull(), F.lit("No reply")).when(status >= 400, F.concat(status.cast("string"), F.lit(" Server Error")))
+    return requests.join(taken, request, "left").select(
+        F.lit(int(run_id)).cast("long").alias("run_id"),
+        "run_mode",
+        F.col("start_date").cast("string").alias("requested_start"),
+        F.col("end_date").cast("string").alias("requested_end"),
+        "city",
+        "lat",
+        "lon",
+        F.coalesce("reply.attempts", F.lit(0)).alias("attempts"),
+        status.alias("http_status"),
+        error.alias("error"),
+        F.col("reply.ended_at").alias("fetched_at"),
+        F.when(status < 400, F.col("reply.body")).alias("payload"),
+    )

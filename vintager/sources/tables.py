@@ -41,3 +41,7 @@ def fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_log")
+
+
+def service_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "service_replies")
