@@ -7,6 +7,8 @@ shuffle, so repeated loads of a hot location cost no more than one copy.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
 
 
 def revision_pairs(history: DataFrame) -> DataFrame:
-    """(lead_days, x, y): each earlier version's maximum and the final version's, both non-NULL.
+    """(lead_days, x, y, city, forecast_date): each earlier version's maximum and the final version's, both non-NULL.
 
     The final version of each key is an aggregate (newest stamp and its
     value), joined back to the key's versions; a key pulled very often is a
@@ -132,6 +134,7 @@ def revision_pairs(history: DataFrame) -> DataFrame:
         F.datediff("forecast_date", clock.utc_date("date_updated")).alias("lead_days"),
         F.col("temperature_2m_max").cast("double").alias("x"),
         "y",
+        *key,
     )
     return pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
@@ -158,6 +161,39 @@ def lead_bias_fit(history: DataFrame) -> DataFrame:
     return fit.where(F.col("__lo") < F.col("__hi")).select("lead_days", "n", "slope", "intercept")
 
 
+def forecast_ranges(history: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """A likely range for the maximum temperature of every forecast day from `as_of` (an instant) on.
+
+    The range spans the middle of what past forecasts of the same city and
+    lead time were off by: from the smallest miss that a tenth of them don't
+    exceed to the one that nine tenths don't. Equal misses are counted before
+    they are put in order, so an often pulled city stays small.
+    """
+    known = history.where(F.col("date_updated") <= F.lit(as_of).cast("timestamp"))
+    today = F.lit(as_of.astimezone(dt.timezone.utc).date())
+    group = ["city", "lead_days"]
+    misses = revision_pairs(known).where(F.col("forecast_date") < today)
+    misses = misses.groupBy(*group, (F.col("y") - F.col("x")).alias("miss")).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    ranked = misses.withColumns({"upto": F.sum("n").over(whole.orderBy("miss")), "all": F.sum("n").over(whole)})
+    least = lambda tenths: F.min(F.when(F.col("upto") * 10 >= F.col("all") * tenths, F.col("miss")))
+    past = ranked.groupBy(*group).agg(F.max("all").alias("past_misses"), least(1).alias("low"), least(9).alias("high"))
+    newest = versions(known).where(F.col("forecast_date") >= today).groupBy("city", "forecast_date").agg(
+        F.max("date_updated").alias("date_updated"),
+        F.max_by(F.col("temperature_2m_max").cast("double"), "date_updated").alias("temperature_2m_max"),
+    )
+    lead = F.datediff("forecast_date", clock.utc_date("date_updated"))
+    return newest.withColumn("lead_days", lead).join(past, group, "left").select(
+        "city",
+        "forecast_date",
+        "lead_days",
+        "temperature_2m_max",
+        F.coalesce("past_misses", F.lit(0)).alias("past_misses"),
+        (F.col("temperature_2m_max") + F.col("low")).alias("low"),
+        (F.col("temperature_2m_max") + F.col("high")).alias("high"),
+    )
+
+
 def load_volume(history: DataFrame) -> DataFrame:
     """Per UTC pull day: rows, batches (distinct stamps), distinct cities and exact repeated rows."""
     per_row = distinct_rows(history).withColumn("pull_day", pull_day())
@@ -310,8 +346,8 @@ FROM ({VERSIONS_SQL}) WINDOW w AS (PARTITION BY city, forecast_date ORDER BY dat
 """
 
 REVISION_PAIRS_SQL = f"""
-SELECT lead_days, x, y FROM (
-  SELECT CAST(forecast_date - CAST(date_updated AT TIME ZONE 'UTC' AS DATE) AS INT) AS lead_days,
+SELECT lead_days, x, y, city, forecast_date FROM (
+  SELECT city, forecast_date, CAST(forecast_date - CAST(date_updated AT TIME ZONE 'UTC' AS DATE) AS INT) AS lead_days,
     CAST(temperature_2m_max AS DOUBLE) AS x,
     first_value(CAST(temperature_2m_max AS DOUBLE)) OVER w AS y,
     row_number() OVER w AS rk
@@ -324,6 +360,22 @@ SELECT lead_days, count(*) AS versions, avg(x - y) AS mean_error, avg(abs(x - y)
 FROM ({REVISION_PAIRS_SQL}) GROUP BY lead_days
 """
 
+FORECAST_RANGES_SQL = f"""
+WITH m AS (
+  SELECT city, lead_days, y - x AS miss, count(*) OVER (PARTITION BY city, lead_days) AS n,
+    row_number() OVER (PARTITION BY city, lead_days ORDER BY y - x) AS i
+  FROM ({REVISION_PAIRS_SQL}) WHERE forecast_date < {{as_of}}),
+p AS (SELECT city, lead_days, count(*) AS past_misses, min(miss) FILTER (10 * i >= n) AS low,
+        min(miss) FILTER (10 * i >= 9 * n) AS high FROM m GROUP BY ALL),
+v AS (SELECT city, forecast_date, CAST(temperature_2m_max AS DOUBLE) AS t,
+        CAST(forecast_date - CAST(date_updated AT TIME ZONE 'UTC' AS DATE) AS INT) AS lead_days
+      FROM ({VERSIONS_SQL}) WHERE forecast_date >= {{as_of}}
+      QUALIFY row_number() OVER (PARTITION BY city, forecast_date ORDER BY date_updated DESC) = 1)
+SELECT v.city, v.forecast_date, v.lead_days, t AS temperature_2m_max, coalesce(past_misses, 0) AS past_misses,
+  t + low AS low, t + high AS high
+FROM v LEFT JOIN p ON v.city = p.city AND v.lead_days = p.lead_days
+"""
+
 LEAD_BIAS_FIT_SQL = f"""
 SELECT lead_days, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
 FROM ({REVISION_PAIRS_SQL}) GROUP BY lead_days HAVING count(DISTINCT x) >= 2

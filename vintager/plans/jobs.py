@@ -218,6 +218,11 @@ def lead_bias_fit(spark: SparkSession, root: str) -> DataFrame:
     return hist.lead_bias_fit(_history(spark, root))
 
 
+def forecast_ranges(spark: SparkSession, root: str) -> DataFrame:
+    h = _history(spark, root)
+    return hist.forecast_ranges(h, params.newest_pull(h))
+
+
 def load_volume(spark: SparkSession, root: str) -> DataFrame:
     return hist.load_volume(_history(spark, root))
 

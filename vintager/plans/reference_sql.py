@@ -141,6 +141,7 @@ REFERENCE_SQL: dict[str, str] = {
     "version_counts": hist.VERSION_COUNTS_SQL,
     "forecast_revisions": hist.FORECAST_REVISIONS_SQL,
     "revision_error_by_lead": hist.REVISION_ERROR_BY_LEAD_SQL,
+    "forecast_ranges": hist.FORECAST_RANGES_SQL.format(as_of=AS_OF_DAY),
     "lead_bias_fit": hist.LEAD_BIAS_FIT_SQL,
     "load_volume": hist.LOAD_VOLUME_SQL,
     "duplicate_loads": hist.DUPLICATE_LOADS_SQL,
