@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from vintager.llm import line_dedup, near_dedup, packing, pii, queries, toxicity
 from vintager.llm.common import stored
 
+ALIKE_PERCENT = 80  # of their five-word shingles that near duplicates share at least
+
 
 def counted(docs: DataFrame) -> DataFrame:
     """The documents with n_chars brought up to date."""
@@ -32,7 +34,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    gone = near_dedup.near_duplicates(docs, percent=ALIKE_PERCENT).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,7 +20,7 @@ def shingle_set(text: str | None) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_groups(texts: dict) -> dict:
+def brute_groups(texts: dict, percent: int = 85) -> dict:
     sets = {i: shingle_set(t) for i, t in texts.items()}
     root = {i: i for i in sets}
 
@@ -36,7 +36,7 @@ def brute_groups(texts: dict) -> dict:
     for i, s in sets.items():
         for j in {j for x in s for j in holders[x] if j < i}:
             both = len(s & sets[j])
-            if 100 * both >= 85 * (len(s) + len(sets[j]) - both):
+            if 100 * both >= percent * (len(s) + len(sets[j]) - both):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     return {i: (len(s), find(i)) for i, s in sets.items()}
@@ -60,12 +60,12 @@ def test_near_duplicates_match_brute_force(spark, sf001):
     assert len({g for _, g in want.values()}) < len(want)
 
 
-@pytest.mark.parametrize("block_shingles", [2_000_000, 20_000])
-def test_large_group_of_near_copies_loses_no_link(spark, block_shingles):
+@pytest.mark.parametrize("percent, block_shingles", [(85, 2_000_000), (85, 20_000), (80, 2_000_000)])
+def test_large_group_of_near_copies_loses_no_link(spark, percent, block_shingles):
     rng = random.Random(3)
     texts = dict(enumerate(near_copies(rng, prose(rng, 150, 10**6), 300, 12) + [prose(rng, 80) for _ in range(40)]))
-    rows = near_dedup.near_duplicates(frame(spark, list(texts.items())), block_shingles=block_shingles).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_groups(texts)
+    rows = near_dedup.near_duplicates(frame(spark, list(texts.items())), percent=percent, block_shingles=block_shingles).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute_groups(texts, percent)
 
 
 def test_near_duplicates_of_odd_rows(spark):

@@ -27,8 +27,8 @@ from vintager.llm.common import components, map_rows, stored
 from vintager.llm.exact_dedup import bloom_filter, filter_size, may_hold
 
 WORDS = 5
-PERCENT = 85  # least similarity of linked documents
-BANDS, ROWS = 20, 5  # a pair at 85 percent misses all bands less than once in 100,000 times
+PERCENT = 85  # least similarity of linked documents, unless a caller asks for another from 80 on
+BANDS, ROWS = 30, 5  # a pair at 80 percent misses all bands less than once in 100,000 times
 BINS = BITS = 1024
 FAMILY = 0.4  # least estimated similarity to the bucket's smallest member
 BLOCK_SHINGLES = 2_000_000  # shingles that one block of a family holds, about
@@ -130,8 +130,8 @@ def _sets(batches):
         yield batch | {"found": [x.tobytes() for x in found], "sketch": [odd_sketch(x) for x in found]}
 
 
-def links(keys: list, sets: list[np.ndarray], sketches: np.ndarray, side: np.ndarray | None) -> list[tuple]:
-    """Links that connect whatever the similar pairs connect, as (key, key); `side` limits pairs to two blocks."""
+def links(keys: list, sets: list[np.ndarray], sketches: np.ndarray, side: np.ndarray | None, percent: int) -> list[tuple]:
+    """Links that connect whatever pairs at least `percent` alike connect, as (key, key); `side` limits pairs to two blocks."""
     root = np.arange(len(keys))
 
     def find(i: int) -> int:
@@ -142,11 +142,11 @@ def links(keys: list, sets: list[np.ndarray], sketches: np.ndarray, side: np.nda
     sizes, found = np.array([len(x) for x in sets], dtype=float), []
     order = np.argsort(sizes, kind="stable")  # similar sets have similar sizes
     sizes, ranked = sizes[order], sketches[order]
-    ends = np.searchsorted(sizes, sizes * 100 / PERCENT + 1e-6, side="right")
+    ends = np.searchsorted(sizes, sizes * 100 / percent + 1e-6, side="right")
     for start in range(0, len(order), 64):
         rows, stop = slice(start, start + 64), int(ends[start : start + 64].max())
         differing = np.bitwise_count(ranked[rows, None] ^ ranked[None, start:stop]).sum(axis=2)
-        near = differing <= most_differing(sizes[rows, None], sizes[None, start:stop], PERCENT / 100)
+        near = differing <= most_differing(sizes[rows, None], sizes[None, start:stop], percent / 100)
         i, j = np.nonzero(near & (np.arange(stop - start) > np.arange(len(near))[:, None]))
         first = np.argsort(differing[i, j], kind="stable")
         for x, y in zip(order[i[first] + start].tolist(), order[j[first] + start].tolist()):
@@ -155,20 +155,20 @@ def links(keys: list, sets: list[np.ndarray], sketches: np.ndarray, side: np.nda
             a, b = sets[x], sets[y]
             at = np.searchsorted(a, b)
             shared = int((a[np.minimum(at, len(a) - 1)] == b).sum())
-            if 100 * shared >= PERCENT * (len(a) + len(b) - shared):
+            if 100 * shared >= percent * (len(a) + len(b) - shared):
                 root[find(x)] = find(y)
                 found.append((keys[x], keys[y]))
     return found
 
 
-def _compare(batches):
+def _compare(percent, batches):
     """Compare the members of each family's pair of blocks; rows come sorted by family and blocks."""
     at, held = None, []
 
     def finish():
         keys, found, sketches, blocks = zip(*held)
         side = None if at[1] == at[2] else np.array(blocks)
-        out = links(list(keys), [np.frombuffer(x, np.uint64) for x in found], _bits(sketches), side)
+        out = links(list(keys), [np.frombuffer(x, np.uint64) for x in found], _bits(sketches), side, percent)
         return {"a": [a for a, _ in out], "b": [b for _, b in out]}
 
     for batch in batches:
@@ -182,12 +182,14 @@ def _compare(batches):
         yield finish()
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """One row per document: its number of shingles, the group it belongs to, and whether it stays.
 
     Returns `id_col`, n_shingles, component_id, kept. Documents are linked when
-    their shingle sets are at least `PERCENT` percent alike; component_id is the
-    smallest id that links lead to. Null, empty and blank texts have no shingles
+    their shingle sets are at least `percent` percent alike, 80 or more; component_id
+    is the smallest id that links lead to. Null, empty and blank texts have no shingles
     and are linked with nothing. Rows that repeat an id and its text share one
     result; rows without an id join the group of an equal set.
     """
@@ -229,7 +231,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     texts = texts.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
     keys = ("family", "low", "high")
-    linked = components(map_rows(texts.repartition(*keys).sortWithinPartitions(*keys), "a binary, b binary", _compare))
+    linked = components(map_rows(texts.repartition(*keys).sortWithinPartitions(*keys), "a binary, b binary", functools.partial(_compare, percent)))
 
     groups = sets.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     groups = stored(groups, "groups")
