@@ -14,7 +14,6 @@ from vintager.session import fresh_folder, ship_package
 
 
 PYTHON_BYTES = 4_000_000  # of rows that are Python values at a time
-HOT_SHARE = 0.01  # of all edges, from which a node's edges are not shuffled: at most 200 nodes
 
 
 def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
@@ -52,17 +51,6 @@ def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[d
     return df.mapInArrow(run, schema)
 
 
-def _with_least(edges: DataFrame, least: DataFrame, many: float) -> DataFrame:
-    """Join edges (a, b) to `least` (a, m, n) on their node a, where n counts the node's edges.
-
-    Few nodes can have `many` edges. They are broadcast, so their edges stay
-    where they are instead of meeting in one task.
-    """
-    hot = F.broadcast(least.where(F.col("n") >= many).select("a", "m"))
-    others = least.where(F.col("n") < many).select("a", "m")
-    return edges.join(hot, "a").union(edges.join(hot, "a", "left_anti").join(others, "a"))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph: (node, root), root being the smallest reachable node.
 
@@ -71,8 +59,8 @@ def components(edges: DataFrame) -> DataFrame:
     of them, first the larger neighbours and then the smaller ones, until only
     stars are left. This takes a number of rounds that grows with the
     logarithm of the longest chain. A round moves edges, never whole
-    neighbourhoods, and the edges of a node that a third of them touch stay spread
-    over all tasks.
+    neighbourhoods. The smallest neighbours are joined as a stored table, so that
+    Spark can split the edges of a node that a third of them touch.
     """
     stars = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "edges"
@@ -84,10 +72,11 @@ def components(edges: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
-        before, many = after, after[0] * HOT_SHARE
+        before = after
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.count("*").alias("n"))
-        larger = _with_least(both.where("b > a"), least, many).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-        smaller = _with_least(larger, least, many).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m")), "least")
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = stored(larger.distinct(), "larger")
+        least = stored(larger.groupBy("a").agg(F.min("b").alias("m")), "least")
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = stored(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
