@@ -65,6 +65,12 @@ def _row(stamp, time, city, mean=10.0, code=1):
     return (stamp, time, city, code, 1.0, 20.0, 5.0, mean, f"{day}T14:00", f"{day}T23:00", 40000.0, 10.0, 0.0)
 
 
+def test_forecast_day_must_be_a_whole_iso_date(spark):
+    texts = ["2026-08-31", "2026", "2026-08", "20260101", "2026-02-30", "2026-08-31x", "", None]
+    days = staging.with_forecast_date(spark.createDataFrame([(t,) for t in texts], "time string"))
+    assert [r["forecast_date"] for r in days.collect()] == [dt.date(2026, 8, 31)] + [None] * 7
+
+
 def test_newest_row_is_kept_whole(spark):
     t0 = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
     t1 = t0 + dt.timedelta(days=1)

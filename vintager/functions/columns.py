@@ -12,8 +12,11 @@ def col_of(c) -> Column:
 
 
 def iso_date(c) -> Column:
-    """Read a `yyyy-MM-dd` text as a DATE; NULL when it is NULL or not a real date."""
-    return F.try_to_date(col_of(c), F.lit("yyyy-MM-dd"))
+    """Read a `yyyy-MM-dd` text as a DATE; NULL when it is NULL, written otherwise or not a real date.
+
+    A cast alone would also read a bare year as its first of January.
+    """
+    return F.when(col_of(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), col_of(c).try_cast("date"))
 
 
 # The whitespace trimmed from location names: space, tab, newline, vertical tab,

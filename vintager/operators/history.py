@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vintager import schemas
 from vintager.functions import clock
+from vintager.functions.columns import iso_date
 
 # Relative standard deviation asked of the distinct-count sketches; results stay
 # well inside a 5% error at this setting.
@@ -24,7 +25,7 @@ QUANTILE_ACCURACY = 1_000
 
 
 def forecast_date() -> Column:
-    return F.col("time").try_cast("date")
+    return iso_date("time")
 
 
 def lead_days() -> Column:

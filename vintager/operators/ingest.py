@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintager import schemas
-from vintager.functions.columns import trimmed
+from vintager.functions.columns import iso_date, trimmed
 
 OK = "ok"
 FAILED = "failed"
@@ -179,9 +179,7 @@ def failed_locations(outcomes: DataFrame) -> DataFrame:
 
 def requested_day(text) -> Column:
     """A requested range end typed as text: midnight of the day, NULL unless a real yyyy-MM-dd date."""
-    t = trimmed(text)
-    day = F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
-    return day.cast("timestamp_ntz")
+    return iso_date(trimmed(text)).cast("timestamp_ntz")
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintager.functions import clock
-from vintager.functions.columns import normalized_name
+from vintager.functions.columns import iso_date, normalized_name
 from vintager.operators.versions import pulled_until
 
 GAP_DAYS = 7
@@ -234,7 +234,7 @@ def freshness_check(history: DataFrame, as_of) -> DataFrame:
     seen = pulled_until(history, as_of).where(F.col("city").isNotNull())
     per_city = seen.groupBy("city").agg(
         F.max("date_updated").alias("last_pull"),
-        F.max(F.col("time").try_cast("date")).alias("last_forecast_date"),
+        F.max(iso_date("time")).alias("last_forecast_date"),
     )
     return per_city.select(
         "city",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintager.functions import clock, measures
+from vintager.functions.columns import iso_date
 from vintager.operators.versions import NEWEST_FIRST_SQL, newest_per_key
 
 STAGING_KEY = ("city", "forecast_date")
@@ -18,7 +19,7 @@ STAGING_KEY = ("city", "forecast_date")
 
 def with_forecast_date(history: DataFrame) -> DataFrame:
     """Add `forecast_date`, the forecast day text read as an ISO date (NULL if not one)."""
-    return history.withColumn("forecast_date", F.col("time").try_cast("date"))
+    return history.withColumn("forecast_date", iso_date("time"))
 
 
 def zone_columns(zone: str = clock.DEFAULT_ZONE) -> dict[str, Column]:

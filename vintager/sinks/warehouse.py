@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from vintager import schemas
 from vintager.functions import clock
+from vintager.functions.columns import iso_date
 from vintager.operators import mart as mart_ops
 from vintager.operators import ingest, staging, versions
 from vintager.session import fresh_folder, path_exists, read_text, write_text
@@ -62,7 +63,7 @@ def _balanced(df: DataFrame, partition_column: str) -> DataFrame:
 
 def _forecast_month() -> Column:
     """`yyyy-MM` of the forecast day text, the partition of the current-row table."""
-    return F.date_format(F.col("time").try_cast("date"), "yyyy-MM")
+    return F.date_format(iso_date("time"), "yyyy-MM")
 
 
 def _in_months(month: Column, months: list) -> Column:
