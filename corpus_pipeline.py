@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of lines that occurred before, and documents of which nothing is left."""
+    """Remove passages that occurred before, and documents of which nothing is left."""
     return counted(line_dedup.drop_repeated_lines(docs))
 
 

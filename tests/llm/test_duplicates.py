@@ -97,17 +97,35 @@ def test_components_of_chains_and_stars(spark):
 
 
 def brute_lines(texts: dict) -> dict:
-    """What is left of each text, window by window."""
-    seen, gone, lines = {}, defaultdict(set), {}
+    """What is left of each text, window by window and character by character."""
+    blank, seen, left = " \t\r\x0b\x0c", {}, {}
     for i in sorted(texts):
-        lines[i] = (texts[i] or "").split("\n")
-        full = [n for n, line in enumerate(lines[i]) if line.strip(" \t\r\x0b\x0c")]
-        for a, _, c in zip(full, full[1:], full[2:]):
-            window = tuple(lines[i][n].strip(" \t\r\x0b\x0c") for n in range(a, c + 1) if n in full)
-            if seen.setdefault(window, (i, a)) != (i, a):
-                gone[i].update(range(a, c + 1))
-    kept = {i: "\n".join(x for n, x in enumerate(lines[i]) if n not in gone[i]) if gone[i] else texts[i] for i in texts}
-    return {i: t for i, t in kept.items() if not gone[i] or t.strip()}
+        text, gone = texts[i] or "", set()
+        lines = [m.span() for m in re.finditer(r"[^\n]+", text) if m[0].strip(blank)]
+        sentences = [(a + m.start(), a + m.end()) for a, b in lines for m in re.finditer(r".+?(?:[.!?][ \t\r\x0b\x0c]+|$)", text[a:b], re.S)]
+        runs = [("lines", lines[n : n + 3]) for n in range(len(lines) - 2)]
+        size = [len(text[a:b].strip(blank).encode()) + 1 for a, b in sentences]
+        for n in range(len(sentences)):
+            for step in (1, -1):  # the shortest run of 100 bytes from here, and up to here
+                m, total = n, size[n] - 1
+                while total < 100 and 0 <= m + step < len(sentences):
+                    m += step
+                    total += size[m]
+                if total >= 100:
+                    runs.append(("sentences", sentences[min(n, m) : max(n, m) + 1]))
+        for kind, run in sorted(runs, key=lambda x: x[1][0]):
+            window = (kind, *(text[a:b].strip(blank) for a, b in run))
+            if seen.setdefault(window, (i, run[0][0])) != (i, run[0][0]):
+                gone.update(range(run[0][0], run[-1][1]))
+        rest, at = [], 0
+        for line in text.split("\n"):
+            stays = "".join(c for n, c in enumerate(line, at) if n not in gone)
+            if stays or not line and at not in gone:
+                rest.append(stays.rstrip(blank) if at + len(line) - 1 in gone else stays)
+            at += len(line) + 1
+        if not gone or "".join(rest).strip():
+            left[i] = "\n".join(rest) if gone else texts[i]
+    return left
 
 
 def test_repeated_lines_match_brute_force(spark, sf001):
@@ -133,6 +151,24 @@ def test_repeated_lines_of_small_rows(spark):
     assert got[1] == texts[1] and got[2] == "new" and got[3] == "a\nb" and 4 not in got and got[5] == "same\n"
 
 
+def test_long_passages_within_lines_go_and_short_sentences_stay(spark):
+    # Made-up texts.
+    passage = "The ferry leaves the old harbour at nine. It calls at both islands. Tickets are sold on board until the last stop."
+    wrapped = passage.replace("islands. ", "islands.\n")
+    texts = {
+        1: f"Morning. {passage} Good luck.", 2: f"Hello there. {passage}\nMore news.", 3: f"{passage} Bring a coat.", 4: passage,
+        5: f"Before. {wrapped} After.", 6: "Thank you. See you soon. Good luck.", 7: "Thank you. See you soon. Good luck. Bye.",
+        8: "渡" * 20 + "。" + "船" * 20 + "。終", 9: "始。" + "渡" * 20 + "。" + "船" * 20 + "。",
+    }
+    docs = frame(spark, list(texts.items()))
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {
+        1: texts[1], 2: "Hello there.\nMore news.", 3: "Bring a coat.", 5: "Before.\nAfter.", 6: texts[6], 7: texts[7], 8: texts[8], 9: "始。",
+    }
+    found = {r["id"]: [tuple(p) for p in r["passages"]] for r in line_dedup.repeated_lines(docs).collect()}
+    assert found[2] == [(0, 0, 13, 13 + len(passage))] and found[5] == [(0, 1, 8, 9 + len(passage))]
+
+
 def test_first_occurrence_of_every_line_survives(spark):
     rng = random.Random(9)
     texts = {i: "\n".join(rng.choice("abcd") for _ in range(rng.randint(1, 14))) for i in range(60)}

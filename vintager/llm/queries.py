@@ -69,7 +69,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Passages of lines that occurred before: doc_id, and the first and last line of each."""
+    """Passages that occurred before: doc_id, and the lines and characters that each covers."""
     found = line_dedup.repeated_lines(read(spark, sf_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "passages")
 
