@@ -128,6 +128,19 @@ def test_best_division_matches_the_library(spark, sf0001, vocabulary):
     assert same > 0.98 * len(words)  # the others are ties, such as one and two percent signs in either order
 
 
+def test_runs_of_spaces_match_the_library(vocabulary):
+    library, codec = unigram_library(vocabulary), unigram.Codec(vocabulary)
+    texts = [
+        "def area(r):\n        return r * r", "name      size\nanna        12", "   three in front", "two behind  ", " ", "  ", "a b",
+        *("x" + " " * n + "y" for n in range(1, 40)),
+    ]
+    for text, got in zip(texts, codec.encode(texts)):
+        want = library.encode(text)
+        assert len(got) == len(want) and codec.decode(got) == text
+        assert abs(vocabulary.scores[got].sum() - vocabulary.scores[want].sum()) < 0.01
+    assert codec.encode(texts)[0].tolist() == library.encode(texts[0])
+
+
 def test_encoding_goes_round(spark, vocabulary, sf001):
     texts = odd_texts() + [(20, "▁ literal ▁▁"), (21, " leading and trailing "), (22, "  "), (23, "\x00�")]
     docs = frame(spark, texts)

@@ -4,12 +4,14 @@ The pieces lie in a double-array trie. Every batch of texts is reduced to its
 distinct words, the trie is walked from all of their characters at once, and
 the Viterbi recurrence picks each word's best division. Characters that no
 piece covers become byte pieces. A space is written as a marker in front of the
-next word, so decoding gives back every character.
+next word, so decoding gives back every character. Several spaces in a row stay
+with the next word, since there are pieces for runs of them.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from vintager.llm.common import map_rows
 MARK = "▁"  # stands for a space
 LONG_WORD = 48  # characters; the recurrence of longer words runs word by word
 REMEMBERED_WORDS = 300_000
+WORD_BREAK = re.compile(r" (?<=[^ ] )")  # the first space of a run; none at the start, behind the text's own marker
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Vocabulary:
     pieces: list[bytes]  # what each piece decodes to
     byte_ids: np.ndarray
     codes: dict[str, int]
-    table: np.ndarray  # the code of each Unicode character; none for the marker
+    table: np.ndarray  # the code of each Unicode character: the marker's for a space, none for the marker itself
     base: np.ndarray
     check: np.ndarray
     piece: np.ndarray
@@ -107,13 +110,13 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         if model.is_byte(i):
             byte_ids[int(texts[i][3:5], 16)] = i
             pieces[i] = bytes([int(texts[i][3:5], 16)])
-    # Words are cut in front of markers, so pieces with one further on never apply.
-    words = {texts[i]: i for i in plain if MARK not in texts[i][1:]}
+    # Words are cut in front of runs of markers, so pieces with one behind another character never apply.
+    words = {texts[i]: i for i in plain if MARK not in texts[i].lstrip(MARK)}
     codes, base, check, piece = build_trie(words)
     table = np.zeros(0x110000, np.int32)
     for character, code in codes.items():
         table[ord(character)] = code
-    table[ord(MARK)] = 0
+    table[ord(" ")], table[ord(MARK)] = codes.get(MARK, 0), 0
     return Vocabulary(scores, pieces, byte_ids, codes, table, base, check, piece, max(map(len, words)), scores[plain].min() - 10)
 
 
@@ -133,7 +136,10 @@ def _walk(v: Vocabulary, codes: np.ndarray, count: int) -> list[np.ndarray]:
 
 
 def segment(v: Vocabulary, words: list[str]) -> list[bytes]:
-    """The best division of each word behind its marker, as 32-bit ids. Markers within a word are plain characters."""
+    """The best division of each word behind its marker, as 32-bit ids.
+
+    Further spaces in front of a word are markers too. Marker characters in the text are plain characters.
+    """
     if not words:
         return []
     text = np.frombuffer(("\0" + "\0\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -201,7 +207,7 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids per text. Every text begins with a marker, as if a space stood before it; the empty text has none."""
-        parts = [text.split(" ") if text else [] for text in texts]
+        parts = [WORD_BREAK.split(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = list({w for words in parts for w in words} - self.known.keys())
