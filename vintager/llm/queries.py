@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import exact_dedup, line_dedup, near_dedup, order_minhash, packing, pii, sharding, toxicity, unigram, warc
+from vintager.llm import (
+    bpe,
+    collocations,
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    order_minhash,
+    packing,
+    pii,
+    resampling,
+    sharding,
+    toxicity,
+    unigram,
+    warc,
+)
 
 SHARDS = 24
 TOXIC_SCORE = 0.3  # documents from this score on count as toxic
@@ -82,3 +96,25 @@ def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def order_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited text's and the next document's."""
     return order_minhash.fingerprints(read(spark, sf_dir, "documents"))
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of the text that they decode to."""
+    vocabulary = bpe.read_vocabulary()
+    encoded = bpe.encode(read(spark, sf_dir, "documents"), vocabulary).withColumns(
+        {
+            "n_tokens": F.size("input_ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), ","), 256),
+        }
+    )
+    return bpe.decode(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank in a draw of five percent."""
+    return resampling.resample(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 best phrases of each language."""
+    return collocations.collocations(read(spark, sf_dir, "documents"))
