@@ -58,6 +58,7 @@ def _frequent(batches):
 def frequent_checksums(texts: DataFrame) -> tuple[dict[bytes, int], dict[tuple[bytes, bytes], int]]:
     """Checksums of the most frequent words, and of the most frequent pairs, of the column `text`."""
     counts = map_rows(texts, "pair boolean, run binary, times long", _frequent).groupBy("pair", "run").agg(F.sum("times").alias("times"))
+    counts = stored(counts, "frequent")
     top = [[bytes(row["run"]) for row in counts.where(F.col("pair") == pair).orderBy(F.desc("times"), "run").limit(HEAD).collect()] for pair in (False, True)]
     return {run: crc32(run) for run in top[0]}, {tuple(run.split()): crc32(run) for run in top[1]}
 
@@ -72,18 +73,29 @@ def checksums(found: list[bytes], head: tuple[dict, dict]) -> np.ndarray:
     return np.array([*one, *two, *three], np.int64)
 
 
-def _totals(head, batches):
+def _hash(head, batches):
+    for batch in batches:
+        found = [words(text) for text in batch["text"]]
+        buckets = [(checksums(x, head.value) % BUCKETS).astype(np.uint16).tobytes() for x in found]
+        yield {"id": batch["id"], "n_words": [len(x) for x in found], "buckets": buckets}
+
+
+def hashed(rows: DataFrame, head) -> DataFrame:
+    """The number of words of each text, and the buckets of its features, two bytes each."""
+    return map_rows(rows, f"id {rows.schema['id'].dataType.simpleString()}, n_words long, buckets binary", functools.partial(_hash, head))
+
+
+def _totals(batches):
     """Features per bucket, summed within the task."""
     counts = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for text in batch["text"]:
-            counts += np.bincount(checksums(words(text), head.value) % BUCKETS, minlength=BUCKETS)
+        counts += np.bincount(np.frombuffer(b"".join(batch["buckets"]), np.uint16), minlength=BUCKETS)
     yield {"bucket": np.arange(BUCKETS), "times": counts}
 
 
-def bucket_totals(texts: DataFrame, head) -> np.ndarray:
-    """How many features of the column `text` each bucket holds."""
-    totals = map_rows(texts, "bucket int, times long", functools.partial(_totals, head)).groupBy("bucket").agg(F.sum("times").alias("times"))
+def bucket_totals(features: DataFrame) -> np.ndarray:
+    """How many features each bucket holds."""
+    totals = map_rows(features.select("buckets"), "bucket int, times long", _totals).groupBy("bucket").agg(F.sum("times").alias("times"))
     out = np.zeros(BUCKETS, np.int64)
     for row in totals.collect():  # one row per bucket
         out[row["bucket"]] = row["times"]
@@ -96,17 +108,10 @@ def bucket_gains(target: np.ndarray, source: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log((t + 1.0) * more_source / ((s + 1.0) * more_target))) for t, s in zip(target.tolist(), source.tolist())])
 
 
-def _weigh(shared, batches):
-    head, gains = shared.value
+def _weigh(gains, batches):
     for batch in batches:
-        found = [words(text) for text in batch["text"]]
-        features = [checksums(x, head) for x in found]
-        yield {
-            "id": batch["id"],
-            "n_words": [len(x) for x in found],
-            "n_features": [len(x) for x in features],
-            "weight": [int(gains[x % BUCKETS].sum()) for x in features],
-        }
+        buckets = [np.frombuffer(x, np.uint16) for x in batch.pop("buckets")]
+        yield batch | {"n_features": [len(x) for x in buckets], "weight": [int(gains.value[x].sum()) for x in buckets]}
 
 
 def ranked(rows: DataFrame, *order) -> DataFrame:
@@ -134,11 +139,12 @@ def resample(
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    head = frequent_checksums(rows.select("text"))
-    shared = spark.sparkContext.broadcast(head)
-    gains = bucket_gains(bucket_totals(target.select(F.col(target_col).alias("text")), shared), bucket_totals(rows.select("text"), shared))
+    head = spark.sparkContext.broadcast(frequent_checksums(rows.select("text")))
+    wanted = hashed(target.select(F.lit(0).alias("id"), F.col(target_col).alias("text")), head)
+    features = stored(hashed(rows, head), "features")
+    gains = spark.sparkContext.broadcast(bucket_gains(bucket_totals(wanted), bucket_totals(features)))
     layout = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_features long, weight long"
-    weighed = map_rows(rows, layout, functools.partial(_weigh, spark.sparkContext.broadcast((head, gains))))
+    weighed = map_rows(features, layout, functools.partial(_weigh, gains))
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     chance = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / float(2**32)
     weighed = stored(weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance)))), "weights")
