@@ -29,7 +29,7 @@ MOST_WORDS = 4
 LEAST_TIMES = 30
 PER_LANGUAGE = 2000
 COVERED_PERCENT = 80  # of a phrase's occurrences that lie in one longer phrase, from which on the longer one stands for it
-CHUNK_BYTES = 8_000_000  # of text that a task counts at a time
+CHUNK_BYTES = 6_000_000  # of text that a task counts at a time
 MOST_FILTER_BITS = 1 << 27
 
 # Letters A to Z become small, ends of a piece become a byte that UTF-8 doesn't use, tabs become spaces.
@@ -55,14 +55,16 @@ def _prepare(batches):
 def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[0] = 1
-    return np.cumprod(out)
+    return np.cumprod(out, out=out)
 
 
-def fingerprints(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def fingerprints(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 12) -> np.ndarray:
     """A 64-bit fingerprint of each stretch of the bytes `raw`, the same wherever it stands."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * powers(BASE, len(raw)), out=sums[1:])
-    return (sums[ends] - sums[starts]) * powers(BACK, len(raw))[starts]
+    sums = powers(BASE, len(raw) + 1)
+    sums[1:] = np.cumsum(np.multiply(sums[:-1], raw, out=sums[:-1]), out=sums[:-1])
+    sums[0] = 0
+    back = powers(BACK, step)[starts % step] * powers(pow(BACK, step, 2**64), len(raw) // step + 1)[starts // step]
+    return (sums[ends] - sums[starts]) * back
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
