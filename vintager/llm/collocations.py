@@ -29,7 +29,7 @@ MOST_WORDS = 4
 LEAST_TIMES = 30
 PER_LANGUAGE = 2000
 COVERED_PERCENT = 80  # of a phrase's occurrences that lie in one longer phrase, from which on the longer one stands for it
-CHUNK_BYTES = 6_000_000  # of text that a task counts at a time
+CHUNK_BYTES = 3_000_000  # of text that a task counts at a time
 MOST_FILTER_BITS = 1 << 27
 
 # Letters A to Z become small, ends of a piece become a byte that UTF-8 doesn't use, tabs become spaces.
@@ -58,12 +58,17 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, out=out)
 
 
-def fingerprints(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 12) -> np.ndarray:
-    """A 64-bit fingerprint of each stretch of the bytes `raw`, the same wherever it stands."""
+def prefix_sums(raw: np.ndarray) -> np.ndarray:
+    """The polynomial's value for every beginning of the bytes `raw`."""
     sums = powers(BASE, len(raw) + 1)
     sums[1:] = np.cumsum(np.multiply(sums[:-1], raw, out=sums[:-1]), out=sums[:-1])
     sums[0] = 0
-    back = powers(BACK, step)[starts % step] * powers(pow(BACK, step, 2**64), len(raw) // step + 1)[starts // step]
+    return sums
+
+
+def fingerprints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 12) -> np.ndarray:
+    """A 64-bit fingerprint of each stretch of a text, the same wherever it stands."""
+    back = powers(BACK, step)[starts % step] * powers(pow(BACK, step, 2**64), len(sums) // step + 1)[starts // step]
     return (sums[ends] - sums[starts]) * back
 
 
@@ -116,10 +121,11 @@ def _count(lengths, frequent, bits, batches):
         languages = {lang: xxhash.xxh3_64_intdigest(lang.encode()) for lang in set(chunk["lang"])}
         of_text = np.array([languages[lang] for lang in chunk["lang"]], np.uint64)
         salt = of_text[np.searchsorted(offsets, starts, side="right") - 1]
+        sums = prefix_sums(raw)
         inside = raw[starts] != END[0]  # whether a phrase of `words` words can begin here
 
         def prints(words: int, at: np.ndarray) -> np.ndarray:
-            found = mixed(fingerprints(raw, starts[at], ends[at + words - 1]) ^ salt[at])
+            found = mixed(fingerprints(sums, starts[at], ends[at + words - 1]) ^ salt[at])
             return found >> np.uint64(64 - bits)
 
         for words in range(1, max(lengths) + 1):
