@@ -44,7 +44,7 @@ def test_filter_lets_unique_texts_pass(spark):
     digests = rows.select("doc_id", exact_dedup.text_digest(rows.text).alias("digest")).selectExpr(
         "doc_id id", "1L n_chars", "digest", "xxhash64(digest) hash"
     )
-    maybe = {r["id"]: r["maybe"] for r in exact_dedup._flag(digests, 1 << 16).collect()}
+    maybe = {r["id"]: r["maybe"] for r in exact_dedup._flag(digests, exact_dedup.bloom_filter(digests, 1 << 16, "again")).collect()}
     assert all(maybe[i] for i in range(1000) if i < 100 or i >= 900)
     assert sum(maybe.values()) < 220
 
@@ -93,3 +93,14 @@ def test_rebalancing_moves_few_slots_and_keeps_versions(spark):
     assert (sharding.load_map(spark, folder, 1), sharding.load_map(spark, folder, 2)) == (first, grown)
     with pytest.raises(FileNotFoundError):
         sharding.load_map(spark, folder, 3)
+
+
+def test_rows_are_placed_by_the_stored_map(spark):
+    docs, folder = frame(spark, [(i, "x" * (i % 50)) for i in range(500)]), fresh_folder(spark, "slot-map")
+    place = lambda shards: {r["doc_id"]: (r["virtual_slot"], r["shard"]) for r in sharding.assign_shards(docs, shards, slots=64, maps=folder).collect()}
+    first = place(4)
+    stored = sharding.load_map(spark, folder, 1)
+    assert all(stored[slot] == shard for slot, shard in first.values())
+    assert place(4) == first and sharding.newest_version(spark, folder) == 1
+    assert {shard for _, shard in place(3).values()} == {0, 1, 2} and sharding.newest_version(spark, folder) == 2
+    assert all(shard == first[i][1] for i, (_, shard) in place(3).items() if first[i][1] < 3)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import frame, odd_texts, prose
 from vintager.llm import order_minhash, pii, queries, toxicity
+from vintager.llm.common import drawn
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
@@ -156,3 +160,22 @@ def test_fingerprints_of_odd_rows(spark):
     marks = {r["doc_id"]: r["fingerprint"] for r in rows}
     assert marks[9] == marks[2] == marks[3] and marks[5] == marks[6] and marks[None] == marks[8]
     assert order_minhash.fingerprints(frame(spark, odd_texts()).where("false")).count() == 0
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    hashes = spark.createDataFrame([(-(2**63) + n,) for n in (0, 10**13, 2 * 10**13, 2**63, 2**64 - 1)], "h long")
+    count = lambda share: hashes.where(drawn(F.col("h"), share)).count()
+    assert (count(8_000 / 10**10), count(0.5), count(1.0), count(3.0)) == (2, 3, 5, 5)
+
+
+def test_span_model_does_not_depend_on_the_layout(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    one, other = (pii.train(docs.repartition(n), max_zones=40) for n in (2, 9))
+    assert (one.weights == other.weights).all()
+
+
+def test_long_words_before_an_at_sign_take_little_time():
+    started = time.monotonic()
+    text = "x" * 1_000_000 + "@ " + "y" * 1_000_000 + "@a.b"
+    assert pii.base_spans(text) == [("email", 1_000_002, 2_000_006)]
+    assert time.monotonic() - started < 5

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -17,13 +18,13 @@ import sentencepiece
 import tokenizers
 
 from tests.llm.rows import frame, odd_texts, prose
-from vintager.llm import packing, queries, unigram, warc
+from vintager.llm import bpe, packing, queries, unigram, warc
 from vintager.session import fresh_folder
 
 
 @pytest.fixture(scope="module")
 def ranks():
-    return packing.read_ranks()
+    return bpe.read_vocabulary()
 
 
 def library_ids(texts: list[str]) -> list[list[int]]:
@@ -67,6 +68,11 @@ def test_packing_of_odd_rows(spark, ranks):
     assert packing.pack(frame(spark, odd_texts()), ranks).select("doc_id").where("doc_id = 8").count() == 2
 
 
+def test_packing_of_special_tokens_and_long_blanks(spark, ranks):
+    texts = {1: "a <|endoftext|> b", 2: " " * 2_000_000 + "x"}
+    check_packing(packing.pack(frame(spark, list(texts.items())), ranks).collect(), texts)
+
+
 def test_sequences_hold_their_pieces(spark, ranks):
     texts = [(i, prose(random.Random(i), 60 * i)) for i in range(30)]
     pieces = packing.pack(frame(spark, texts), ranks, with_ids=True)
@@ -185,6 +191,27 @@ def test_plain_text_of_small_pages():
     assert warc.plain_text("") == "" and warc.plain_text("1 < 2 > 0") == "1 < 2 > 0"
 
 
+def test_source_headers_and_digests_come_through(spark):
+    page = spark.createDataFrame(  # a made-up response
+        [(1, "http://x", "<p>é", "sha1:GIVEN", {"WARC-IP-Address": "192.0.2.1", "Content-Length": "999", "WARC-Type": "response"}), (2, "http://y", "b", None, None)],
+        "page_id long, url string, html string, payload string, fields map<string,string>",
+    )
+    rows = warc.derivatives(page, digest_col="payload", headers_col="fields").collect()
+    first = [r["header"] for r in rows if r["page_id"] == 1]
+    assert len(first) == 2 and all("WARC-IP-Address: 192.0.2.1\r\n" in h and "Source-Payload-Digest: sha1:GIVEN\r\n" in h for h in first)
+    assert not any("999" in h or "response" in h for h in first)
+    assert {r["payload_digest"] for r in rows if r["page_id"] == 2} == {warc.digest(b"b")}
+
+
+def test_long_pages_of_unclosed_tags_take_little_time():
+    started = time.monotonic()
+    for tag in ("<a", "<title>", "<title", "<p", "<a href=", "<x>", "<script>"):  # broken on purpose
+        page = tag * (1_000_000 // len(tag))
+        warc.plain_text(page), warc.title_of(page), warc.links_of(page + ">")
+    assert time.monotonic() - started < 20
+    assert warc.links_of("<A class=b HREF='u&amp;v'>x</a><a href=w>") == ["u&v", "w"]
+
+
 def test_records_of_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None, "a"), (2, "http://x\r\ny", "<p>é", None), (2, "http://x\r\ny", "<p>é", None), (None, "u", "", "b")], "page_id long, url string, html string, id string")
     rows = warc.derivatives(pages).collect()

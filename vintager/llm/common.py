@@ -27,6 +27,11 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(hashed: F.Column, share: float) -> F.Column:
+    """True for about this share of evenly spread 64-bit hashes, however small it is."""
+    return hashed < F.lit(int(share * 2**64) - 2**63) if share < 1 else F.lit(True)
+
+
 def map_rows(df: DataFrame, schema: str | StructType, rows: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], untouched: tuple[str, ...] = ()) -> DataFrame:
     """Run Python over each partition of `df`, one Arrow batch of columns at a time.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager.llm.common import map_rows, stored
+from vintager.session import fresh_folder
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SLICE_ROWS = 4_000_000  # documents that one filter serves
@@ -106,9 +107,8 @@ def _repeats(again, batches):
         yield batch | {"maybe": may_hold(again.value, batch["hash"]).tolist()}
 
 
-def _flag(digests: DataFrame, bits: int) -> DataFrame:
-    """Add `maybe`: false where a digest surely occurs once in `digests`."""
-    again = bloom_filter(digests, bits, "again")
+def _flag(digests: DataFrame, again: Broadcast) -> DataFrame:
+    """Add `maybe`: false where the filter `again` knows that a digest occurs once."""
     id_type = digests.schema["id"].dataType.simpleString()
     return map_rows(
         digests.select("id", "n_chars", "digest", "hash"),
@@ -135,10 +135,14 @@ def equal_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     slices = max(1, -(-rows // slice_rows))
     bits = filter_size(-(-rows // slices))
     digests = stored(digests.withColumn("slice", F.pmod(F.xxhash64("hash"), F.lit(slices)).cast("int")), "digests", "slice")
-    flagged = functools.reduce(
-        DataFrame.union, [_flag(digests.where(F.col("slice") == i), bits) for i in range(slices)]
-    )
-    flagged = stored(flagged.drop("hash"), "flagged", "maybe")
+    path = fresh_folder(documents.sparkSession, "flagged")
+    for i in range(slices):  # one filter at a time
+        part = digests.where(F.col("slice") == i)
+        again = bloom_filter(part, bits, "again")
+        flags = _flag(part, again).drop("hash")
+        flags.write.mode("append").partitionBy("maybe").parquet(path)
+        again.destroy()
+    flagged = documents.sparkSession.read.schema(flags.schema).parquet(path)
     possible = flagged.where("maybe")
     first = F.min(F.struct((-F.col("n_chars")).alias("n"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id")))
     groups = stored(

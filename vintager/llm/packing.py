@@ -9,9 +9,7 @@ over their free space. When none fits and all are taken, the fullest closes.
 
 from __future__ import annotations
 
-import base64
 import functools
-import os
 import zlib
 
 import numpy as np
@@ -19,29 +17,36 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintager.llm.bpe import WORD, Codec, Vocabulary
 from vintager.llm.common import map_rows, stored
 
-# How byte-level BPE splits a text into words before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
 LENGTH = 1024
 OPEN = 512  # sequences open at a time in a task
 PIECES_PER_TASK = 100_000
 
 
-@functools.lru_cache(maxsize=1)
-def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE from the lines of a rank file; the strings of special tokens are ordinary text."""
-    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+class Tokenizer:
+    """Byte-level BPE by a compiled library, whose ids are the ranks of its tokens."""
 
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = {token: i for i, token in enumerate(vocabulary.tokens) if i not in vocabulary.special.values()}
+        self.fast = tiktoken.Encoding("bpe", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=vocabulary.special)
+        self.vocabulary = vocabulary
 
-def _pieces(ranks, length: int, with_ids: bool, batches):
-    encoding, end = tokenizer(ranks.value), np.array([END_ID], dtype="<u4").tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its word pattern gives up on about a million blanks in a row
+            return Codec(self.vocabulary).encode([text]).flatten().to_numpy()
+
+
+def _pieces(vocabulary, length: int, with_ids: bool, batches):
+    tokenizer, end = Tokenizer(vocabulary.value), np.array([END_ID], dtype="<u4").tobytes()
     for batch in batches:
         out = {c: [] for c in ("id", "piece", "start", "length", "ids_crc32", *["input_ids"] * with_ids)}
         for doc, text in zip(batch["id"], batch["text"]):
-            ids = memoryview(encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4", copy=False).tobytes() + end)
+            ids = memoryview(tokenizer.encode(text or "").astype("<u4", copy=False).tobytes() + end)
             n = len(ids) // 4
             cuts = [0, *range(n % length or length, n + 1, length)]
             for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -99,15 +104,9 @@ def _pack(length: int, most: int, batches):
         yield batch | {"sequence_id": [(task << 40) | s for s, _ in places], "offset": [o for _, o in places]}
 
 
-def read_ranks(path: str | None = None) -> bytes:
-    """A tokenizer's rank file; by default the 50k byte-level BPE in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
-        return f.read()
-
-
 def pack(
     documents: DataFrame,
-    ranks: bytes,
+    vocabulary: Vocabulary,
     id_col: str = "doc_id",
     text_col: str = "text",
     length: int = LENGTH,
@@ -120,7 +119,7 @@ def pack(
     `END_ID`, so null and empty texts give a piece of one token. Rows that repeat
     an id are packed one by one. Sequence ids are unique but not without gaps.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)  # one tokenizer file
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)  # one tokenizer file
     id_type = documents.schema[id_col].dataType.simpleString()
     columns = f"id {id_type}, piece int, start long, length long, ids_crc32 long" + ", input_ids array<int>" * with_ids
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

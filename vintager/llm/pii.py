@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintager.llm.common import map_rows
+from vintager.llm.common import drawn, map_rows
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_WORDS = 5
@@ -29,7 +29,7 @@ MAX_ZONES = 3_000  # stretches of text that the model learns from, about
 
 # A run of digits is tried from its start only: a match from within would have matched there.
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -43,13 +43,9 @@ def luhn(digits: str) -> bool:
 
 def _local_start(text: str, at: int, floor: int) -> int:
     """Where the local part that ends at `at` begins, not before `floor`."""
-    step = 64
-    while True:
-        left = max(floor, at - step)
-        start = LOCAL.search(text, left, at)
-        if start is None or start.start() > left or left == floor:
-            return start.start() if start else at
-        step *= 4
+    while at > floor and text[at - 1] in LOCAL:
+        at -= 1
+    return at
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -244,10 +240,10 @@ def fit(found: list[tuple[list[str], list]], steps: int = 150) -> SpanModel:
 def train(documents: DataFrame, text_col: str = "text", max_zones: int = MAX_ZONES) -> SpanModel | None:
     """Fit the model on a sample of about `max_zones` stretches of text; None when no text has an entity."""
     texts = documents.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
-    rows = texts.count()
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(1.0, max_zones / max(1, rows)) * 1_000_000)
-    found = map_rows(texts.where(drawn), "words array<string>, marks array<array<int>>", _examples)
-    found = sorted((row["words"], row["marks"]) for row in found.limit(2 * max_zones).collect())
+    taken = texts.where(drawn(F.xxhash64("text"), max_zones / max(1, texts.count())))
+    found = map_rows(taken, "words array<string>, marks array<array<int>>", _examples)
+    found = found.orderBy(F.xxhash64("words", "marks"), "words").limit(2 * max_zones)  # the same ones however the rows are stored
+    found = sorted((row["words"], row["marks"]) for row in found.collect())
     return fit(found) if any(marks for _, marks in found) else None
 
 

@@ -22,6 +22,7 @@ from vintager.llm import (
     unigram,
     warc,
 )
+from vintager.session import fresh_folder
 
 SHARDS = 24
 TOXIC_SCORE = 0.3  # documents from this score on count as toxic
@@ -37,8 +38,8 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard, of 24 with nearly equal bytes, and its place there."""
-    placed = sharding.assign_shards(read(spark, sf_dir, "documents"), SHARDS)
+    """Every document's shard, of 24 with nearly equal bytes, and its place there, by a slot map stored first."""
+    placed = sharding.assign_shards(read(spark, sf_dir, "documents"), SHARDS, maps=fresh_folder(spark, "slot-maps"))
     return placed.select(
         "doc_id",
         "size",
@@ -79,7 +80,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences."""
-    return packing.pack(read(spark, sf_dir, "documents"), packing.read_ranks())
+    return packing.pack(read(spark, sf_dir, "documents"), bpe.read_vocabulary())
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

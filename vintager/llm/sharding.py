@@ -85,6 +85,11 @@ def load_map(spark: SparkSession, folder: str, version: int) -> dict[int, int]:
     return {row["slot"]: row["shard"] for row in spark.read.parquet(path).collect()}
 
 
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The newest stored version of the slot map, 0 if there is none."""
+    return spark.read.parquet(folder).agg(F.max("version")).first()[0] if path_exists(spark, folder) else 0
+
+
 def slot_loads(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> dict[int, int]:
     """Bytes per slot: one number for each of the fixed slots that holds documents."""
     sizes = documents.select(slot_of(F.col(id_col), slots).alias("slot"), text_bytes(F.col(text_col)).alias("size"))
@@ -97,12 +102,14 @@ def assign_shards(
     id_col: str = "doc_id",
     text_col: str = "text",
     slots: int = SLOTS,
-    placed: dict[int, int] | None = None,
+    maps: str | None = None,
 ) -> DataFrame:
     """One row per document: its size, text checksum, virtual slot, shard, and place within the shard.
 
     Returns `id_col`, size, text_crc32, virtual_slot, shard, place. Shards are
-    balanced by bytes unless `placed`, an existing map, is given. Places count
+    balanced by bytes. `maps` is a folder of slot maps: the newest one is edited only for slots
+    and shards that it lacks, an edited or first one is stored as the next version, and the rows are placed
+    by what is stored. Places count
     from 0 without gaps, by slot and then by id. Each slot is numbered by
     itself and then moved behind the slots before it, so no task sorts a whole
     shard. Null ids share the slot of the empty text; null texts have size 8
@@ -122,7 +129,12 @@ def assign_shards(
     )
     totals = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
     loads = {row["virtual_slot"]: row["bytes"] for row in totals}
-    placed = rebalance(placed, loads, shards, tolerance=float("inf")) if placed else balance(loads, shards)
+    version = newest_version(spark, maps) if maps else 0
+    known = load_map(spark, maps, version) if version else {}
+    placed = {**known, **rebalance(known, loads, shards, tolerance=float("inf"))} if known else balance(loads, shards)
+    if maps and placed != known:
+        save_map(spark, maps, placed, version + 1)
+        placed = load_map(spark, maps, version + 1)
     behind, starts = [0] * shards, []
     for row in sorted(totals, key=lambda r: r["virtual_slot"]):
         shard = placed[row["virtual_slot"]]

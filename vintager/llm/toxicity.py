@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintager.llm.common import map_rows, stored
+from vintager.llm.common import drawn, map_rows, stored
 from vintager.llm.near_dedup import shingles
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -146,10 +146,10 @@ def train(
     toxic_ids = toxic_ids.orderBy(F.xxhash64("id"), "id").limit(max_toxic)  # small enough to broadcast
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     share = max_unlabelled / max(1, documents.select(id_col).count())
-    drawn = (F.pmod(F.xxhash64(F.lit("unlabelled"), "id"), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000))
+    taken = drawn(F.xxhash64(F.lit("unlabelled"), "id"), share)
     examples = docs.join(F.broadcast(toxic_ids.withColumn("toxic", F.lit(True))), "id", "left")
-    examples = examples.where(F.col("toxic") | drawn).select(
-        "text", F.explode(F.when(F.col("toxic") & drawn, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.coalesce("toxic", F.lit(False))))).alias("toxic")
+    examples = examples.where(F.col("toxic") | taken).select(
+        "text", F.explode(F.when(F.col("toxic") & taken, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.coalesce("toxic", F.lit(False))))).alias("toxic")
     )
     examples = map_rows(examples, "text string, toxic boolean, passage decimal(20,0)", _passages)
     examples = stored(examples.dropDuplicates(["passage", "toxic"]), "examples")
