@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintager.llm import line_dedup, near_dedup, packing, pii, queries, toxicity
+from vintager.llm import bpe, line_dedup, near_dedup, packing, pii, queries, toxicity
 from vintager.llm.common import stored
 
 ALIKE_PERCENT = 80  # of their five-word shingles that near duplicates share at least
@@ -33,9 +33,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    gone = near_dedup.near_duplicates(docs, percent=ALIKE_PERCENT).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates. Rows count by themselves, whatever their ids are."""
+    row = "row of " + " ".join(docs.columns)  # longer than any column's name
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    gone = near_dedup.near_duplicates(numbered, row, percent=ALIKE_PERCENT).where("not kept").select(row)
+    return numbered.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return packing.sequences(packing.pack(docs, packing.read_ranks(), with_ids=True))
+    return packing.sequences(packing.pack(docs, bpe.read_vocabulary(), with_ids=True))
 
 
 STAGES = [
