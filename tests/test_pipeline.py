@@ -235,7 +235,8 @@ def test_compaction_switches_versions_and_appends_follow(spark, odd):
     h = tables.history(spark, odd)
     wh.append_history(h)
     old_location = wh.history_location()
-    compacted = wh.compact_history()
+    wh.compact_history()
+    compacted = wh.raw_history()
     assert wh.history_location() != old_location
     assert compacted.count() == h.distinct().count()
     assert spark.read.parquet(old_location).count() == h.count()
@@ -338,6 +339,29 @@ def test_text_behind_a_document_makes_it_unparseable(spark):
     assert found == [ingest.OK] * 2 + [ingest.UNPARSEABLE] * 6
 
 
+def test_of_a_repeated_member_the_last_one_counts(spark):
+    # Documents made up for the test.
+    daily = json.loads(_document(2))["daily"]
+    good, ragged = json.dumps(daily), json.dumps({**daily, "time": []})
+    twice = good[:-1] + ', "rain_sum": [7, 8.5]}'
+    texts = [f'{{"daily": {ragged}, "daily": {twice}}}', f'{{"daily": {good}, "daily": null}}', f'{{"daily": {good}, "daily": {ragged}}}', '{"daily": 5}', "5", "", "{'daily': 1}"]
+    rows = [(i, "Auto" if i else "Manual", "", "", "A", 1.0, 2.0, 1, 200, None, dt.datetime(2026, 1, 1), t) for i, t in enumerate(texts)]
+    outcomes = spark.createDataFrame(rows, schemas.FETCH_OUTCOMES)
+    found = {r["run_id"]: r["outcome"] for r in ingest.payload_validation(outcomes).collect()}
+    assert [found[i] for i in range(7)] == [ingest.OK, ingest.NO_DAILY, ingest.RAGGED, ingest.RAGGED, *[ingest.UNPARSEABLE] * 3]
+    assert [r["rain_sum"] for r in ingest.extract_batch(outcomes).collect()] == [7.0, 8.5]
+    summary = ingest.run_summary(outcomes.withColumn("run_id", F.lit(1).cast("long"))).first()
+    assert (summary["run_mode"], summary["row_count"]) == ("Auto", 2)
+
+
+def test_the_run_log_returns_the_rows_that_it_gained(spark, odd):
+    wh, outcomes = Warehouse.fresh(spark, "test-log"), tables.fetch_outcomes(spark, odd)
+    first = refresh.record_runs(wh, outcomes)
+    again = refresh.record_runs(wh, outcomes)
+    assert first.schema == again.schema == wh.run_log().schema
+    assert first.count() == again.count() == outcomes.select("run_id").distinct().count() == wh.run_log().count() / 2
+
+
 def test_a_rule_with_a_missing_measure_does_not_fire(spark):
     rows = [("a", None, 10.0, 12.0), ("b", 5.0, None, 2.0), ("c", 5.0, 10.0, 12.0)]
     data = spark.createDataFrame(rows, "city string, temperature_2m_min float, temperature_2m_max float, temperature_2m_mean float")

@@ -4,8 +4,7 @@ Every fetch outcome lands once as a row (run, location, attempts, status, the
 response text). Everything else is derived from that table, never by fetching
 again: Spark may re-run a task, and a derivation can be re-run safely.
 
-Each response is parsed once into a VARIANT; validation and extraction then
-read paths of that binary value. A document is loadable ("ok") when it is a
+A document is loadable ("ok") when it is a
 JSON object whose `daily` member holds the 11 parallel arrays, all as long as
 `time`. Anything else is classified, counted as a failed location of its run
 and quarantined; one bad document never fails the run.
@@ -53,31 +52,34 @@ ARRAY_TYPES = {
     "rain_sum": "double",
 }
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# JSON as the standard has it, whatever the session allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _path(name: str) -> str:
-    return f"$.daily.{name}"
+def _values(array: Column, dtype: str) -> Column:
+    """The elements of a JSON array's text, typed; NULL if it is no array."""
+    texts = F.from_json(array, "array<string>", STRICT)
+    if dtype == "string":
+        return texts
+    return F.transform(texts, lambda x: x.try_cast("double").try_cast(dtype))  # 3.0 is a whole number too
 
 
 def classified(outcomes: DataFrame) -> DataFrame:
     """Add `outcome`, `day_count` (length of `time` for ok rows) and `__days`, the typed daily arrays.
 
-    Each array is read from the parsed document once, typed; an element of
-    the wrong type becomes NULL without changing the array's length, so the
-    same arrays serve the length check and the flattening.
+    Members are read as text, level by level, so of a repeated member the last
+    one counts. An element of the wrong type becomes NULL without
+    changing its array's length.
     """
-    df = outcomes.withColumn("__doc", F.try_parse_json(F.col("payload")))
-    doc = F.col("__doc")
-    df = df.withColumn(
-        "__days",
-        F.struct(*[F.try_variant_get(doc, _path(n), f"array<{t}>").alias(n) for n, t in ARRAY_TYPES.items()]),
-    )
-    # The parser stops after the first value. Text behind a document shows once it stands in an array and in an object.
-    alone = F.lit(True)
-    for before, after in (("[", "]"), ('{"d":', "}")):
-        alone = alone & F.try_parse_json(F.concat(F.lit(before), F.col("payload"), F.lit(after))).isNotNull()
-    daily = F.try_variant_get(doc, "$.daily", "variant")
+    # The parser stops after the first value. A document that is followed by anything else would hide the mark behind it.
+    mark = F.md5(F.col("payload"))
+    marked = F.concat(F.lit('{"documents":['), F.col("payload"), F.lit('],"mark":"'), mark, F.lit('"}'))
+    df = outcomes.withColumn("__doc", F.from_json(marked, "documents array<struct<daily string>>, mark string", STRICT))
+    whole = F.col("__doc.mark").eqNullSafe(mark) & (F.size("__doc.documents") == 1) & F.col("__doc.documents")[0].isNotNull()
+    df = df.withColumn("__doc", F.when(whole, F.col("__doc.documents")[0]))
+    daily = F.from_json(F.col("__doc.daily"), ", ".join(f"{n} string" for n in ARRAY_TYPES), STRICT)
+    df = df.withColumn("__days", daily)
+    df = df.withColumn("__days", F.struct(*[_values(F.col(f"__days.{n}"), t).alias(n) for n, t in ARRAY_TYPES.items()]))
     lengths = {n: F.size(F.col(f"__days.{n}")) for n in schemas.DAILY_ARRAYS}
     # size() of a NULL array is -1 in legacy mode and NULL otherwise; treat both as missing.
     ragged = F.lit(False)
@@ -87,8 +89,8 @@ def classified(outcomes: DataFrame) -> DataFrame:
         ragged = ragged | (lengths[n] != lengths["time"])
     outcome = (
         F.when(F.col("payload").isNull(), F.lit(FAILED))
-        .when(doc.isNull() | ~alone | ~F.col("payload").rlike(_OBJECT_START), F.lit(UNPARSEABLE))
-        .when(daily.isNull() | F.is_variant_null(daily), F.lit(NO_DAILY))
+        .when(F.col("__doc").isNull(), F.lit(UNPARSEABLE))
+        .when(F.col("__doc.daily").isNull(), F.lit(NO_DAILY))
         .when(ragged, F.lit(RAGGED))
         .otherwise(F.lit(OK))
     )
@@ -188,7 +190,7 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     ok = F.col("outcome") == OK
     per_run = c.groupBy("run_id").agg(
         F.max("fetched_at").alias("date_updated"),
-        F.max("run_mode").alias("run_mode"),
+        F.min("run_mode").alias("run_mode"),
         F.min(requested_day("requested_start")).alias("min_date_ran"),
         F.max(requested_day("requested_end")).alias("max_date_ran"),
         F.sum(F.when(ok, F.col("day_count")).otherwise(0)).cast("bigint").alias("__rows"),
@@ -357,7 +359,7 @@ _DAY_SQL = (
 RUN_SUMMARY_SQL = f"""
 WITH c AS (SELECT *, CASE WHEN outcome = 'ok' THEN json_array_length(payload, '$.daily.time') END AS day_count
            FROM ({classified_sql('(SELECT DISTINCT * FROM fetch_outcomes)')})),
-r AS (SELECT run_id, max(fetched_at) AS date_updated, max(run_mode) AS run_mode,
+r AS (SELECT run_id, max(fetched_at) AS date_updated, min(run_mode) AS run_mode,
         min({_DAY_SQL.format(c='requested_start')}) AS min_date_ran,
         max({_DAY_SQL.format(c='requested_end')}) AS max_date_ran,
         CAST(coalesce(sum(day_count) FILTER (WHERE outcome = 'ok'), 0) AS BIGINT) AS rows_,

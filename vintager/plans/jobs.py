@@ -10,6 +10,7 @@ Reference SQL for the same jobs, over views of the same names, is in
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,10 +197,22 @@ def calendar_last_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Load the history into a warehouse and compact it there; returns the compacted version."""
-    wh = Warehouse.fresh(spark, "compaction")
-    wh.append_history(_history(spark, root))
-    return wh.compact_history()
+    """Compact the stored history into a new version of its own; returns that version."""
+    wh = _with_history(spark, root, "compaction")
+    wh.compact_history()
+    return wh.raw_history()
+
+
+def history_compaction_swap(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the stored history likewise; returns the proof by pull date that no row is lost."""
+    return _with_history(spark, root, "compaction-swap").compact_history()
+
+
+def history_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Move superseded rows from before June 2026 to the archive; returns the live history."""
+    wh = _with_history(spark, root, "archive")
+    wh.archive_history(dt.datetime(2026, 6, 1))
+    return wh.raw_history()
 
 
 def version_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -306,21 +319,25 @@ def failed_city_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Writing jobs. Each works in a fresh warehouse folder of the session's
-# workspace, first loaded from the stored tables, and returns what it reads
+# workspace, which reads the stored history in place, and returns what it reads
 # back from there.
 
 
-def _loaded_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+def _with_history(spark: SparkSession, root: str, purpose: str) -> Warehouse:
     wh = Warehouse.fresh(spark, purpose)
-    wh.append_history(_history(spark, root))
+    wh.adopt_history(tables.table_path(root, "pull_history"))
+    return wh
+
+
+def _loaded_warehouse(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    wh = _with_history(spark, root, purpose)
     wh.load_codes(tables.weather_codes(spark, root))
     return wh
 
 
 def history_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the batches of every landed run to the history."""
-    wh = Warehouse.fresh(spark, "history-append")
-    wh.append_history(_history(spark, root))
+    wh = _with_history(spark, root, "history-append")
     wh.append_history(ingest.extract_batch(tables.fetch_outcomes(spark, root)))
     return wh.raw_history()
 

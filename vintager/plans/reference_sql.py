@@ -90,7 +90,7 @@ BACKFILL_RANGE = over_history(
 )
 
 RUN_LOG_RECORD = f"""
-SELECT 'weather_forecast' AS pipeline_name, s.date_updated AT TIME ZONE 'UTC' AS date_updated_utc,
+SELECT 'weather_forecast' AS pipeline_name, s.date_updated AS date_updated_utc,
   CAST(NULL AS TIMESTAMP) AS date_updated_pt, s.run_mode,
   CAST(round((epoch_us(t.last_) - epoch_us(t.first_)) / 1e6, 2) AS FLOAT) AS run_duration,
   s.min_date_ran, s.max_date_ran, s.row_count, s.run_status, s.run_message

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager import schemas
-from vintager.functions import clock
 from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
 from vintager.plans import params
 from vintager.sinks.warehouse import COMPLETE, OUTCOMES, Warehouse
@@ -270,14 +269,9 @@ def backfill_gaps(
 
 
 def record_runs(wh: Warehouse, outcomes: DataFrame, pipeline_name: str = PIPELINE_NAME) -> DataFrame:
-    """Append one audit row per fetch run of `outcomes` to the run log.
+    """Append one audit row per fetch run of `outcomes` to the run log; returns the rows that the log gained.
 
-    Returns the rows appended, with the end of each run as a UTC wall clock
-    and no Pacific clock, as they were logged.
-
-    A run's end is taken as its latest fetch and its duration as the time
-    from its first fetch to its last, so the rows are a function of the
-    outcomes and the returned DataFrame recomputes exactly what was appended.
+    A run ends with its latest fetch and takes the time from its first fetch to that one.
     """
     summary = ingest.run_summary(outcomes)
     span = ingest.distinct_outcomes(outcomes).groupBy("run_id").agg(
@@ -297,16 +291,4 @@ def record_runs(wh: Warehouse, outcomes: DataFrame, pipeline_name: str = PIPELIN
         "run_status",
         "run_message",
     )
-    wh.append_run_log(rows)
-    return rows.select(
-        "pipeline_name",
-        clock.utc_wall_clock("date_updated_utc").alias("date_updated_utc"),
-        F.lit(None).cast("timestamp_ntz").alias("date_updated_pt"),
-        "run_mode",
-        "run_duration",
-        "min_date_ran",
-        "max_date_ran",
-        F.col("row_count").cast("bigint").alias("row_count"),
-        "run_status",
-        "run_message",
-    )
+    return wh.append_run_log(rows)

@@ -5,9 +5,12 @@ Layers are folders named `raw`, `seeds`, `marts`, `test_failures` and `main`
 based, so no metastore is needed, and every read uses the declared schema.
 
 - The raw history is append-only and partitioned by UTC pull date; appends
-  match columns by name and never deduplicate. Compaction writes a new
-  version of it and only then points readers at that version, so a stopped
-  compaction loses nothing.
+  match columns by name and never deduplicate. One small file names the folders
+  that make up the live history, the archive and what was withdrawn. Compaction,
+  archiving and withdrawal first write whole new folders and then replace that
+  file in one step, so readers see all of a change or nothing of it, and a
+  job that stops midway loses nothing. A stored history of another owner can be
+  read in place, without a copy.
 - The current-row table (newest raw row per key) is partitioned by forecast
   month and merged in place: a batch rewrites only the months it touches.
 - Dimensions (locations, the code seed) are replaced wholesale.
@@ -20,7 +23,11 @@ lost executor costs a retried task, not a half-written append.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +78,23 @@ def _in_months(month: Column, months: list) -> Column:
     return picked | month.isNull() if None in months else picked
 
 
+def _micros(instant: dt.datetime) -> int:
+    """Epoch microseconds of an instant; one without a zone is taken as UTC."""
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+    return (instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+
+
+def _outside(start: int | None, end: int) -> Column:
+    """Rows stamped before `start` or from `end` on (epoch microseconds), by folder and by stamp."""
+    first, last = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))
+    later = (F.col("pull_date") >= clock.utc_date(last)) & (F.col("date_updated") >= last)
+    return later if start is None else (F.col("pull_date") <= clock.utc_date(first)) & (F.col("date_updated") < first) | later
+
+
+class HistoryError(RuntimeError):
+    """A new version of the history doesn't hold what it should; readers keep the old one."""
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,14 +116,37 @@ class Warehouse:
     def _exists(self, where: tuple[str, str]) -> bool:
         return path_exists(self.spark, self.path(*where))
 
-    def history_location(self) -> str:
-        """The folder holding the current version of the raw history."""
+    def _version(self) -> dict[str, list[dict]]:
+        """The folders of the current version of the history, by what they hold: live, archived or withdrawn rows.
+
+        `without` lists periods of stamps whose rows now lie elsewhere.
+        """
         pointed = read_text(self.spark, self.path(*HISTORY_POINTER))
         if pointed is None:
-            return self.path(*HISTORY)
+            pointed = self.path(*HISTORY)
         if not pointed.strip():
             raise RuntimeError(f"{self.path(*HISTORY_POINTER)} names no folder; write the history's current folder into it")
-        return pointed.strip()
+        if pointed.startswith("{"):
+            return json.loads(pointed)
+        return {"live": [{"path": pointed.strip()}], "archived": [], "withdrawn": []}
+
+    def _switch(self, version: dict[str, list[dict]]) -> None:
+        """Make readers use another version of the history, in one step."""
+        write_text(self.spark, self.path(*HISTORY_POINTER), json.dumps(version))
+        self._history = None
+
+    def _fresh_history(self, purpose: str) -> str:
+        return f"{self.path(*HISTORY)}-{purpose}-{uuid.uuid4().hex[:12]}"
+
+    def _created(self, path: str) -> str:
+        """Create an empty, typed and partitioned history table at `path`."""
+        empty = self.spark.createDataFrame([], _with_field(schemas.HISTORY, "pull_date", T.DateType()))
+        empty.write.mode("overwrite").partitionBy("pull_date").parquet(path)
+        return path
+
+    def history_location(self) -> str:
+        """The folder of the current version of the raw history that appends go to."""
+        return self._version()["live"][-1]["path"]
 
     def _read(self, where, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(*where))
@@ -109,58 +156,128 @@ class Warehouse:
     def ensure_history(self) -> None:
         """Create the raw layer and the typed, partitioned history table if absent."""
         if not path_exists(self.spark, self.history_location()):
-            empty = self.spark.createDataFrame([], schemas.HISTORY).withColumn(
-                "pull_date", clock.utc_date("date_updated")
-            )
-            empty.write.mode("overwrite").partitionBy("pull_date").parquet(self.history_location())
+            self._created(self.history_location())
 
     def history(self) -> DataFrame:
         """The raw history; a filter on `pull_date` prunes partitions."""
         if self._history is None:
             self.ensure_history()
-            schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
-            self._history = self.spark.read.schema(schema).parquet(self.history_location())
+            self._history = self._rows_of(self._version()["live"])
         return self._history
 
+    def _rows_of(self, folders: list[dict]) -> DataFrame:
+        schema, rows = _with_field(schemas.HISTORY, "pull_date", T.DateType()), None
+        for folder in folders:
+            if folder.get("foreign"):
+                part = self.spark.read.parquet(folder["path"]).to(schemas.HISTORY)
+                part = part.withColumn("pull_date", clock.utc_date("date_updated"))
+            else:
+                part = self.spark.read.schema(schema).parquet(folder["path"])
+            for start, end in folder.get("without", ()):
+                part = part.where(_outside(start, end))
+            rows = part if rows is None else rows.unionByName(part)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
+    def whole_history(self) -> DataFrame:
+        """Live and archived rows together, for time travel to any instant."""
+        self.ensure_history()
+        version = self._version()
+        return self._rows_of(version["live"] + version["archived"])
+
+    def archived_history(self) -> DataFrame:
+        return self._rows_of(self._version()["archived"]).select(*schemas.HISTORY_COLUMNS)
+
+    def withdrawn_history(self) -> DataFrame:
+        """Rows taken out of the history; appending them loads them again."""
+        return self._rows_of(self._version()["withdrawn"]).select(*schemas.HISTORY_COLUMNS)
+
+    def adopt_history(self, path: str) -> None:
+        """Take a stored history table as the beginning of this one. It is read where it is and never written."""
+        self.mark_current(BEHIND)
+        version = self._version()
+        self._switch({**version, "live": [{"path": path, "foreign": True}, {"path": self._created(self._fresh_history("appended"))}]})
+
     def raw_history(self) -> DataFrame:
         return self.history().select(*schemas.HISTORY_COLUMNS)
 
     def append_history(self, batch: DataFrame) -> bool:
         """Append a batch by column name, never deduplicating; nothing is written for an empty batch."""
         self.ensure_history()
-        rows = batch.select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY).persist()
-        try:
-            if rows.isEmpty():
-                return False
-            self.mark_current(BEHIND)
-            dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
-            _balanced(dated, "pull_date").write.mode("append").partitionBy("pull_date").parquet(
-                self.history_location()
-            )
-            self._history = None
-            return True
-        finally:
-            rows.unpersist()
+        rows = batch.select(*schemas.HISTORY_COLUMNS).to(schemas.HISTORY)
+        if rows.isEmpty():  # stops at the first row
+            return False
+        self.mark_current(BEHIND)
+        self._write_history(rows, self.history_location(), "append")
+        self._history = None
+        return True
+
+    def _write_history(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+        dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
+        _balanced(dated, "pull_date").write.mode(mode).partitionBy("pull_date").parquet(path)
 
     def compact_history(self) -> DataFrame:
-        """Rewrite the history without exact repeated rows, as a new version, then switch to it.
+        """Rewrite the live history without exact repeated rows, as a new version, and switch to it.
 
-        Readers keep the old version until the new one is completely written
-        and holds every distinct row; the old folder is left in place.
+        Before the switch every distinct row of the old version is looked up in
+        the new one. Returns that proof, a row per pull date: rows and distinct
+        rows before, rows after, and missing rows. If any row is missing or doubled,
+        `HistoryError` is raised and readers keep the old version. Its folders are left in place.
         """
-        old = self.raw_history()
-        target = fresh_folder(self.spark, f"{self.path(*HISTORY)}-compacted")
-        seen = Observation("compaction")
-        compacted = old.distinct().withColumn("pull_date", clock.utc_date("date_updated"))
-        counted = compacted.observe(seen, F.count(F.lit(1)).alias("rows"))
-        _balanced(counted, "pull_date").write.mode("overwrite").partitionBy("pull_date").parquet(target)
-        schema = _with_field(schemas.HISTORY, "pull_date", T.DateType())
-        written = self.spark.read.schema(schema).parquet(target).select(*schemas.HISTORY_COLUMNS)
-        if written.count() != seen.get["rows"]:
-            raise RuntimeError(f"compacted history at {target} is incomplete; readers keep the old version")
-        write_text(self.spark, self.path(*HISTORY_POINTER), target)
-        self._history = None
-        return self.raw_history()
+        old, target = self.raw_history(), self._fresh_history("compacted")
+        self._write_history(old.distinct(), target)
+        new = self._rows_of([{"path": target}]).select(*schemas.HISTORY_COLUMNS)
+        both = old.withColumns({"old": F.lit(1), "new": F.lit(0)}).unionByName(new.withColumns({"old": F.lit(0), "new": F.lit(1)}))
+        each = both.groupBy(*schemas.HISTORY_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        proof = each.groupBy(clock.utc_date("date_updated").alias("pull_date")).agg(
+            F.sum("old").alias("rows_before"),
+            F.count_if(F.col("old") > 0).alias("distinct_rows"),
+            F.sum("new").alias("rows_after"),
+            F.count_if((F.col("old") > 0) & (F.col("new") == 0)).alias("missing_rows"),
+        )
+        path = self._fresh_history("proof")
+        proof.write.parquet(path)
+        proof = self.spark.read.schema(proof.schema).parquet(path)
+        if not proof.where("missing_rows > 0 OR rows_after <> distinct_rows").isEmpty():
+            raise HistoryError(f"{target} doesn't hold each row once; see {path}")
+        self._switch({**self._version(), "live": [{"path": target}]})
+        return proof
+
+    def _set_aside(self, start: int | None, end: int, moved: list[dict], stay: list[dict], to: str) -> None:
+        """Take a period of stamps out of the live folders. Its rows lie in `moved` now, and in `stay` if they remain live."""
+        version = self._version()
+        live = [{**folder, "without": [*folder.get("without", ()), [start, end]]} for folder in version["live"]]
+        live += [*stay, {"path": self._created(self._fresh_history("appended"))}]
+        self._switch({**version, "live": live, to: version[to] + moved})
+
+    def archive_history(self, cutoff: dt.datetime) -> None:
+        """Move superseded rows stamped before `cutoff` from the live history to the archive.
+
+        A row is superseded when its (city, time) has a later stamp, so the
+        current rows stay, with all ties. Only rows before the cutoff are rewritten.
+        """
+        end = _micros(cutoff)
+        rows, key = self.raw_history(), versions.RAW_KEY
+        newest = rows.groupBy(*(F.col(k).alias(f"of_{k}") for k in key)).agg(F.max("date_updated").alias("newest"))
+        old = rows.where(F.col("date_updated") < F.timestamp_micros(F.lit(end)))
+        old = old.join(newest, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in key])
+        placed = old.withColumn("place", F.when(F.col("date_updated") < F.col("newest"), "archive").otherwise("live"))
+        placed = placed.select(*schemas.HISTORY_COLUMNS, "place").withColumn("pull_date", clock.utc_date("date_updated"))
+        target = self._fresh_history("archived")
+        _balanced(placed, "pull_date").write.partitionBy("place", "pull_date").parquet(target)
+        moved, stay = ([{"path": p}] if path_exists(self.spark, p := f"{target}/place={place}") else [] for place in ("archive", "live"))
+        if moved:
+            self._set_aside(None, end, moved, stay, "archived")
+
+    def withdraw_history(self, start: dt.datetime, end: dt.datetime) -> None:
+        """Take all live rows stamped from `start` up to, not including, `end` out of the history, and keep them aside."""
+        first, last = _micros(start), _micros(end)
+        stamp, target = F.col("date_updated"), self._fresh_history("withdrawn")
+        taken = self.history().where(~_outside(first, last)).select(*schemas.HISTORY_COLUMNS)
+        self._write_history(taken.where((stamp >= F.timestamp_micros(F.lit(first))) & (stamp < F.timestamp_micros(F.lit(last)))), target)
+        moved = [{"path": target}]
+        if not self._rows_of(moved).isEmpty():
+            self.mark_current(BEHIND)
+            self._set_aside(first, last, moved, [], "withdrawn")
 
     # Current rows, merged in place
 
@@ -314,10 +431,12 @@ class Warehouse:
 
     # Run log
 
-    def append_run_log(self, rows: DataFrame) -> None:
-        rows.select(*schemas.RUN_LOG.fieldNames()).to(schemas.RUN_LOG).write.mode("append").parquet(
-            self.path(*RUN_LOG)
-        )
+    def append_run_log(self, rows: DataFrame) -> DataFrame:
+        """Append to the run log; returns the rows that it gained, as stored."""
+        before = set(self.run_log().inputFiles()) if self._exists(RUN_LOG) else set()
+        rows.select(*schemas.RUN_LOG.fieldNames()).to(schemas.RUN_LOG).write.mode("append").parquet(self.path(*RUN_LOG))
+        gained = sorted(set(self.run_log().inputFiles()) - before)
+        return self.spark.read.schema(schemas.RUN_LOG).parquet(*gained) if gained else self.run_log().where("false")
 
     def run_log(self) -> DataFrame:
         return self._read(RUN_LOG, schemas.RUN_LOG)

@@ -66,7 +66,7 @@ def fetch_one(transport: Transport, url: str, attempts: int, timeout: float, del
     for attempt in range(1, attempts + 1):
         try:
             status, body = transport(url, timeout)
-            if status == 200 and body is not None:
+            if status < 400 and body is not None:
                 return attempt, status, None, body
             error = f"{status} Server Error for url: {url}"
         except Exception as e:
