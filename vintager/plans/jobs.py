@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vintager.functions import calendar
 from vintager.operators import history as hist
-from vintager.operators import ingest, mart, quality, reports, runlog, staging, versions
+from vintager.operators import ingest, intervals, mart, nearest, quality, reports, runlog, seasons, staging, summaries, versions
 from vintager.plans import params, refresh
 from vintager.sinks.warehouse import Warehouse
 from vintager.sources import fetch, tables
@@ -48,11 +48,15 @@ def _history_keys(spark, root) -> DataFrame:
 
 
 def forecast_mart(spark: SparkSession, root: str) -> DataFrame:
-    return _mart(spark, root)
+    """Replace the stored mart and read it back."""
+    return Warehouse.fresh(spark, "mart").replace_mart(_mart(spark, root))
 
 
 def forecast_staging(spark: SparkSession, root: str) -> DataFrame:
-    return staging.forecast_staging(_history(spark, root))
+    """The staging model, also published as the view `forecast_staging`."""
+    staged = staging.forecast_staging(_history(spark, root))
+    staged.createOrReplaceTempView("forecast_staging")
+    return staged
 
 
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
@@ -110,11 +114,20 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return versions.snapshot_diff(h, params.lookback_instant(h), params.newest_pull(h))
 
 
-# Checks
+# Checks. Each stores what it finds as a failure table and returns it from there.
+
+
+def _check(spark: SparkSession, name: str, failures: DataFrame) -> DataFrame:
+    return Warehouse.fresh(spark, "checks").store_failures(name, failures)
+
+
+def seasonal_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Current forecasts far from what their city usually has at that time of year."""
+    return _check(spark, "seasonal_outliers", seasons.seasonal_outliers(staging.forecast_staging(_history(spark, root))))
 
 
 def not_null_failures(spark: SparkSession, root: str) -> DataFrame:
-    return quality.not_null_failures(staging.forecast_staging(_history(spark, root)))
+    return _check(spark, "not_null_failures", quality.not_null_failures(staging.forecast_staging(_history(spark, root))))
 
 
 def expected_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -123,7 +136,7 @@ def expected_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_gaps(spark: SparkSession, root: str) -> DataFrame:
     mart.validated_codes(tables.weather_codes(spark, root))
-    return quality.forecast_gaps(_history_keys(spark, root), _as_of_day(spark, root))
+    return _check(spark, "forecast_gaps", quality.forecast_gaps(_history_keys(spark, root), _as_of_day(spark, root)))
 
 
 def expected_city_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -138,13 +151,14 @@ def date_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unaccepted_codes(spark: SparkSession, root: str) -> DataFrame:
-    return quality.unaccepted_codes(_mart(spark, root), tables.weather_codes(spark, root))
+    return _check(spark, "unaccepted_codes", quality.unaccepted_codes(_mart(spark, root), tables.weather_codes(spark, root)))
 
 
 def quality_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_summary(
+    summary = quality.quality_summary(
         _mart(spark, root), tables.weather_codes(spark, root), _as_of_day(spark, root), _history_keys(spark, root)
     )
+    return _check(spark, "quality_summary", summary)
 
 
 def measure_consistency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -260,9 +274,43 @@ def refresh_replay(spark: SparkSession, root: str) -> DataFrame:
     return hist.refresh_replay(_history(spark, root))
 
 
+def version_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Store from when to when each forecast held."""
+    return Warehouse.fresh(spark, "intervals").derived("version_intervals", intervals.version_intervals(_history(spark, root)))
+
+
+def forecast_seen_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """What each logged forecast load had to go on."""
+    return intervals.forecast_seen_by_run(tables.run_log(spark, root), _history(spark, root), "forecast_load")
+
+
+def day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Store which forecast days each city has, and read its gaps over the whole range from that record."""
+    record = Warehouse.fresh(spark, "coverage").derived("day_coverage", summaries.covered_days(_history(spark, root)), "append")
+    return summaries.coverage(record)
+
+
+def range_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per pull day, and answer for every calendar month and year from these."""
+    sketches = Warehouse.fresh(spark, "sketches").derived("pull_day_sketches", summaries.pull_day_sketches(_history(spark, root)), "append")
+    return summaries.range_sketches(sketches, summaries.calendar_periods(sketches))
+
+
 # Fetch outcomes and runs
 
 
+def nearest_locations(spark: SparkSession, root: str) -> DataFrame:
+    """The three nearest other places of every listed place."""
+    return nearest.nearest_locations(tables.locations(spark, root))
+
+
+def forecast_source(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed location's outcome for every range that was asked for, with recorded replies in place of the service."""
+    replies = tables.service_replies(spark, root)
+    ranges = [tuple(r) for r in replies.where("start_date <= end_date").select("start_date", "end_date").distinct().collect()]
+    return fetch.outcomes_of_ranges(tables.locations(spark, root), ranges, functools.partial(fetch.recorded_outcomes, replies=replies))
+
+
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
     """Classify every landed outcome, quarantining the ones that cannot be loaded."""
     outcomes = tables.fetch_outcomes(spark, root)
@@ -392,6 +440,12 @@ def gap_backfill(spark: SparkSession, root: str) -> DataFrame:
     return refresh.backfill_gaps(wh, tables.locations(spark, root), start, end, recorded, run_id=1)
 
 
+def load_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """Withdraw everything pulled in the first half of August 2026; returns what that changed."""
+    wh = _loaded_warehouse(spark, root, "rollback")
+    return refresh.roll_back_load(wh, dt.datetime(2026, 8, 1), dt.datetime(2026, 8, 15), _as_of_day(spark, root))
+
+
 def locations_reload(spark: SparkSession, root: str) -> DataFrame:
     """Replace the locations dimension (loaded once before) with the stored locations."""
     wh = Warehouse.fresh(spark, "locations-reload")

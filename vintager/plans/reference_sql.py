@@ -9,7 +9,7 @@ sketch, a preview of any rows, a top-k with ties) have no entry.
 from __future__ import annotations
 
 from vintager.operators import history as hist
-from vintager.operators import ingest, mart, quality, reports, runlog, staging, versions
+from vintager.operators import ingest, intervals, mart, quality, reports, runlog, staging, versions
 from vintager.plans import params
 
 STAGING = staging.FORECAST_STAGING_SQL
@@ -111,6 +111,8 @@ REFERENCE_SQL: dict[str, str] = {
     "backfill_range": BACKFILL_RANGE,
     "locations_reload": "SELECT * FROM locations",
     "run_log_record": RUN_LOG_RECORD,
+    "version_intervals": intervals.VERSION_INTERVALS_SQL,
+    "forecast_seen_by_run": intervals.FORECAST_SEEN_BY_RUN_SQL,
     "forecast_mart": MART,
     "forecast_staging": STAGING,
     "latest_per_key": versions.LATEST_PER_KEY_SQL,

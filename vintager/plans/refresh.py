@@ -147,11 +147,11 @@ def _run(
     return wh.mart()
 
 
-def _empty_run(wh: Warehouse, mode: str, requested) -> DataFrame:
-    """The audit row of a run that landed no outcome at all."""
+def _empty_run(wh: Warehouse, mode: str, requested, rows: int = 0, status: str = ingest.ERROR, message: str | None = ingest.ALL_FAILED_MESSAGE) -> DataFrame:
+    """The audit fields of a run without outcomes; by default of one whose every fetch failed."""
     lo, hi = requested if requested is not None else (None, None)
     return wh.spark.createDataFrame(
-        [(mode, lo, hi, 0, ingest.ERROR, ingest.ALL_FAILED_MESSAGE)],
+        [(mode, lo, hi, rows, status, message)],
         "run_mode string, min_date_ran date, max_date_ran date, row_count bigint, run_status string, run_message string",
     ).select(
         "run_mode",
@@ -292,3 +292,35 @@ def record_runs(wh: Warehouse, outcomes: DataFrame, pipeline_name: str = PIPELIN
         "run_message",
     )
     return wh.append_run_log(rows)
+
+
+def roll_back_load(wh: Warehouse, start: dt.datetime, end: dt.datetime, as_of, pipeline_name: str = PIPELINE_NAME) -> DataFrame:
+    """Withdraw every row pulled from `start` up to, not including, `end`, rebuild and check the mart, and log the run.
+
+    Returns a row per (city, time) that had such a row: how many, its latest
+    stamp before and after, and whether an older forecast is back (`restored`), nothing is
+    left (`gone`) or the current one stays (`kept`). Withdrawn rows are kept aside.
+    """
+    started, failure, count = time.monotonic(), None, 0
+    first, last = (F.lit(t.replace(tzinfo=t.tzinfo or dt.timezone.utc)) for t in (start, end))
+    stamp = F.col(versions.STAMP)
+    inside = (stamp >= first) & (stamp < last)
+    try:
+        keys = wh.raw_history().groupBy(*versions.RAW_KEY).agg(
+            F.count_if(inside).alias("withdrawn_rows"), F.max(stamp).alias("old_date_updated"), F.max(F.when(~inside, stamp)).alias("new_date_updated")
+        )
+        new, old = F.col("new_date_updated"), F.col("old_date_updated")
+        change = F.when(new.isNull(), "gone").when(new < old, "restored").otherwise("kept")
+        changed = keys.where("withdrawn_rows > 0").select(*versions.RAW_KEY, change.alias("change"), "withdrawn_rows", "old_date_updated", "new_date_updated")
+        changed = wh.derived("rolled_back_keys", changed)
+        count = changed.agg(F.coalesce(F.sum("withdrawn_rows"), F.lit(0))).first()[0]
+        wh.withdraw_history(start, end)
+        build(wh, as_of)
+        return changed
+    except Exception as e:
+        failure = f"{type(e).__name__}: {e}"
+        raise
+    finally:
+        status = ingest.SUCCESS if failure is None else ingest.ERROR
+        summary = _empty_run(wh, ingest.MANUAL, (start.date(), end.date()), count, status, failure)
+        wh.append_run_log(runlog.log_rows(summary, pipeline_name, dt.datetime.now(dt.timezone.utc), round(time.monotonic() - started, 2)))

@@ -413,6 +413,13 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(self.path("test_failures", check))
         return self.spark.read.schema(rows.schema).parquet(self.path("test_failures", check))
 
+    # Tables derived from the history
+
+    def derived(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+        """Replace (or with mode "append" extend) a table derived from the history, and return what it holds."""
+        rows.write.mode(mode).parquet(self.path("marts", name))
+        return self.spark.read.schema(rows.schema).parquet(self.path("marts", name))
+
     # Views
 
     def publish_staging(self, name: str = "forecast_staging") -> DataFrame:

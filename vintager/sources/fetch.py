@@ -23,6 +23,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -76,29 +77,29 @@ def fetch_one(transport: Transport, url: str, attempts: int, timeout: float, del
     return attempts, status, error, None
 
 
-def _fetch_partitions(run_id: int, transport: Transport, base_url: str, attempts: int, timeout: float, delay: float):
+def _fetch_partitions(run_id: int, transport: Transport, base_url: str, attempts: int, timeout: float, delay: float, threads: int):
+    def outcome(r) -> dict:
+        url = request_url(base_url, r.lat, r.lon, r.start_date, r.end_date)
+        made, status, error, body = fetch_one(transport, url, attempts, timeout, delay)
+        return {
+            "run_id": run_id,
+            "run_mode": r.run_mode,
+            "requested_start": str(r.start_date),
+            "requested_end": str(r.end_date),
+            "city": r.city,
+            "lat": r.lat,
+            "lon": r.lon,
+            "attempts": made,
+            "http_status": status,
+            "error": error,
+            "fetched_at": pd.Timestamp.now(tz="UTC"),
+            "payload": body,
+        }
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                url = request_url(base_url, r.lat, r.lon, r.start_date, r.end_date)
-                made, status, error, body = fetch_one(transport, url, attempts, timeout, delay)
-                rows.append(
-                    {
-                        "run_id": run_id,
-                        "run_mode": r.run_mode,
-                        "requested_start": str(r.start_date),
-                        "requested_end": str(r.end_date),
-                        "city": r.city,
-                        "lat": r.lat,
-                        "lon": r.lon,
-                        "attempts": made,
-                        "http_status": status,
-                        "error": error,
-                        "fetched_at": pd.Timestamp.now(tz="UTC"),
-                        "payload": body,
-                    }
-                )
+            with ThreadPoolExecutor(threads) as pool:  # one that waits for a dead location doesn't hold up the others
+                rows = list(pool.map(outcome, pdf.itertuples(index=False)))
             out = pd.DataFrame(rows, columns=schemas.FETCH_OUTCOMES.fieldNames())
             out["http_status"] = out["http_status"].astype("Int32")
             yield out
@@ -115,13 +116,14 @@ def fetch_forecasts(
     timeout: float = TIMEOUT_SECONDS,
     retry_delay: float = RETRY_DELAY_SECONDS,
     parallelism: int | None = None,
+    threads: int = 8,
 ) -> DataFrame:
-    """The outcome of one fetch per request row, computed on executors (lazy: land it once)."""
+    """The outcome of one fetch per request row, computed on executors, `threads` at a time in each task (lazy: land it once)."""
     spark = requests.sparkSession
     ship_package(spark)
     n = parallelism or spark.sparkContext.defaultParallelism
     spread = requests.select("city", "lat", "lon", "start_date", "end_date", "run_mode").repartition(n)
-    fn = _fetch_partitions(int(run_id), transport, base_url, attempts, timeout, retry_delay)
+    fn = _fetch_partitions(int(run_id), transport, base_url, attempts, timeout, retry_delay, threads)
     return spread.mapInPandas(fn, schemas.FETCH_OUTCOMES)
 
 
@@ -162,3 +164,25 @@ def recorded_outcomes(requests: DataFrame, run_id: int, replies: DataFrame, atte
         F.col("reply.ended_at").alias("fetched_at"),
         F.when(status < 400, F.col("reply.body")).alias("payload"),
     )
+
+
+def outcomes_of_ranges(locations: DataFrame, ranges: list[tuple[dt.date, dt.date]], outcomes: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Query the forecast service like a table: each distinct listed location's outcome for each date range.
+
+    `outcomes` takes (requests, run id), as `fetch_forecasts` and `recorded_outcomes` do.
+    """
+    spans = F.array(*(F.struct(F.lit(a).alias("start_date"), F.lit(b).alias("end_date")) for a, b in sorted(set(ranges))))
+    requests = locations.select("city", "lat", "lon").distinct().withColumn("span", F.explode(spans))
+    requests = requests.select("city", "lat", "lon", "span.*", F.lit("Manual").alias("run_mode"))
+    return outcomes(requests, 0).select(
+        "city",
+        "lat",
+        "lon",
+        F.col("requested_start").cast("date").alias("start_date"),
+        F.col("requested_end").cast("date").alias("end_date"),
+        "attempts",
+        "http_status",
+        "error",
+        "fetched_at",
+        "payload",
+    )
