@@ -30,8 +30,8 @@ def test_whole_pipeline_of_odd_and_empty_tables(spark):
         docs.write.parquet(f"{folder}/documents.parquet")
         spark.createDataFrame([(9, 0, 0)] if rows else [], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
         found = {i for r in corpus_pipeline.run(spark, folder).collect() for i in r["doc_ids"]}
-        copies = {None, 1, 8}  # texts that differ in capitals at most
-        assert found - copies == ({2, 3, 4, 5, 7, 9, 10, 11, 12} if rows else set())
+        copies = {None, 8}  # equal texts
+        assert found - copies == ({1, 2, 3, 4, 5, 7, 9, 10, 11, 12} if rows else set())
         assert len(found & copies) == (1 if rows else 0)
 
 

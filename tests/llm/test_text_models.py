@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
 from pyspark.sql import functions as F
 
 from tests.llm.rows import frame, odd_texts, prose
