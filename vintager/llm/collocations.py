@@ -8,9 +8,10 @@ only where all of their parts are frequent, since no phrase is more frequent
 than its parts.
 
 Two phrases can share a fingerprint. Within a task every occurrence is compared
-with the text that its pointer names. Between tasks, the texts behind the
-pointers of frequent fingerprints are read and counted by text. So counts are exact,
-and no text of a rare phrase is ever written out.
+with the text that its pointer names, and another phrase than that is counted by itself. Between
+tasks, a second fingerprint of that text, by another polynomial, tells such phrases apart.
+At last one pointer for each frequent phrase is followed to its text, so
+no text of a rare phrase is ever written out.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ MOST_FILTER_BITS = 1 << 27
 END = b"\xff"
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + b".,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 10)
 
-BASE = 0x9E3779B97F4A7C15  # of the polynomial, modulo 2**64
-BACK = pow(BASE, -1, 2**64)
+BASE, OTHER = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # of the polynomials, modulo 2**64
 
 
 def normalised(text: str | None) -> bytes:
@@ -58,17 +58,18 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, out=out)
 
 
-def prefix_sums(raw: np.ndarray) -> np.ndarray:
+def prefix_sums(raw: np.ndarray, base: int = BASE) -> np.ndarray:
     """The polynomial's value for every beginning of the bytes `raw`."""
-    sums = powers(BASE, len(raw) + 1)
+    sums = powers(base, len(raw) + 1)
     sums[1:] = np.cumsum(np.multiply(sums[:-1], raw, out=sums[:-1]), out=sums[:-1])
     sums[0] = 0
     return sums
 
 
-def fingerprints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int = 1 << 12) -> np.ndarray:
+def fingerprints(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = BASE, step: int = 1 << 12) -> np.ndarray:
     """A 64-bit fingerprint of each stretch of a text, the same wherever it stands."""
-    back = powers(BACK, step)[starts % step] * powers(pow(BACK, step, 2**64), len(sums) // step + 1)[starts // step]
+    inverse = pow(base, -1, 2**64)
+    back = powers(inverse, step)[starts % step] * powers(pow(inverse, step, 2**64), len(sums) // step + 1)[starts // step]
     return (sums[ends] - sums[starts]) * back
 
 
@@ -155,9 +156,11 @@ def _count(lengths, frequent, bits, batches):
             times = np.add.reduceat(~unlike, heads, dtype=np.int64) if len(heads) else heads
             kept = np.concatenate([heads, lone])
             place = starts[at[kept]]
+            second = mixed(fingerprints(prefix_sums(raw, OTHER), place, place + sizes[kept], OTHER) ^ salt[at[kept]])
             text = np.searchsorted(offsets, place, side="right") - 1
             yield {
                 "print": found[kept].view(np.int64),
+                "second": (second >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 "times": np.concatenate([times, np.ones(len(lone), np.int64)]),
                 "row": np.array(chunk["row"], np.int64)[text],
                 "start": (place - offsets[text]).astype(np.int32),
@@ -187,18 +190,18 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST_TIMES, bits: int = 64)
     for lengths in ((1,), (2,), (3, 4)):
         counted = map_rows(
             texts.select("row", "lang", "text"),
-            "print long, times long, row long, start int, size int",
+            "print long, second int, times long, row long, start int, size int",
             functools.partial(_count, lengths, frequent, bits),
         )
-        in_all = F.sum("times").over(Window.partitionBy("print"))
-        counted = stored(counted.withColumn("in_all", in_all).where(F.col("in_all") >= least).drop("in_all"), "frequent")
-        found.append(counted.drop("print"))
+        pointer = [F.first(c).alias(c) for c in ("row", "start", "size")]  # all three of the same occurrence
+        counted = counted.groupBy("print", "second").agg(F.sum("times").alias("times"), *pointer)
+        counted = stored(counted.where(F.col("times") >= least), "frequent")
+        found.append(counted.drop("print", "second"))
         if max(lengths) < MOST_WORDS:  # beyond the filter's largest size more phrases are counted than needed
             hashes = counted.select(F.col("print").alias("hash")).distinct()
             frequent = bloom_filter(hashes, min(MOST_FILTER_BITS, filter_size(hashes.count())))
     places = functools.reduce(DataFrame.union, found).groupBy("row").agg(F.collect_list(F.struct("start", "size", "times")).alias("places"))
-    read = map_rows(texts.join(places, "row").select("lang", "text", "places"), "lang string, phrase string, times long", _read)
-    return read.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    return map_rows(texts.join(places, "row").select("lang", "text", "places"), "lang string, phrase string, times long", _read)
 
 
 def collocations(
