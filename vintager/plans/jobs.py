@@ -247,7 +247,7 @@ def lead_bias_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_ranges(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
-    return hist.forecast_ranges(h, params.newest_pull(h))
+    return hist.forecast_ranges(h, params.newest_pull(h) or dt.datetime.now(dt.timezone.utc))
 
 
 def load_volume(spark: SparkSession, root: str) -> DataFrame:
