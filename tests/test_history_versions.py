@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintager import schemas
-from vintager.operators import versions
+from vintager.operators import quality, versions
+from vintager.plans import refresh
 from vintager.session import fresh_folder
 from vintager.sinks import warehouse
 from vintager.sinks.warehouse import HistoryError, Warehouse
@@ -116,3 +117,25 @@ def test_a_job_that_stops_before_the_switch_changes_nothing(spark, odd, monkeypa
     assert rows(again.raw_history()) == rows(again.whole_history()) == before
     JOBS[job](again)
     assert rows(again.whole_history()) + rows(again.withdrawn_history()) == (Counter(set(before)) if job == "compact" else before)
+
+
+def test_one_spelling_for_each_place(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "city-keys")
+    wh.load_codes(spark.createDataFrame([(1, "Clear")], schemas.WEATHER_CODES))
+    day = "2026-01-05"
+    wh.append_history(pulls(spark, (1, "Åre", day, 1.0), (1, "Åre", day, 1.0), (2, "åre ", day, 2.0), (2, "Åre", day, 0.5), (3, "b", day, 3.0), (3, "B", day, 4.0), (1, None, day, 5.0)))
+    wh.archive_history(dt.datetime(2026, 1, 2))
+    before = rows(wh.whole_history().drop("city").withColumn("city", F.lit(None)))
+    wh.replace_locations(spark.createDataFrame([("åre ", 1.0, 2.0), ("b", 1.0, 3.0), ("New", 1.0, 4.0), ("new", 1.0, 4.0), (None, 1.0, 4.0)], schemas.LOCATIONS))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "write_text", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.repair_city_keys(wh, dt.date(2026, 1, 5))
+    assert wh.raw_history().where("city = 'åre '").count() == 1
+    for tied in (0.5, 2.0):  # the second run finds one spelling, so that the measures decide between tied rows
+        found = {(r["city"], r["old_city"], r["temperature_2m_max"]) for r in refresh.repair_city_keys(wh, dt.date(2026, 1, 5)).collect()}
+        assert found == {("Åre", "Åre", tied), ("B", "B", 4.0), (None, None, 5.0)}
+        assert quality.city_key_variants(wh.whole_history()).isEmpty()
+        assert rows(wh.whole_history().drop("city").withColumn("city", F.lit(None))) == before
+        assert sorted(str(r["city"]) for r in wh.locations().collect()) == ["B", "New", "New", "None", "Åre"]
+        assert {r["city"] for r in wh.mart().collect()} == {"Åre", "B", None}

@@ -29,6 +29,8 @@ READS_LOOKUP = {
     "daily_refresh",
     "incremental_refresh",
     "backfill_range",
+    "city_key_repair",
+    "gap_stand_ins",
 }
 
 

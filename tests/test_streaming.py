@@ -7,6 +7,7 @@ resumes from the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from vintager.operators import history as hist
 from vintager.operators import ingest, versions
 from vintager.sources import tables
-from vintager.streaming import latest, outcomes, volume
+from vintager import schemas
+from vintager.streaming import deadlines, latest, outcomes, volume
 
 
 def _land_in_pieces(df, folder, pieces, seed):
@@ -72,3 +74,32 @@ def test_outcome_stream_with_late_files_a_restart_and_a_replayed_batch(spark, od
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.where(F.col("outcome") == "ok").count() == 0
     assert quarantined.count() > 0
+
+
+def test_runs_are_reported_at_their_deadline_and_corrected_by_late_rows(spark):
+    work = tempfile.mkdtemp(prefix="stream-deadlines-")
+    places = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0), (None, 3.0, 3.0)], schemas.LOCATIONS)
+
+    def land(*found):
+        """Made-up outcomes: (run, city, minute at which its fetch finished)."""
+        rows = [{"run_id": r, "city": c, "fetched_at": dt.datetime(2026, 1, 1, 6, m, tzinfo=dt.timezone.utc)} for r, c, m in found]
+        rows = [tuple(r.get(c) for c in schemas.FETCH_OUTCOMES.fieldNames()) for r in rows]
+        spark.createDataFrame(rows, schemas.FETCH_OUTCOMES).coalesce(1).write.mode("append").parquet(f"{work}/src")
+
+    def late():
+        found = deadlines.watch_deadlines(spark, f"{work}/src", places, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
+        return {r["run_id"]: (r["missing"], r["missing_cities"]) for r in found.collect()}
+
+    land((1, "a", 0), (1, "unlisted", 4))
+    assert late() == {}  # its time isn't up
+    land((2, "a", 5), (2, "b", 6))
+    assert late() == {1: (2, ["b", "c"])}  # run 1 sent nothing more
+    land((1, "b", 5), (1, "c", 6), (2, None, 9))  # b came in time, c too late
+    assert late() == {1: (1, ["c"])}
+    land((3, "a", 10), (2, "c", 10), (1, "c", 3), (1, "c", 3))
+    assert late() == {}
+    land((3, "b", 20))
+    assert late() == {3: (2, ["b", "c"])}
+    again = deadlines._processor(f"{work}/out", places, deadlines.LIMIT)
+    again(spark.read.schema(schemas.FETCH_OUTCOMES).parquet(f"{work}/src"), 1000)
+    assert late() == {3: (2, ["b", "c"])}

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintager import schemas
-from vintager.operators import intervals, nearest, seasons, staging, summaries, versions
+from vintager.operators import backtest, intervals, nearest, seasons, staging, summaries, versions
 from vintager.plans import refresh
 from vintager.sinks.warehouse import Warehouse
 from vintager.sources import fetch, tables
@@ -158,3 +158,33 @@ def test_runs_see_only_earlier_pulls(spark):
     log = spark.createDataFrame([("p", end, day, dt.datetime(2026, 1, 7))] * 2 + [("q", end, day, day), ("p", end, None, day)], "pipeline_name string, date_updated_utc timestamp, min_date_ran timestamp_ntz, max_date_ran timestamp_ntz")
     rows = intervals.forecast_seen_by_run(log, history, "p").select("forecast_date", "cities", F.dayofmonth("newest_pull"), "mean_max").collect()
     assert {tuple(r) for r in rows} == {(dt.date(2026, 1, 5), 2, 2, 2.0), (dt.date(2026, 1, 6), 1, 1, None)}
+
+
+def test_a_month_is_corrected_by_what_was_known_before_it(spark):
+    # Made-up forecasts: January's are 2 degrees too low, and a later pull in February says 10 degrees.
+    rows = pulls(
+        spark, (1, "a", "2026-01-03", 8.0), (3, "a", "2026-01-03", 10.0), (2, "a", "2026-01-04", 4.0), (4, "a", "2026-01-04", 6.0),
+        (31, "a", "2026-02-02", 5.0), (31, "b", "2026-02-02", 7.0),
+    )
+    later = rows.limit(0)
+    for city, day, high in (("a", "2026-02-02", 8.0), ("b", "2026-02-02", 9.0), ("a", "2026-01-03", 20.0)):
+        row = pulls(spark, (1, city, day, high)).withColumn("date_updated", F.lit(dt.datetime(2026, 2, 2, 6, tzinfo=UTC)))
+        later = later.unionByName(row)
+    found = backtest.forecast_backtest(rows.unionByName(later).unionByName(rows)).collect()
+    assert [tuple(r)[:4] for r in found] == [(dt.date(2026, 2, 1), 2, 2, 2)]
+    assert found[0]["raw_error"] == 2.5 and abs(found[0]["corrected_error"] - 0.5) < 1e-9
+
+
+def test_the_nearest_forecast_stands_in(spark):
+    # Made-up places on the equator, a degree of longitude apart.
+    at = {"a": 0.0, "b": 1.0, "c": -1.0, "d": 4.0, "A ": 0.0}
+    places = spark.createDataFrame([(c, 0.0, x) for c, x in at.items()] * 2 + [("far", 0.0, 90.0), ("far", 0.0, 179.5), ("e", 0.0, -179.5), ("nowhere", None, 1.0)], schemas.LOCATIONS)
+    day = lambda n: dt.date(2026, 1, n)
+    mart = [("b", 1), ("c", 1), ("unlisted", 1), ("d", 2), ("far", 2), ("A ", 3), ("b", 3), ("nowhere", 4)]
+    mart = spark.createDataFrame([(c, day(n), f"{c}{n}", None, None, None) for c, n in mart], "city string, forecast_date date, weather_code_def string, temperature_2m_max_c decimal(10,2), temperature_2m_min_c decimal(10,2), rain_sum_mm decimal(10,2)")
+    gaps = [(day(n), "a") for n in (1, 2, 3, 4)] + [(day(2), "e"), (day(1), "nowhere")]
+    found = nearest.gap_stand_ins(spark.createDataFrame(gaps, "cdate date, city string"), mart, places).collect()
+    got = {(r["cdate"].day, r["city"]): (r["near_city"], r["weather_code_def"]) for r in found}
+    none = (None, None)
+    assert len(found) == len(gaps)
+    assert got == {(1, "a"): ("b", "b1"), (2, "a"): ("d", "d2"), (3, "a"): ("A ", "A 3"), (4, "a"): none, (2, "e"): ("far", "far2"), (1, "nowhere"): none}

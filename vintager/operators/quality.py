@@ -94,11 +94,16 @@ def expected_city_gaps(keys: DataFrame, locations: DataFrame, as_of) -> DataFram
     return _missing(grid, keys, as_of).select("cdate", "city")
 
 
+def date_window_rows(rows: DataFrame, as_of) -> DataFrame:
+    """Rows whose forecast day lies within 7 days of `as_of`."""
+    d = _as_date(as_of)
+    return rows.where(F.col("forecast_date").between(F.date_sub(d, GAP_DAYS), F.date_add(d, GAP_DAYS)))
+
+
 def date_window(mart: DataFrame, as_of) -> DataFrame:
     """Mart rows within 7 days of `as_of`, with their day offset."""
-    d = _as_date(as_of)
-    inside = mart.where(F.col("forecast_date").between(F.date_sub(d, GAP_DAYS), F.date_add(d, GAP_DAYS)))
-    return inside.select("city", "forecast_date", F.datediff("forecast_date", d).alias("day_offset"))
+    inside = date_window_rows(mart, as_of)
+    return inside.select("city", "forecast_date", F.datediff("forecast_date", _as_date(as_of)).alias("day_offset"))
 
 
 def unaccepted_codes(mart: DataFrame, codes: DataFrame) -> DataFrame:

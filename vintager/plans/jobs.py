@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from vintager.functions import calendar
 from vintager.operators import history as hist
-from vintager.operators import ingest, intervals, mart, nearest, quality, reports, runlog, seasons, staging, summaries, versions
+from vintager.operators import backtest, ingest, intervals, mart, nearest, quality, reports, runlog, seasons, staging, summaries, versions
 from vintager.plans import params, refresh
 from vintager.sinks.warehouse import Warehouse
 from vintager.sources import fetch, tables
+from vintager.streaming import deadlines as deadline_stream
 from vintager.streaming import latest as latest_stream
 from vintager.streaming import outcomes as outcome_stream
 from vintager.streaming import volume as volume_stream
@@ -245,6 +246,11 @@ def lead_bias_fit(spark: SparkSession, root: str) -> DataFrame:
     return hist.lead_bias_fit(_history(spark, root))
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's forecast errors with and without the correction learnt before it."""
+    return backtest.forecast_backtest(_history(spark, root))
+
+
 def forecast_ranges(spark: SparkSession, root: str) -> DataFrame:
     h = _history(spark, root)
     return hist.forecast_ranges(h, params.newest_pull(h) or dt.datetime.now(dt.timezone.utc))
@@ -304,6 +310,13 @@ def nearest_locations(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest_locations(tables.locations(spark, root))
 
 
+def gap_stand_ins(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest available forecast for every day that a listed location lacks around the newest pull."""
+    around = quality.date_window_rows(staging.with_forecast_date(_history(spark, root)), _as_of_day(spark, root))
+    current = mart.forecast_mart(around.drop("forecast_date"), tables.weather_codes(spark, root))
+    return nearest.gap_stand_ins(expected_city_gaps(spark, root), current, tables.locations(spark, root))
+
+
 def forecast_source(spark: SparkSession, root: str) -> DataFrame:
     """Every listed location's outcome for every range that was asked for, with recorded replies in place of the service."""
     replies = tables.service_replies(spark, root)
@@ -446,6 +459,13 @@ def load_rollback(spark: SparkSession, root: str) -> DataFrame:
     return refresh.roll_back_load(wh, dt.datetime(2026, 8, 1), dt.datetime(2026, 8, 15), _as_of_day(spark, root))
 
 
+def city_key_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Unite the spellings of every place in the history and the listed locations; returns the current rows."""
+    wh = _loaded_warehouse(spark, root, "city-keys")
+    wh.replace_locations(tables.locations(spark, root))
+    return refresh.repair_city_keys(wh, _as_of_day(spark, root))
+
+
 def locations_reload(spark: SparkSession, root: str) -> DataFrame:
     """Replace the locations dimension (loaded once before) with the stored locations."""
     wh = Warehouse.fresh(spark, "locations-reload")
@@ -478,3 +498,7 @@ def streaming_run_status(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_load_volume(spark: SparkSession, root: str) -> DataFrame:
     return volume_stream.streaming_load_volume(spark, root)
+
+
+def streaming_run_deadline(spark: SparkSession, root: str) -> DataFrame:
+    return deadline_stream.streaming_run_deadline(spark, root)

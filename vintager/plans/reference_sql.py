@@ -9,8 +9,9 @@ sketch, a preview of any rows, a top-k with ties) have no entry.
 from __future__ import annotations
 
 from vintager.operators import history as hist
-from vintager.operators import ingest, intervals, mart, quality, reports, runlog, staging, versions
+from vintager.operators import backtest, ingest, intervals, mart, nearest, quality, reports, runlog, spelling, staging, versions
 from vintager.plans import params
+from vintager.streaming import deadlines
 
 STAGING = staging.FORECAST_STAGING_SQL
 MART = mart.FORECAST_MART_SQL
@@ -113,6 +114,10 @@ REFERENCE_SQL: dict[str, str] = {
     "run_log_record": RUN_LOG_RECORD,
     "version_intervals": intervals.VERSION_INTERVALS_SQL,
     "forecast_seen_by_run": intervals.FORECAST_SEEN_BY_RUN_SQL,
+    "gap_stand_ins": nearest.GAP_STAND_INS_SQL.format(gaps=EXPECTED_CITY_GAPS, mart=MART),
+    "forecast_backtest": backtest.FORECAST_BACKTEST_SQL,
+    "city_key_repair": spelling.CITY_KEY_REPAIR_SQL,
+    "streaming_run_deadline": deadlines.STREAMING_RUN_DEADLINE_SQL,
     "forecast_mart": MART,
     "forecast_staging": STAGING,
     "latest_per_key": versions.LATEST_PER_KEY_SQL,

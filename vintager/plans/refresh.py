@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintager import schemas
-from vintager.operators import ingest, mart as mart_ops, quality, runlog, staging, versions
+from vintager.operators import ingest, mart as mart_ops, quality, runlog, spelling, staging, versions
 from vintager.plans import params
 from vintager.sinks.warehouse import COMPLETE, OUTCOMES, Warehouse
 from vintager.sources.fetch import land_outcomes
@@ -324,3 +324,17 @@ def roll_back_load(wh: Warehouse, start: dt.datetime, end: dt.datetime, as_of, p
         status = ingest.SUCCESS if failure is None else ingest.ERROR
         summary = _empty_run(wh, ingest.MANUAL, (start.date(), end.date()), count, status, failure)
         wh.append_run_log(runlog.log_rows(summary, pipeline_name, dt.datetime.now(dt.timezone.utc), round(time.monotonic() - started, 2)))
+
+
+def repair_city_keys(wh: Warehouse, as_of) -> DataFrame:
+    """Give all rows and listings of a place one spelling, then rebuild and check the mart.
+
+    Returns the current rows, each with the city text it had before. A run that stops midway
+    is completed by the next one, which finds the same spellings; after that nothing changes.
+    """
+    names = wh.derived("respellings", spelling.respellings(wh.whole_history(), wh.locations()))
+    rows = wh.respell_history(names)
+    listed = wh.derived("respelled_locations", spelling.respelled(wh.locations(), names).drop("old_city"))
+    wh.replace_locations(listed)
+    build(wh, as_of)
+    return spelling.current_respelled(rows)

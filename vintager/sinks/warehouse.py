@@ -35,7 +35,7 @@ from vintager import schemas
 from vintager.functions import clock
 from vintager.functions.columns import iso_date
 from vintager.operators import mart as mart_ops
-from vintager.operators import ingest, staging, versions
+from vintager.operators import ingest, spelling, staging, versions
 from vintager.session import fresh_folder, path_exists, read_text, write_text
 
 LAYERS = ("raw", "staging", "marts", "seeds", "test_failures", "main")
@@ -242,6 +242,32 @@ class Warehouse:
         self._switch({**self._version(), "live": [{"path": target}]})
         return proof
 
+    def respell_history(self, names: DataFrame) -> DataFrame:
+        """Give every row of the history, archived and withdrawn ones too, the spelling that `names` keeps for its city.
+
+        Writes new folders and switches to them in one step, once a fingerprint per pull
+        date shows that all else is as before. Returns the live rows with the
+        text each had before in `old_city`.
+        """
+        self.ensure_history()
+        old, new = self._version(), {}
+        plain = [c for c in schemas.HISTORY_COLUMNS if c != "city"]
+        print_of = lambda rows: rows.groupBy(clock.utc_date("date_updated").alias("pull_date")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*plain).cast("decimal(38,0)")).alias("print")
+        )
+        for kind, folders in old.items():
+            new[kind] = [{"path": self._fresh_history("respelled")}] if folders else []
+            if folders:
+                before, target = self._rows_of(folders).select(*schemas.HISTORY_COLUMNS), new[kind][0]["path"]
+                self._created(target)
+                self._write_history(spelling.respelled(before, names), target, "append")
+                if not print_of(before).exceptAll(print_of(self._rows_of(new[kind]))).isEmpty():
+                    raise HistoryError(f"{target} doesn't hold the rows that it should")
+        self.mark_current(BEHIND)
+        self._switch(new)
+        schema = _with_field(schemas.HISTORY, "old_city", T.StringType())
+        return self.spark.read.schema(schema).parquet(new["live"][0]["path"]).select(*schema.fieldNames())
+
     def _set_aside(self, start: int | None, end: int, moved: list[dict], stay: list[dict], to: str) -> None:
         """Take a period of stamps out of the live folders. Its rows lie in `moved` now, and in `stay` if they remain live."""
         version = self._version()
