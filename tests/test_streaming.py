@@ -16,6 +16,8 @@ from vintager.operators import history as hist
 from vintager.operators import ingest, versions
 from vintager.sources import tables
 from vintager import schemas
+from vintager.session import path_exists
+from vintager.sinks.warehouse import Warehouse
 from vintager.streaming import deadlines, latest, outcomes, volume
 
 
@@ -40,6 +42,36 @@ def test_latest_stream_with_late_files_and_a_restart(spark, odd):
     _land_in_pieces(first, src, 3, seed=2)
     result = latest.maintain_latest(spark, src, out, ck, max_files_per_trigger=2)
     _same(result, versions.latest_per_key(h))
+    again = latest._merger(out)  # a batch processed twice, and one with older rows only
+    again(versions.latest_per_key(h), 1000)
+    again(versions.latest_per_key(h), 1000)
+    again(h.where("date_updated < '2020-01-01'"), 1001)
+    _same(latest.current_table(spark, out), versions.latest_per_key(h))
+
+
+def test_current_table_holds_one_row_per_key_and_writes_only_changed_months(spark):
+    out = tempfile.mkdtemp(prefix="stream-current-")
+
+    def pulls(*found):
+        rows = [{"date_updated": dt.datetime(2026, 1, d), "time": t, "city": c, "weather_code": w} for d, t, c, w in found]
+        return spark.createDataFrame([tuple(r.get(c) for c in schemas.HISTORY_COLUMNS) for r in rows], schemas.HISTORY)
+
+    def rows():
+        return sorted(latest.current_table(spark, out).select("time", "city", "weather_code").collect(), key=str)
+
+    merge = latest._merger(out)
+    assert rows() == []
+    merge(pulls(), 0)
+    merge(pulls((1, "2026-01-05", "a", 1), (1, "2026-02-05", "a", 2), (1, None, None, 3), (1, "no day", "a", 4)), 1)
+    first = latest._folders(spark, out)
+    merge(pulls((2, "2026-01-05", "a", 5), (2, "2026-01-06", "a", 6), (2, None, None, 7)), 2)
+    second = latest._folders(spark, out)
+    assert first["2026-02"] == second["2026-02"] and first["2026-01"] != second["2026-01"]
+    want = [("2026-01-05", "a", 5), ("2026-01-06", "a", 6), ("2026-02-05", "a", 2), (None, None, 7), ("no day", "a", 4)]
+    assert [tuple(r) for r in rows()] == sorted(want, key=lambda r: str(spark.createDataFrame([r], "time string, city string, weather_code int").first()))
+    merge(pulls((3, "2026-01-07", "a", 8)), 3)
+    assert not path_exists(spark, first["2026-01"]) and path_exists(spark, second["2026-01"])
+    assert len(rows()) == 6
 
 
 def test_volume_stream_with_late_files_and_a_restart(spark, odd):
@@ -60,16 +92,24 @@ def test_outcome_stream_with_late_files_a_restart_and_a_replayed_batch(spark, od
     src, out, ck = f"{work}/src", f"{work}/out", f"{work}/ck"
     first, second = landed.randomSplit([0.5, 0.5], seed=11)
     _land_in_pieces(second, src, 2, seed=1)
-    outcomes.ingest_outcomes(spark, src, out, ck, max_files_per_trigger=1)
+    warehouse = Warehouse(spark, f"{work}/warehouse")
+    appended = tables.history(spark, odd)
+    warehouse.append_history(appended)
+    outcomes.ingest_outcomes(spark, src, out, ck, warehouse, max_files_per_trigger=1)
     _land_in_pieces(first, src, 2, seed=2)
-    outcomes.ingest_outcomes(spark, src, out, ck)
+    outcomes.ingest_outcomes(spark, src, out, ck, Warehouse(spark, f"{work}/warehouse"))
     # Rows delivered again in a later batch, and that batch processed twice (as
     # after a crash before its commit), change nothing.
-    replay = outcomes._processor(out, history=True, status=True)
+    replay = outcomes._processor(out, history=warehouse, status=True)
     again = spark.read.parquet(src)
     replay(again, 1000)
     replay(again, 1000)
-    _same(outcomes.history_table(spark, out), ingest.extract_batch(landed))
+    _same(warehouse.streamed_history(), ingest.extract_batch(landed))
+    _same(warehouse.raw_history(), appended.unionByName(ingest.extract_batch(landed)))
+    warehouse.append_history(appended.limit(5))  # batch loads go on beside the stream
+    everything = appended.unionByName(ingest.extract_batch(landed))
+    warehouse.compact_history()
+    _same(warehouse.raw_history(), everything.distinct())
     _same(outcomes.status_table(spark, out), ingest.run_summary(landed))
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.where(F.col("outcome") == "ok").count() == 0

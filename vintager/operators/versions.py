@@ -134,12 +134,6 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_at_cutoff(history: DataFrame, cutoff) -> DataFrame:
-    """Current-row table built incrementally: rows before `cutoff` as the existing table, the rest merged in."""
-    existing = latest_per_key(pulled_until(history, cutoff, inclusive=False))
-    return merge_current(existing, pulled_since(history, cutoff))
-
-
 def snapshot_diff(history: DataFrame, t1, t2) -> DataFrame:
     """Keys whose current row was added or replaced between instants t1 and t2.
 

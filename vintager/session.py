@@ -118,6 +118,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     files.rename(fs.makeQualified(fresh), fs.makeQualified(_fs(spark, path)[0]), options)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small text file, or None when it does not exist."""
     hpath, fs = _fs(spark, path)

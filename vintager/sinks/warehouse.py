@@ -10,7 +10,8 @@ based, so no metastore is needed, and every read uses the declared schema.
   archiving and withdrawal first write whole new folders and then replace that
   file in one step, so readers see all of a change or nothing of it, and a
   job that stops midway loses nothing. A stored history of another owner can be
-  read in place, without a copy.
+  read in place, without a copy. Rows that a stream brings lie in a live folder of
+  their own, by run, because outcomes that land late change their run's stamp.
 - The current-row table (newest raw row per key) is partitioned by forecast
   month and merged in place: a batch rewrites only the months it touches.
 - Dimensions (locations, the code seed) are replaced wholesale.
@@ -37,6 +38,7 @@ from vintager.functions.columns import iso_date
 from vintager.operators import mart as mart_ops
 from vintager.operators import ingest, spelling, staging, versions
 from vintager.session import fresh_folder, path_exists, read_text, write_text
+from vintager.streaming.common import overwrite_partitions
 
 LAYERS = ("raw", "staging", "marts", "seeds", "test_failures", "main")
 
@@ -171,6 +173,9 @@ class Warehouse:
             if folder.get("foreign"):
                 part = self.spark.read.parquet(folder["path"]).to(schemas.HISTORY)
                 part = part.withColumn("pull_date", clock.utc_date("date_updated"))
+            elif folder.get("by_run"):
+                part = self.spark.read.schema(_with_field(schemas.HISTORY, "run_id", T.LongType())).parquet(folder["path"])
+                part = part.drop("run_id").withColumn("pull_date", clock.utc_date("date_updated"))
             else:
                 part = self.spark.read.schema(schema).parquet(folder["path"])
             for start, end in folder.get("without", ()):
@@ -215,6 +220,29 @@ class Warehouse:
         dated = rows.withColumn("pull_date", clock.utc_date("date_updated"))
         _balanced(dated, "pull_date").write.mode(mode).partitionBy("pull_date").parquet(path)
 
+    def _streamed(self) -> list[dict]:
+        return [folder for folder in self._version()["live"] if folder.get("by_run")]
+
+    def streamed_history(self) -> DataFrame:
+        """The live rows of streamed runs."""
+        return self._rows_of(self._streamed()).select(*schemas.HISTORY_COLUMNS)
+
+    def replace_streamed_runs(self, rows: DataFrame) -> None:
+        """Put the rows of whole runs, with their `run_id`, in place of what was streamed of these runs before.
+
+        All other rows stay as they are. Once the history was compacted or respelled,
+        runs streamed before are like any other rows: if more of such a run lands,
+        its rows are added with the new stamp, as newer versions.
+        """
+        self.ensure_history()
+        if not self._streamed():
+            path, version = self._fresh_history("streamed"), self._version()
+            rows.where("false").write.partitionBy("run_id").parquet(path)
+            self._switch({**version, "live": [{"path": path, "by_run": True}, *version["live"]]})
+        self.mark_current(BEHIND)
+        overwrite_partitions(rows, self._streamed()[0]["path"], "run_id")
+        self._history = None
+
     def compact_history(self) -> DataFrame:
         """Rewrite the live history without exact repeated rows, as a new version, and switch to it.
 

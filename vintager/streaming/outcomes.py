@@ -9,7 +9,8 @@ all its outcomes are in. Each micro batch therefore:
 2. quarantines the outcomes whose document cannot be loaded;
 3. recomputes, for only the runs it touched, their load batch and their
    status from everything landed for those runs (exact repeats counted once),
-   and replaces those runs' partitions of the history and status tables.
+   and replaces those runs' rows in the warehouse's history, which batch loads
+   append to as well, and in the status table.
 
 Runs not touched by a batch are never rewritten, so the work per batch grows
 with the runs it touches, not with the table.
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 from vintager import schemas
 from vintager.operators import ingest
+from vintager.sinks.warehouse import Warehouse
+from vintager.sources import tables
 from vintager.streaming.common import overwrite_partitions, run_to_completion, stream_folders, stream_source
 
 LANDED_SCHEMA = T.StructType(
@@ -30,37 +33,31 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def _landed(spark: SparkSession, output: str, run_ids: list[int]) -> DataFrame:
+def _landed(spark: SparkSession, output: str, runs: DataFrame) -> DataFrame | None:
+    """Everything landed for these runs, or None if there are none. Only folders in the range of their ids are read."""
+    ends = runs.agg(F.min("run_id").alias("low"), F.max("run_id").alias("high")).first()
+    if ends["low"] is None:
+        return None
     landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{output}/landed")
-    return landed.where(F.col("run_id").isin(run_ids)).drop("batch_id")
+    return landed.where(F.col("run_id").between(ends["low"], ends["high"])).join(runs, "run_id", "left_semi").drop("batch_id")
 
 
-def _processor(output: str, history: bool, status: bool):
+def _processor(output: str, history: Warehouse | None, status: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         rows = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         overwrite_partitions(rows, f"{output}/landed", "run_id", "batch_id")
         ingest.quarantine(batch).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
-        run_ids = [r["run_id"] for r in batch.select("run_id").distinct().collect() if r["run_id"] is not None]
-        batch.unpersist()
-        if not run_ids:
-            return
-        outcomes = _landed(spark, output, run_ids)
-        if history:
-            overwrite_partitions(ingest.extract_batch_by_run(outcomes), f"{output}/history", "run_id")
-        if status:
+        outcomes = _landed(batch.sparkSession, output, batch.select("run_id").distinct())
+        if outcomes and history:
+            history.replace_streamed_runs(ingest.extract_batch_by_run(outcomes))
+        if outcomes and status:
             overwrite_partitions(ingest.run_summary(outcomes), f"{output}/status", "run_id")
+        batch.unpersist()
 
     return process
 
 
-def history_table(spark: SparkSession, output: str) -> DataFrame:
-    """The raw-history rows ingested so far, in the history layout."""
-    schema = T.StructType(list(schemas.HISTORY.fields) + [T.StructField("run_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{output}/history").select(*schemas.HISTORY_COLUMNS)
-
-
 STATUS_COLUMNS = (
     "run_id",
     "date_updated",
@@ -97,22 +94,28 @@ def ingest_outcomes(
     source: str,
     output: str,
     checkpoint: str,
-    history: bool = True,
+    history: Warehouse | None = None,
     status: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every outcome that has arrived under `source`; progress is kept in `checkpoint`."""
+    """Process every outcome that has arrived under `source`; progress is kept in `checkpoint`.
+
+    Rows go to the history of the warehouse `history`, if one is given.
+    """
     outcomes = stream_source(spark, source, schemas.FETCH_OUTCOMES, max_files_per_trigger)
     run_to_completion(outcomes, _processor(output, history, status), checkpoint)
 
 
 def streaming_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream all outcomes into a warehouse that holds the stored history; returns the rows of the streamed runs."""
     output, checkpoint = stream_folders(spark, "streaming-history-ingest")
-    ingest_outcomes(spark, f"{root.rstrip('/')}/fetch_outcomes.parquet", output, checkpoint, status=False)
-    return history_table(spark, output)
+    warehouse = Warehouse(spark, f"{output}/warehouse")
+    warehouse.adopt_history(tables.table_path(root, "pull_history"))
+    ingest_outcomes(spark, tables.table_path(root, "fetch_outcomes"), output, checkpoint, warehouse, status=False)
+    return warehouse.streamed_history()
 
 
 def streaming_run_status(spark: SparkSession, root: str) -> DataFrame:
     output, checkpoint = stream_folders(spark, "streaming-run-status")
-    ingest_outcomes(spark, f"{root.rstrip('/')}/fetch_outcomes.parquet", output, checkpoint, history=False)
+    ingest_outcomes(spark, tables.table_path(root, "fetch_outcomes"), output, checkpoint)
     return status_table(spark, output)
