@@ -160,6 +160,20 @@ def test_runs_see_only_earlier_pulls(spark):
     assert {tuple(r) for r in rows} == {(dt.date(2026, 1, 5), 2, 2, 2.0), (dt.date(2026, 1, 6), 1, 1, None)}
 
 
+def test_odd_maxima_leave_later_runs_alone(spark):
+    # Made-up maxima that no sum could give back, each replaced the day after.
+    odd = [1.0, float("nan"), float("inf"), 1e30, None, 2.0]
+    history = pulls(spark, *((d, "a", "2026-01-09", x) for d, x in enumerate(odd, 1)), (1, "b", "2026-01-09", 4.0), (4, "c", "2026-01-09", 6.0))
+    ends, day = [dt.datetime(2026, 1, d, 7, tzinfo=UTC) for d in range(1, 7)], dt.datetime(2026, 1, 9)
+    log = spark.createDataFrame([("p", end, day, day) for end in ends], "pipeline_name string, date_updated_utc timestamp, min_date_ran timestamp_ntz, max_date_ran timestamp_ntz")
+    seen = intervals.forecast_seen_by_run(log, history, "p")
+    assert "Join" not in seen._jdf.queryExecution().optimizedPlan().toString()  # runs don't meet the cities one by one
+    rows = seen.orderBy("date_updated_utc").select("cities", F.dayofmonth("oldest_pull"), F.dayofmonth("newest_pull"), "mean_max").collect()
+    assert [tuple(r)[:3] for r in rows] == [(2, 1, 1), (2, 1, 2), (2, 1, 3), (3, 1, 4), (3, 1, 5), (3, 1, 6)]
+    means = [r["mean_max"] for r in rows]
+    assert means[0] == 2.5 and math.isnan(means[1]) and means[2] == math.inf and means[3] > 1e29 and means[4:] == [5.0, 4.0]
+
+
 def test_a_month_is_corrected_by_what_was_known_before_it(spark):
     # Made-up forecasts: January's are 2 degrees too low, and a later pull in February says 10 degrees.
     rows = pulls(

@@ -7,7 +7,9 @@ window over the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintager import schemas
@@ -42,29 +44,68 @@ def known_at(intervals: DataFrame, instant) -> DataFrame:
     return intervals.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
+# The parts of a number whose sums go up and down with it, and what each counts for. NaN, infinities and
+# absurd values have sums of their own, because a sum that took them in could not give them back.
+PARTS = {"plain": 1.0, "absurd": 1.0, "nan": math.nan, "up": math.inf, "down": -math.inf}
+
+
+def _parts(number: Column) -> dict[str, Column]:
+    """What a number adds to the sum of each part; NULL adds nothing."""
+    size, one, endless = F.abs(number), F.lit(1.0), F.lit(math.inf)
+    found = {
+        "plain": F.when(size < 1e6, number),
+        "absurd": F.when((size >= 1e6) & (size < endless), number),
+        "nan": F.when(F.isnan(number), one),
+        "up": F.when(number == endless, one),
+        "down": F.when(number == -endless, one),
+    }
+    return {name: F.coalesce(part, F.lit(0.0)) for name, part in found.items()}
+
+
 def forecast_seen_by_run(run_log: DataFrame, history: DataFrame, pipeline_name: str) -> DataFrame:
     """What each logged run of a pipeline had to go on: per day of its range, the forecasts known when it ended.
 
-    Runs and versions of a city and day are merged in order of time, and every run takes
-    the last version before it. No run is compared with every version.
+    Every version of a city's forecast changes the totals of its day: one more city or none,
+    and its maximum in place of the former one. The changes are added up per pull, and a run takes the totals
+    as they stood at its end. No run meets the cities one by one.
     """
     run = ["date_updated_utc", "min_date_ran", "max_date_ran"]
     first, last = F.to_date("min_date_ran"), F.to_date("max_date_ran")
     runs = run_log.where(F.col("pipeline_name") == pipeline_name).select(*run).distinct().where(first <= last)
-    asked = runs.withColumn("forecast_date", F.explode(F.sequence(first, last)))
+    asked = runs.withColumn("forecast_date", F.explode(F.sequence(first, last))).withColumn("at", F.col("date_updated_utc"))
+
     pulls = history.select("city", iso_date("time").alias("forecast_date"), STAMP, "temperature_2m_max")
     pulls = pulls.where("city IS NOT NULL AND forecast_date IS NOT NULL")
     pulls = pulls.groupBy("city", "forecast_date", STAMP).agg(F.max("temperature_2m_max").cast("double").alias("high"))
-    asked = pulls.select("city", "forecast_date").distinct().join(asked, "forecast_date").withColumn("at", F.col("date_updated_utc"))
-    merged = pulls.select("*", F.col(STAMP).alias("at"), F.struct(STAMP, "high").alias("pull")).drop(STAMP, "high").unionByName(asked, allowMissingColumns=True)
-    so_far = Window.partitionBy("city", "forecast_date").orderBy("at", F.col("date_updated_utc").asc_nulls_first())
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = merged.withColumn("seen", F.last("pull", ignorenulls=True).over(so_far))
-    return seen.where("date_updated_utc IS NOT NULL AND seen IS NOT NULL").groupBy(*run, "forecast_date").agg(
-        F.count(F.lit(1)).alias("cities"),
-        F.min(f"seen.{STAMP}").alias("oldest_pull"),
-        F.max(f"seen.{STAMP}").alias("newest_pull"),
-        F.avg("seen.high").alias("mean_max"),
+    in_order = Window.partitionBy("city", "forecast_date").orderBy(STAMP)
+    pulls = pulls.select(
+        "*", F.lag(STAMP).over(in_order).alias("former"), F.lag("high").over(in_order).alias("former_high"), F.lead(STAMP).over(in_order).alias("later")
+    )
+    now, before = _parts(F.col("high")), _parts(F.col("former_high"))
+    changes = pulls.groupBy("forecast_date", F.col(STAMP).alias("at")).agg(
+        F.count_if(F.col("former").isNull()).alias("cities"),
+        (F.count("high") - F.count("former_high")).alias("highs"),
+        *[F.sum(now[part] - before[part]).alias(part) for part in PARTS],
+        F.min("former").alias("replaced"),
+        F.min(F.when(F.col("later").isNull(), F.col(STAMP))).alias("final"),
+    )
+
+    # In both directions a run takes in the pulls up to its end, or else those after it.
+    merged, day = changes.withColumn("pull", F.col("at")).unionByName(asked, allowMissingColumns=True), Window.partitionBy("forecast_date")
+    so_far = day.orderBy("at", F.col("date_updated_utc").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later_on = day.orderBy(F.desc("at"), F.col("date_updated_utc").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = merged.select(
+        *run,
+        "forecast_date",
+        *[F.sum(c).over(so_far).alias(c) for c in ("cities", "highs", *PARTS)],
+        # The oldest forecast still held is the oldest of those replaced later or never.
+        F.least(F.min("replaced").over(later_on), F.min("final").over(day)).alias("oldest_pull"),
+        F.max("pull").over(so_far).alias("newest_pull"),
+    )
+    total = sum(F.when(F.col(part) != 0, F.col(part) * weight).otherwise(0.0) for part, weight in PARTS.items())
+    mean = F.when(F.col("highs") > 0, total / F.col("highs"))
+    return seen.where("date_updated_utc IS NOT NULL AND cities > 0").select(
+        *run, "forecast_date", "cities", "oldest_pull", "newest_pull", mean.alias("mean_max")
     )
 
 
