@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vintager.operators import history as hist
-from vintager.operators import quality, staging, versions
+from vintager.operators import ingest, quality, staging, versions
 from vintager.sources import tables
 
 
@@ -47,3 +47,10 @@ def test_time_travel_prunes_pull_date_folders(spark, sf0001):
     full = versions.as_of_snapshot(tables.history(spark, sf0001), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
     pruned = versions.as_of_snapshot(wh.raw_history(), dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
     assert full.exceptAll(pruned).count() == 0 and pruned.exceptAll(full).count() == 0
+
+
+def test_each_document_is_parsed_once(spark, sf001):
+    """The whole document, its daily part and each of the 11 arrays: 13 parses, whatever is asked of the outcome."""
+    outcomes = tables.fetch_outcomes(spark, sf001)
+    for rows in (ingest.flatten_payloads(outcomes), ingest.quarantine(outcomes), ingest.payload_validation(outcomes)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 13
