@@ -155,6 +155,7 @@ def test_encoding_goes_round(spark, vocabulary, sf001):
     whole = spark.read.parquet(f"{sf001}/documents.parquet")
     back = unigram.decode(queries.unigram_pieces(spark, sf001), vocabulary).withColumnRenamed("text", "back")
     assert back.join(whole, "doc_id").where("back <> text").count() == 0
+    assert back.join(whole, "doc_id").where("decoded_sha256 = sha2(coalesce(text, ''), 256)").count() == whole.count()
     assert unigram.encode(docs.where("false"), vocabulary).count() == 0
 
 

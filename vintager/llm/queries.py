@@ -62,9 +62,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unigram_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document as vocabulary pieces."""
+    """Every document as vocabulary pieces, and a digest of the text that they decode to."""
     vocabulary = unigram.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return unigram.encode(read(spark, sf_dir, "documents"), vocabulary)
+    decoded = unigram.decode(unigram.encode(read(spark, sf_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "n_pieces", "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

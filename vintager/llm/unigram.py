@@ -226,10 +226,10 @@ def _encode(vocabulary, batches):
             yield {"id": batch["id"][at : at + 1000], "n_pieces": [len(x) for x in ids], "ids": ids}
 
 
-def _decode(vocabulary, batches):
+def _decode(vocabulary, ids_col, batches):
     codec = Codec(vocabulary.value)
     for batch in batches:
-        yield {"id": batch["id"], "text": [codec.decode(ids or ()) for ids in batch["ids"]]}
+        yield batch | {"text": [codec.decode(ids or ()) for ids in batch[ids_col].to_pylist()]}
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,9 +237,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
     return _run(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), vocabulary, id_col, _encode, "n_pieces long, ids array<int>")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """`id_col` and the text of every row of ids; null and empty ids give the empty text."""
-    return _run(encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids")), vocabulary, id_col, _decode, "text string")
+def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
+    """Every row of ids with its `text`, next to all other columns; null and empty ids give the empty text."""
+    shared, rows = encoded.sparkSession.sparkContext.broadcast(vocabulary), encoded.drop("text")
+    columns = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema), "text string"])
+    return map_rows(rows, columns, functools.partial(_decode, shared, ids_col), tuple(rows.columns))
 
 
 def _run(rows: DataFrame, vocabulary: Vocabulary, id_col: str, task, columns: str) -> DataFrame:
