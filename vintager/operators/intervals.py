@@ -26,7 +26,8 @@ def version_intervals(history: DataFrame) -> DataFrame:
     rows tied on a stamp one is taken whole. Values that come back after others
     begin a stretch of their own.
     """
-    versions = newest_per_key(history, [*RAW_KEY, STAMP])
+    # Dealt out by key once, rows stay where they are in all later steps.
+    versions = newest_per_key(history.repartition(*RAW_KEY), [*RAW_KEY, STAMP])
     in_order = Window.partitionBy(*RAW_KEY).orderBy(STAMP)
     values = F.struct(*VALUES)
     changed = F.lag(STAMP).over(in_order).isNull() | ~values.eqNullSafe(F.lag(values).over(in_order))
