@@ -282,22 +282,19 @@ def refresh_replay(history: DataFrame) -> DataFrame:
     """Replay the history batch by batch in stamp order: what each refresh inserted and replaced.
 
     A key is inserted by the first batch that holds it and replaced by every
-    later one, so the replay needs only each key's first stamp (an aggregate
-    joined back to the distinct key-stamp pairs; a very hot key is a skewed
-    join key that adaptive execution splits), not a loop over batches. The running count
+    later one. So a batch inserts the keys whose first stamp is its own and replaces
+    all others that it holds: two counts, not a loop over batches. The running count
     of current keys is a prefix sum over batches, taken in two levels so that
     no single task sees every batch: totals per UTC pull day are summed up
     over the days, and each day adds its own running sum within the day.
     """
     key_stamp = history.select("city", "time", "date_updated").distinct()
     first = history.groupBy("city", "time").agg(F.min("date_updated").alias("__first"))
-    cond = key_stamp["city"].eqNullSafe(first["city"]) & key_stamp["time"].eqNullSafe(first["time"])
-    keyed = key_stamp.join(first, cond).select(
-        key_stamp["date_updated"], (key_stamp["date_updated"] == first["__first"]).alias("__new")
-    )
-    per_batch_keys = keyed.groupBy("date_updated").agg(
-        F.count_if("__new").alias("keys_inserted"),
-        F.count_if(~F.col("__new")).alias("keys_replaced"),
+    held = key_stamp.groupBy("date_updated").agg(F.count(F.lit(1)).alias("__held"))
+    new = first.groupBy(F.col("__first").alias("date_updated")).agg(F.count(F.lit(1)).alias("__new"))
+    inserted = F.coalesce("__new", F.lit(0))
+    per_batch_keys = held.join(new, "date_updated", "left").select(
+        "date_updated", inserted.alias("keys_inserted"), (F.col("__held") - inserted).alias("keys_replaced")
     )
     per_batch_rows = distinct_rows(history).groupBy("date_updated").agg(F.count(F.lit(1)).alias("rows"))
     out = per_batch_rows.join(per_batch_keys, "date_updated").withColumn("__day", clock.utc_date("date_updated"))
