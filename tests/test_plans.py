@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vintager.operators import history as hist
-from vintager.operators import ingest, quality, staging, versions
+from vintager.operators import ingest, intervals, quality, staging, versions
 from vintager.sources import tables
 
 
@@ -54,3 +54,10 @@ def test_each_document_is_parsed_once(spark, sf001):
     outcomes = tables.fetch_outcomes(spark, sf001)
     for rows in (ingest.flatten_payloads(outcomes), ingest.quarantine(outcomes), ingest.payload_validation(outcomes)):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 13
+
+
+def test_whole_rows_are_shuffled_once(spark, sf001):
+    h = tables.history(spark, sf001)
+    assert _plan(intervals.version_intervals(h)).count("Exchange hashpartitioning") == 1
+    assert "coalesce(city" not in _plan(versions.version_rank(h))
+    assert "coalesce(city" not in _plan(hist.refresh_replay(h))
