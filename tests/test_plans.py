@@ -52,7 +52,7 @@ def test_time_travel_prunes_pull_date_folders(spark, sf0001):
 def test_each_document_is_parsed_once(spark, sf001):
     """The whole document, its daily part and each of the 11 arrays: 13 parses, whatever is asked of the outcome."""
     outcomes = tables.fetch_outcomes(spark, sf001)
-    for rows in (ingest.flatten_payloads(outcomes), ingest.payload_validation(outcomes)):
+    for rows in (ingest.flatten_payloads(outcomes), ingest.quarantine(outcomes), ingest.payload_validation(outcomes)):
         assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 13
 
 
@@ -65,6 +65,6 @@ def test_whole_rows_are_shuffled_once(spark, sf001):
 
 def test_documents_are_dealt_out_before_they_are_parsed(spark, sf001):
     outcomes = tables.fetch_outcomes(spark, sf001)
-    for df in (ingest.payload_validation(outcomes), ingest.flatten_payloads(outcomes)):
+    for df in (ingest.payload_validation(outcomes), ingest.quarantine(outcomes), ingest.flatten_payloads(outcomes)):
         plan = _plan(df)
         assert 0 <= plan.find("from_json") < plan.find("REPARTITION_BY_COL"), plan
