@@ -47,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return packing.sequences(packing.pack(docs, bpe.read_vocabulary(), with_ids=True))
+    return packing.packed_sequences(docs, bpe.read_vocabulary())
 
 
 STAGES = [

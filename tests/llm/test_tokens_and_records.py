@@ -86,6 +86,14 @@ def test_sequences_hold_their_pieces(spark, ranks):
     assert all(len(r["input_ids"]) <= 1024 and r["offsets"][0] == 0 for r in rows)
 
 
+def test_sequences_are_written_where_they_are_packed(spark, ranks):
+    docs = frame(spark, [(i, prose(random.Random(i), 60 * i)) for i in range(30)] + [(7, "a"), (7, "a"), (None, None)])
+    rows = packing.packed_sequences(docs, ranks)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    content = lambda df: sorted(map(str, df.select("doc_ids", "offsets", "input_ids").collect()))
+    assert content(rows) == content(packing.sequences(packing.pack(docs, ranks, with_ids=True)))
+
+
 def test_best_fit_takes_the_tightest_and_closes_the_fullest():
     open_ones = packing.OpenSequences(10, most=2)
     assert [open_ones.place(n) for n in (6, 7, 3, 9)] == [(0, 0), (1, 0), (1, 7), (2, 0)]
