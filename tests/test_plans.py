@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from vintager.operators import history as hist
 from vintager.operators import ingest, intervals, quality, staging, versions
@@ -68,3 +69,15 @@ def test_documents_are_dealt_out_before_they_are_parsed(spark, sf001):
     for df in (ingest.payload_validation(outcomes), ingest.quarantine(outcomes), ingest.flatten_payloads(outcomes)):
         plan = _plan(df)
         assert 0 <= plan.find("from_json") < plan.find("REPARTITION_BY_COL"), plan
+
+
+def test_a_sound_document_is_parsed_once(spark):
+    arrays = {n: ["2026-01-01"] if t == "string" else [1.5] for n, t in ingest.ARRAY_TYPES.items()}
+    sound = json.dumps({"daily": arrays})
+    odd = json.dumps({"daily": arrays | {"rain_sum": ["wet"]}})  # made up: a measure that is no number
+    repeated = sound[:-2] + ', "time": 5}}'  # made up: the last one counts
+    found = spark.createDataFrame([(1, sound), (2, odd), (3, repeated), (4, sound + "]")], "n int, payload string")
+    assert [r["__whole"] is not None for r in ingest._read_at_once(found).orderBy("n").collect()] == [True, False, False, False]
+    got = ingest.classified(found).orderBy("n").collect()
+    assert [r["outcome"] for r in got] == ["ok", "ok", "ragged", "unparseable"]
+    assert [r["__days"]["rain_sum"] for r in got[:2]] == [[1.5], [None]]
