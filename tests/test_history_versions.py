@@ -139,3 +139,15 @@ def test_one_spelling_for_each_place(spark, monkeypatch):
         assert rows(wh.whole_history().drop("city").withColumn("city", F.lit(None))) == before
         assert sorted(str(r["city"]) for r in wh.locations().collect()) == ["B", "New", "New", "None", "Åre"]
         assert {r["city"] for r in wh.mart().collect()} == {"Åre", "B", None}
+
+
+def test_one_large_batch_is_compacted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "ROWS_A_TASK", 100, raising=False)
+    wh = Warehouse.fresh(spark, "test-large-batch")
+    days = [(5, city, f"2026-01-{day:02}", 1.0) for city in map(str, range(40)) for day in range(5, 15)]
+    wh.append_history(pulls(spark, *days, *days))
+    before = wh.raw_history().distinct()
+    proof = wh.compact_history().collect()
+    assert [(r.rows_before, r.distinct_rows, r.rows_after, r.missing_rows) for r in proof] == [(800, 400, 400, 0)]
+    assert rows(wh.raw_history()) == rows(before)
+    assert len(wh.raw_history().inputFiles()) > 4
