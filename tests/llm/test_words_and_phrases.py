@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -133,3 +134,14 @@ def test_phrases_of_odd_rows(spark, monkeypatch, bits):
     got = collocations.collocations(docs, least=5, per_language=50, bits=bits)
     assert sorted(map(tuple, got.collect())) == phrases_by_hand(rows, 5, 50)
     assert collocations.collocations(docs.where("false")).count() == 0
+
+
+def test_counting_phrases_takes_little_memory_for_large_batches():
+    rng = random.Random(4)
+    text = collocations.normalised(" ".join(str(rng.randrange(10**5)) for _ in range(10_000)))
+    batch = {"row": list(range(80)), "lang": ["en"] * 80, "text": [text] * 80}
+    tracemalloc.start()
+    rows = sum(len(out["print"]) for out in collocations._count((2,), None, 64, [batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= 9_999 and most < 150e6

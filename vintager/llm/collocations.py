@@ -30,7 +30,7 @@ MOST_WORDS = 4
 LEAST_TIMES = 30
 PER_LANGUAGE = 2000
 COVERED_PERCENT = 80  # of a phrase's occurrences that lie in one longer phrase, from which on the longer one stands for it
-CHUNK_BYTES = 3_000_000  # of text that a task counts at a time
+CHUNK_BYTES = 1_000_000  # of text that a task counts at a time; counting takes about a hundred times as much memory
 MOST_FILTER_BITS = 1 << 27
 
 # Letters A to Z become small, ends of a piece become a byte that UTF-8 doesn't use, tabs become spaces.
@@ -94,15 +94,16 @@ def differ(raw: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) ->
 
 
 def _chunks(batches):
-    """Batches of about `CHUNK_BYTES`."""
+    """Rows dealt anew into batches of about `CHUNK_BYTES`, however large the given ones are."""
     held, size = {"row": [], "lang": [], "text": []}, 0
     for batch in batches:
-        for c, values in held.items():
-            values += batch[c]
-        size += sum(map(len, batch["text"]))
-        if size >= CHUNK_BYTES:
-            yield held
-            held, size = {"row": [], "lang": [], "text": []}, 0
+        for row in zip(*(batch[c] for c in held)):
+            for values, value in zip(held.values(), row):
+                values.append(value)
+            size += len(row[-1])
+            if size >= CHUNK_BYTES:
+                yield held
+                held, size = {"row": [], "lang": [], "text": []}, 0
     if held["row"]:
         yield held
 
@@ -163,8 +164,7 @@ def _count(lengths, frequent, bits, batches):
                 "second": (second >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 "times": np.concatenate([times, np.ones(len(lone), np.int64)]),
                 "row": np.array(chunk["row"], np.int64)[text],
-                "start": (place - offsets[text]).astype(np.int32),
-                "size": sizes[kept].astype(np.int32),
+                "place": (place - offsets[text]) << 32 | sizes[kept],
             }
 
 
@@ -174,7 +174,8 @@ def _read(batches):
         out = {"lang": [], "phrase": [], "times": []}
         for lang, text, places in zip(batch["lang"], batch["text"], batch["places"]):
             for place in places:
-                phrase = text[place["start"] : place["start"] + place["size"]]
+                start, size = place["place"] >> 32, place["place"] & 0xFFFFFFFF
+                phrase = text[start : start + size]
                 out["lang"].append(lang)
                 out["phrase"].append(phrase.decode("utf-8", "replace"))
                 out["times"].append(place["times"])
@@ -190,17 +191,17 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST_TIMES, bits: int = 64)
     for lengths in ((1,), (2,), (3, 4)):
         counted = map_rows(
             texts.select("row", "lang", "text"),
-            "print long, second int, times long, row long, start int, size int",
+            "print long, second int, times long, row long, place long",
             functools.partial(_count, lengths, frequent, bits),
         )
-        pointer = [F.first(c).alias(c) for c in ("row", "start", "size")]  # all three of the same occurrence
+        pointer = [F.first(c).alias(c) for c in ("row", "place")]  # both of the same occurrence; `place` holds its start and its size
         counted = counted.groupBy("print", "second").agg(F.sum("times").alias("times"), *pointer)
         counted = stored(counted.where(F.col("times") >= least), "frequent")
         found.append(counted.drop("print", "second"))
         if max(lengths) < MOST_WORDS:  # beyond the filter's largest size more phrases are counted than needed
             hashes = counted.select(F.col("print").alias("hash")).distinct()
             frequent = bloom_filter(hashes, min(MOST_FILTER_BITS, filter_size(hashes.count())))
-    places = functools.reduce(DataFrame.union, found).groupBy("row").agg(F.collect_list(F.struct("start", "size", "times")).alias("places"))
+    places = functools.reduce(DataFrame.union, found).groupBy("row").agg(F.collect_list(F.struct("place", "times")).alias("places"))
     return map_rows(texts.join(places, "row").select("lang", "text", "places"), "lang string, phrase string, times long", _read)
 
 
