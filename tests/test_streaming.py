@@ -18,7 +18,7 @@ from vintager.sources import tables
 from vintager import schemas
 from vintager.session import path_exists
 from vintager.sinks.warehouse import Warehouse
-from vintager.streaming import deadlines, latest, outcomes, volume
+from vintager.streaming import common, deadlines, latest, outcomes, volume
 
 
 def _land_in_pieces(df, folder, pieces, seed):
@@ -116,6 +116,15 @@ def test_outcome_stream_with_late_files_a_restart_and_a_replayed_batch(spark, od
     assert quarantined.count() > 0
 
 
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark):
+    out = tempfile.mkdtemp(prefix="stream-files-")
+    rows = spark.range(400).selectExpr("id % 4 as run_id", "id").repartition(8)
+    common.overwrite_partitions(rows, out, "run_id")
+    written = spark.read.parquet(out)
+    assert len(written.inputFiles()) == 4
+    _same(written.select("run_id", "id"), rows)
+
+
 def test_runs_are_reported_at_their_deadline_and_corrected_by_late_rows(spark):
     work = tempfile.mkdtemp(prefix="stream-deadlines-")
     places = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0), (None, 3.0, 3.0)], schemas.LOCATIONS)

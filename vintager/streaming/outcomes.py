@@ -4,7 +4,7 @@ A run's rows are stamped with the latest fetch time over all its outcomes,
 and an outcome may land late or twice, so a run's output is only final once
 all its outcomes are in. Each micro batch therefore:
 
-1. lands its distinct outcome rows under (run, batch id), replacing what a
+1. lands its outcome rows under (run, batch id), replacing what a
    replay of the same batch wrote before;
 2. quarantines the outcomes whose document cannot be loaded;
 3. recomputes, for only the runs it touched, their load batch and their
@@ -45,7 +45,7 @@ def _landed(spark: SparkSession, output: str, runs: DataFrame) -> DataFrame | No
 def _processor(output: str, history: Warehouse | None, status: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         overwrite_partitions(rows, f"{output}/landed", "run_id", "batch_id")
         ingest.quarantine(batch).write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
         outcomes = _landed(batch.sparkSession, output, batch.select("run_id").distinct())
